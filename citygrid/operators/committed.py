@@ -1,0 +1,95 @@
+"""Tables that change by whole committed versions, for incremental jobs and stream state.
+
+Without a table format such as Delta Lake on the classpath, a table that is rewritten by merges is
+kept as numbered versions under one root folder on shared storage:
+
+    <root>/v=<n>/<part>/      Parquet data of version n, one folder per named part
+    <root>/_commits/<n>/      one-row JSON commit record, written only after all data of v=<n>
+
+A version exists once its commit record is complete (Spark's ``_SUCCESS`` marker), so a job that
+dies mid-write leaves the previous version as the current one and the half-written folder is
+never read. Each version is read back from its files, which also cuts the lineage of long chains
+of merges. Older versions are kept for readers that are still using them; pruning them is left to
+the table's owner.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_META = T.StructType([T.StructField("version", T.LongType()), T.StructField("meta", T.StringType())])
+
+
+class CommittedTable:
+    """A set of named parts (DataFrames) committed together as numbered versions."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # --- file system ---------------------------------------------------------------------------
+    def _fs_and_path(self, path: str):
+        jvm = self.spark._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return fs, jpath
+
+    def _exists(self, path: str) -> bool:
+        fs, jpath = self._fs_and_path(path)
+        return bool(fs.exists(jpath))
+
+    def _committed_versions(self) -> list[int]:
+        commits = f"{self.root}/_commits"
+        if not self._exists(commits):
+            return []
+        fs, jpath = self._fs_and_path(commits)
+        out = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.isdigit() and self._exists(f"{commits}/{name}/_SUCCESS"):
+                out.append(int(name))
+        return sorted(out)
+
+    # --- reading -------------------------------------------------------------------------------
+    def latest(self) -> tuple[int, dict]:
+        """(current version, its commit metadata); (0, {}) before the first commit."""
+        versions = self._committed_versions()
+        if not versions:
+            return 0, {}
+        v = versions[-1]
+        row = self.spark.read.schema(_META).json(f"{self.root}/_commits/{v}").collect()[0]
+        return v, json.loads(row.meta)
+
+    def read(self, part: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A part as of the current version; ``None`` when absent and no schema is given."""
+        _, meta = self.latest()
+        location = meta.get("_parts", {}).get(part)
+        if location is None:
+            if schema is None:
+                return None
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(location)
+
+    # --- writing -------------------------------------------------------------------------------
+    def commit(self, parts: dict[str, DataFrame], meta: dict) -> int:
+        """Write ``parts`` as the next version, then its commit record; returns the version.
+
+        Parts not given keep the data of the version that last wrote them.
+        """
+        current, previous = self.latest()
+        v = current + 1
+        locations = dict(previous.get("_parts", {}))
+        for name, df in parts.items():
+            path = f"{self.root}/v={v}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            locations[name] = path
+        record_meta = {**meta, "_parts": locations}
+        record = self.spark.createDataFrame([(v, json.dumps(record_meta, default=str))], _META)
+        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{v}")
+        return v

@@ -95,9 +95,14 @@ def _typed_trips(parsed: DataFrame) -> DataFrame:
         to_number("_tip").alias("tip"))
 
 
+def trips_from_data(data: DataFrame) -> DataFrame:
+    """Clean typed trips from data lines (headers and blank lines already removed)."""
+    return _typed_trips(_parse(data))
+
+
 def trips(lines: DataFrame) -> DataFrame:
     """Clean typed trips, one per valid data line."""
-    return _typed_trips(_parse(data_lines(lines)))
+    return trips_from_data(data_lines(lines))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:

@@ -40,10 +40,9 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        # The shared folder for state and lineage cuts; a cluster names its own.
+        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
