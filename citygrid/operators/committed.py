@@ -23,6 +23,12 @@ from pyspark.sql import types as T
 _META = T.StructType([T.StructField("version", T.LongType()), T.StructField("meta", T.StringType())])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
 class CommittedTable:
     """A set of named parts (DataFrames) committed together as numbered versions."""
 
@@ -38,8 +44,7 @@ class CommittedTable:
         return fs, jpath
 
     def _exists(self, path: str) -> bool:
-        fs, jpath = self._fs_and_path(path)
-        return bool(fs.exists(jpath))
+        return path_exists(self.spark, path)
 
     def _committed_versions(self) -> list[int]:
         commits = f"{self.root}/_commits"
