@@ -6,8 +6,8 @@ quote-aware CSV expression, because the layout changed between releases: files w
 fields have fare at field 10 and tip at 13, wider ones fare at 12 and tip at 15. The layout is
 chosen per line from its own field count, so mixed folders need no pre-sorting.
 
-Header detection is one skew-safe aggregate (the first line of every file, combined map-side) and
-an anti join on (file, line text). The header side has one row per file; it is broadcast after its
+Header detection is one skew-safe hash aggregate (the first line number of every file, combined
+map-side), a semi join picking those lines, and an anti join on (file, line text). The header side has one row per file; it is broadcast after its
 size is measured, and otherwise joined by hashing file and text, so even a file holding a large
 share of all lines spreads over many tasks.
 """
@@ -41,8 +41,14 @@ FEATURES = [m[0] for m in MEASURES]
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """``(source_file, header)``: the line with the smallest line number of each file."""
-    return lines.groupBy("source_file").agg(F.min_by("line", "line_no").alias("header"))
+    """``(source_file, header)``: the line with the smallest line number of each file.
+
+    The smallest line number per file is a fixed-width hash aggregate (no sort of the lines); the
+    header texts are then picked out by a semi join against that one-row-per-file table.
+    """
+    firsts = broadcast_if_small(lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")))
+    picked = lines.join(firsts, ["source_file", "line_no"], "left_semi")
+    return picked.select("source_file", F.col("line").alias("header")).dropDuplicates()
 
 
 def data_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
