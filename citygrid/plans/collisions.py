@@ -78,7 +78,8 @@ def keyed_export(features: DataFrame) -> DataFrame:
 
 
 def _two_decimals(c: str) -> F.Column:
-    return F.coalesce(F.format_string("%.2f", F.col(c)), F.lit("null"))
+    # Test NULL first: formatting NULL with a precision would cut the word to "nu".
+    return F.when(F.col(c).isNull(), F.lit("null")).otherwise(F.format_string("%.2f", F.col(c)))
 
 
 def report_lines(features: DataFrame) -> DataFrame:
