@@ -41,8 +41,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Read quoted, comma-separated exports into the declared schema, by position.
 
     Every field is first read as text: a doubled quote inside a quoted field stands for one quote
-    (``escape='"'``), and empty text stays empty rather than NULL so that blank labels survive
-    until the cleaning rules decide on them. Concatenated exports repeat their header line; every
+    (``escape='"'``). CSV cannot tell an empty field from a missing one, so both read as NULL; the
+    cleaning rules treat blank and NULL alike. Concatenated exports repeat their header line; every
     line equal to the header (each field equal to its column name) is dropped wherever it occurs,
     and blank lines are skipped by the reader. Typed columns are then cast with ``try_cast``, so a
     malformed value becomes NULL instead of failing the job.
@@ -52,7 +52,6 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
            .option("header", "true")
            .option("quote", '"')
            .option("escape", '"')
-           .option("emptyValue", "")
            .option("mode", "PERMISSIVE")
            .schema(text_schema)
            .csv(path))
