@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citygrid.operators.joins import broadcast_if_small
+
 
 def latest_versions(df: DataFrame, key: str, order: str, value_cols: Sequence[str],
                     count_name: str = "versions", count_orders: bool = False
@@ -51,6 +53,12 @@ def latest_versions(df: DataFrame, key: str, order: str, value_cols: Sequence[st
     return merged, conflicts
 
 
+# Hashes of repeated rows are 8 bytes each; up to this many are shipped to every task so that the
+# candidate rows are picked out map-side. Beyond it the semi join shuffles by hash, and adaptive
+# execution splits a hash holding a huge share of identical rows.
+REPEATED_HASHES_BROADCAST_ROWS = 2_000_000
+
+
 def distinct_row_count(df: DataFrame) -> DataFrame:
     """One-row DataFrame ``distinct_rows``: the number of distinct whole rows, NULL equal to NULL.
 
@@ -63,7 +71,8 @@ def distinct_row_count(df: DataFrame) -> DataFrame:
     hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"), *cols)
     per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_k"))
     singles = per_hash.filter(F.col("_k") == 1).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    repeated_hashes = per_hash.filter(F.col("_k") > 1).select("_h")
+    repeated_hashes = broadcast_if_small(per_hash.filter(F.col("_k") > 1).select("_h"),
+                                         max_rows=REPEATED_HASHES_BROADCAST_ROWS)
     candidates = hashed.join(repeated_hashes, "_h", "left_semi").drop("_h").distinct()
     multi = candidates.agg(F.count(F.lit(1)).alias("distinct_rows"))
     return singles.unionByName(multi).agg(F.sum("distinct_rows").cast("long").alias("distinct_rows"))

@@ -280,3 +280,137 @@ def run_zip_year_panel(spark: SparkSession, location: str) -> DataFrame:
 
 def run_zip_panel_correlation(spark: SparkSession, location: str) -> DataFrame:
     return zip_panel_correlation(run_zip_year_panel(spark, location))
+
+
+# DuckDB statements stating what the comparisons return, composed from the feed statements ------
+
+def _pearson_sql(source: str, pairs: list[tuple[str, str]]) -> str:
+    """Long (a, b, n, r) rows over ``source`` for each pair, pairwise complete."""
+    blocks = []
+    for a, b in pairs:
+        sxx, syy, sxy = (f"regr_sxx({b}, {a})", f"regr_syy({b}, {a})", f"regr_sxy({b}, {a})")
+        blocks.append(
+            f"SELECT '{a}' AS a, '{b}' AS b, regr_count({b}, {a}) AS n, "
+            f"CASE WHEN regr_count({b}, {a}) >= 2 AND {sxx} > 0 AND {syy} > 0 "
+            f"THEN greatest(-1.0, least(1.0, {sxy} / (sqrt({sxx}) * sqrt({syy})))) END AS r FROM src")
+    return f"WITH src AS ({source})\n" + "\nUNION ALL\n".join(blocks)
+
+
+_WEATHER_DAILY = f"({weather.DAILY_SQL})"
+_CRIME_DAILY = f"({crime.DAILY_SQL})"
+_BIKE_DAILY = f"({bike.DAILY_SQL})"
+_COLLISIONS_CITY = f"({collisions.DAILY_CITY_SQL})"
+
+_WEATHER_CRIME_DAYS = f"""
+SELECT c.day, c.BRONX, c.BROOKLYN, c.MANHATTAN, c.QUEENS, c.STATEN_ISLAND, w.mean_Temp, w.mean_Visb
+FROM {_CRIME_DAILY} c JOIN {_WEATHER_DAILY} w ON c.day = w.day
+"""
+
+WEATHER_CRIME_DAILY_SQL = f"""
+WITH j AS ({_WEATHER_CRIME_DAYS}), b AS (SELECT min(mean_Visb) AS lo, max(mean_Visb) AS hi FROM j)
+SELECT j.day, j.BRONX, j.BROOKLYN, j.MANHATTAN, j.QUEENS, j.STATEN_ISLAND, j.mean_Temp, j.mean_Visb,
+       CASE WHEN b.hi > b.lo THEN (j.mean_Visb - b.lo) / (b.hi - b.lo) END AS mean_Visb_norm
+FROM j CROSS JOIN b
+"""
+
+WEATHER_CRIME_YEARLY_SQL = f"""
+SELECT CAST(year(day) AS INTEGER) AS year, sum(BRONX) AS BRONX, sum(BROOKLYN) AS BROOKLYN,
+       sum(MANHATTAN) AS MANHATTAN, sum(QUEENS) AS QUEENS, sum(STATEN_ISLAND) AS STATEN_ISLAND,
+       avg(mean_Temp) AS mean_Temp
+FROM ({_WEATHER_CRIME_DAYS}) j GROUP BY 1
+"""
+
+CRIME_WEATHER_MONTHLY_SQL = WEATHER_CRIME_YEARLY_SQL.replace(
+    "CAST(year(day) AS INTEGER) AS year", "CAST(date_trunc('month', day) AS DATE) AS month")
+
+CRIME_BY_TEMPERATURE_SQL = f"""
+WITH j AS ({_WEATHER_CRIME_DAYS}),
+     banded AS (
+  SELECT CASE WHEN mean_Temp >= 70 THEN 70.0 WHEN mean_Temp >= 55 THEN 55.0
+              WHEN mean_Temp >= 40 THEN 40.0 END AS band_lo,
+         CASE WHEN mean_Temp < 40 THEN 40.0 WHEN mean_Temp < 55 THEN 55.0
+              WHEN mean_Temp < 70 THEN 70.0 END AS band_hi, *
+  FROM j WHERE mean_Temp IS NOT NULL)
+SELECT band_lo, band_hi, count(*) AS days, sum(BRONX) AS BRONX, sum(BROOKLYN) AS BROOKLYN,
+       sum(MANHATTAN) AS MANHATTAN, sum(QUEENS) AS QUEENS, sum(STATEN_ISLAND) AS STATEN_ISLAND
+FROM banded GROUP BY band_lo, band_hi
+"""
+
+WEATHER_CRIME_CORRELATION_SQL = _pearson_sql(
+    _WEATHER_CRIME_DAYS, cross_pairs(["mean_Temp", "mean_Visb"], BOROUGHS))
+
+BIKE_WEATHER_DAILY_SQL = f"""
+SELECT b.day, b.Customer, b.gender_unknown, w.mean_Temp
+FROM {_BIKE_DAILY} b JOIN {_WEATHER_DAILY} w ON b.day = w.day
+"""
+
+BIKE_WEATHER_HOURLY_SQL = f"""
+SELECT h.day, h.hour, b.Customer, b.gender_unknown, h.mean_Temp
+FROM ({weather.HOURLY_SQL}) h JOIN {_BIKE_DAILY} b ON h.day = b.day
+"""
+
+BIKE_WEATHER_CORRELATION_SQL = _pearson_sql(
+    BIKE_WEATHER_DAILY_SQL, cross_pairs(["Customer", "gender_unknown"], ["mean_Temp"]))
+
+BIKE_COLLISIONS_DAILY_SQL = f"""
+SELECT c.day, c.TOTAL_CYC_I, b.Customer, b.Subscriber
+FROM {_COLLISIONS_CITY} c JOIN {_BIKE_DAILY} b ON c.day = b.day
+"""
+
+BIKE_COLLISIONS_ZIP_SQL = f"""
+SELECT z.day, z.zip, z.TOTAL_CYC_I, b.Customer, b.Subscriber
+FROM ({collisions.DAILY_ZIP_SQL}) z JOIN {_BIKE_DAILY} b ON z.day = b.day
+"""
+
+WEATHER_COLLISIONS_DAILY_SQL = f"""
+SELECT w.day, w.mean_Temp, c.TOTAL_CYC_I
+FROM {_WEATHER_DAILY} w JOIN {_COLLISIONS_CITY} c ON w.day = c.day
+"""
+
+WEATHER_COLLISIONS_CORRELATION_SQL = _pearson_sql(
+    WEATHER_COLLISIONS_DAILY_SQL, [("mean_Temp", "TOTAL_CYC_I")])
+
+WEATHER_BIKE_INJURIES_SQL = f"""
+WITH a AS (SELECT w.day, w.mean_Temp, b.Customer / 100.0 AS NewCustomer
+           FROM {_WEATHER_DAILY} w JOIN {_BIKE_DAILY} b ON w.day = b.day),
+     b AS (SELECT c.day, k.TOTAL_CYC_I
+           FROM {_CRIME_DAILY} c JOIN {_COLLISIONS_CITY} k ON c.day = k.day)
+SELECT coalesce(a.day, b.day) AS day, a.mean_Temp, a.NewCustomer, b.TOTAL_CYC_I
+FROM a FULL OUTER JOIN b ON a.day = b.day
+"""
+
+_PROPERTY_CENSUS = f"""
+SELECT y.*, c.total_households, c.households_with_earnings, c.median_household_income,
+       c.mean_earnings, c.mean_social_security
+FROM ({property.YEARLY_ZIP_SQL}) y JOIN ({census.BY_ZIP_SQL}) c ON y.zip = c.zip
+"""
+
+PROPERTY_INCOME_CORR_SQL = _pearson_sql(
+    _PROPERTY_CENSUS, all_pairs(PROPERTY_CENSUS_COLUMNS, ordered=True, with_self=True))
+
+INCOME_LOT_SIZE_BY_ZIP_SQL = f"""
+SELECT zip, avg(mean_lotsize) AS mean_lotsize, max(mean_earnings) / 1000.0 AS income_scaled
+FROM ({_PROPERTY_CENSUS}) j GROUP BY zip
+"""
+
+ZIP_YEAR_PANEL_SQL = f"""
+WITH r AS (
+  SELECT CAST(year(day) AS INTEGER) AS year, zip, count(*) AS requests
+  FROM (SELECT try_strptime(substr(created_date, 1, 10), '%m/%d/%Y')::DATE AS day,
+               CASE WHEN incident_zip IS NULL OR trim(incident_zip, ' \t\n\r\v\f') = ''
+                         OR incident_zip IN ('nan', 'N/A') THEN NULL ELSE incident_zip END AS zip
+        FROM service_requests) s
+  WHERE day IS NOT NULL AND zip IS NOT NULL GROUP BY 1, 2),
+k AS (
+  SELECT CAST(year(day) AS INTEGER) AS year, zip, sum(TOTAL_PER_I) AS TOTAL_PER_I,
+         sum(TOTAL_PED_I) AS TOTAL_PED_I, sum(TOTAL_CYC_I) AS TOTAL_CYC_I, sum(TOTAL_MOT_I) AS TOTAL_MOT_I
+  FROM ({collisions.DAILY_ZIP_SQL}) z WHERE day IS NOT NULL AND zip IS NOT NULL GROUP BY 1, 2),
+p AS (
+  SELECT coalesce(r.year, k.year) AS year, coalesce(r.zip, k.zip) AS zip, r.requests,
+         k.TOTAL_PER_I, k.TOTAL_PED_I, k.TOTAL_CYC_I, k.TOTAL_MOT_I
+  FROM r FULL OUTER JOIN k ON r.year = k.year AND r.zip = k.zip)
+SELECT p.*, c.median_household_income, c.mean_earnings
+FROM p LEFT JOIN ({census.BY_ZIP_SQL}) c ON p.zip = c.zip
+"""
+
+ZIP_PANEL_CORRELATION_SQL = _pearson_sql(ZIP_YEAR_PANEL_SQL, all_pairs(ZIP_PANEL_COLUMNS))

@@ -35,3 +35,13 @@ def by_zip(raw: DataFrame) -> DataFrame:
 
 def run_by_zip(spark: SparkSession, location: str) -> DataFrame:
     return by_zip(read_raw(spark, location, TABLE))
+
+
+# DuckDB statement stating what by_zip returns.
+BY_ZIP_SQL = """
+SELECT CASE WHEN length(CAST(id2 AS VARCHAR)) < 5 THEN lpad(CAST(id2 AS VARCHAR), 5, '0')
+            ELSE CAST(id2 AS VARCHAR) END AS zip,
+       total_households, households_with_earnings, median_household_income, mean_earnings,
+       mean_social_security
+FROM census_income
+"""

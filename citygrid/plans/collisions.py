@@ -141,3 +141,12 @@ SELECT day, zip, sum(pi) AS TOTAL_PER_I, sum(pk) AS TOTAL_PER_K, sum(di) AS TOTA
        sum(mi) AS TOTAL_MOT_I, sum(mk) AS TOTAL_MOT_K
 FROM c GROUP BY day, zip
 """
+
+# DuckDB statement stating what daily_city returns: the day x zip totals summed over zips.
+DAILY_CITY_SQL = f"""
+SELECT day, sum(TOTAL_PER_I) AS TOTAL_PER_I, sum(TOTAL_PER_K) AS TOTAL_PER_K,
+       sum(TOTAL_PED_I) AS TOTAL_PED_I, sum(TOTAL_PED_K) AS TOTAL_PED_K,
+       sum(TOTAL_CYC_I) AS TOTAL_CYC_I, sum(TOTAL_CYC_K) AS TOTAL_CYC_K,
+       sum(TOTAL_MOT_I) AS TOTAL_MOT_I, sum(TOTAL_MOT_K) AS TOTAL_MOT_K
+FROM ({DAILY_ZIP_SQL}) z GROUP BY day
+"""

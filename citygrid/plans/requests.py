@@ -135,3 +135,7 @@ SELECT day, zip,
 FROM c
 GROUP BY day, zip
 """
+
+# DuckDB statement stating what daily_city returns: the same features grouped by day alone.
+DAILY_CITY_SQL = DAILY_ZIP_SQL.replace("SELECT day, zip,", "SELECT day,").replace(
+    "GROUP BY day, zip", "GROUP BY day")

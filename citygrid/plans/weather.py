@@ -88,3 +88,15 @@ SELECT day, hour, avg(wind) AS mean_Spd, avg(visibility) AS mean_Visb,
        avg(temperature) AS mean_Temp, avg(precipitation) AS mean_Prec
 FROM c GROUP BY day, hour
 """
+
+# DuckDB statement stating what hourly returns with the visibility fill turned off.
+HOURLY_UNFILLED_SQL = HOURLY_SQL.replace(
+    "CASE WHEN visibility IS NULL OR trim(visibility) = '' THEN 9999.0\n         ELSE try_cast(trim(visibility) AS DOUBLE) END",
+    "try_cast(trim(visibility) AS DOUBLE)")
+
+# DuckDB statement stating what daily returns: the plain mean of the day's hourly means.
+DAILY_SQL = f"""
+SELECT day, avg(mean_Spd) AS mean_Spd, avg(mean_Visb) AS mean_Visb, avg(mean_Temp) AS mean_Temp,
+       avg(mean_Prec) AS mean_Prec
+FROM ({HOURLY_SQL}) h GROUP BY day
+"""
