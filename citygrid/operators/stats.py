@@ -31,20 +31,32 @@ def cross_pairs(left: Sequence[str], right: Sequence[str]) -> list[tuple[str, st
 
 
 def _long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(a, b, x, y)`` rows: one per pair and input row.
+    """``(pair, x, y)`` rows: one per pair and input row; ``pair`` indexes ``pairs``.
 
     The pair list is one constant array of column positions, so the plan stays small however
-    many pairs there are; each row's values are gathered once into an array and indexed.
+    many pairs there are; each row's values are gathered once into an array and indexed. Pairs
+    are keyed by an integer so the aggregation hashes ints, not names.
     """
     names = sorted({c for pair in pairs for c in pair}, key=lambda s: s.encode("utf-8"))
     position = {c: i + 1 for i, c in enumerate(names)}
     values = F.array(*[F.col(c).cast("double") for c in names])
-    pair_list = F.lit([[position[a], position[b]] for a, b in pairs])
-    name_list = F.lit(names)
-    long = df.select(values.alias("_v"), F.explode(pair_list).alias("_p"))
-    ia, ib = F.col("_p")[0], F.col("_p")[1]
-    return long.select(F.element_at(name_list, ia).alias("a"), F.element_at(name_list, ib).alias("b"),
-                       F.element_at("_v", ia).alias("x"), F.element_at("_v", ib).alias("y"))
+    pair_list = F.expr("array(" + ",".join(f"array({position[a]}, {position[b]})" for a, b in pairs) + ")")
+    long = df.select(values.alias("_v"), F.posexplode(pair_list).alias("pair", "_p"))
+    return long.select("pair", F.element_at("_v", F.col("_p")[0]).alias("x"),
+                       F.element_at("_v", F.col("_p")[1]).alias("y"))
+
+
+def _text_array(items: Sequence[str]) -> Column:
+    """A constant array of strings, built as one SQL expression (one call into the JVM)."""
+    quoted = ["'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'" for s in items]
+    return F.expr("array(" + ",".join(quoted) + ")")
+
+
+def _pair_names(pairs: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
+    firsts = _text_array([a for a, _ in pairs])
+    seconds = _text_array([b for _, b in pairs])
+    return (F.element_at(firsts, F.col("pair") + 1).alias("a"),
+            F.element_at(seconds, F.col("pair") + 1).alias("b"))
 
 
 def r_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
@@ -55,14 +67,14 @@ def r_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
 
 def pairwise_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair: n and the centred sums sxx, syy, sxy plus means, over rows where both are present."""
-    long = _long_pairs(df, pairs)
-    return long.groupBy("a", "b").agg(
+    moments = _long_pairs(df, pairs).groupBy("pair").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
         F.regr_avgx("y", "x").alias("mean_x"),
         F.regr_avgy("y", "x").alias("mean_y"))
+    return moments.select(*_pair_names(pairs), "n", "sxx", "syy", "sxy", "mean_x", "mean_y")
 
 
 def pairwise_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
