@@ -34,3 +34,8 @@ def field_at(fields: Column, position: int | Column) -> Column:
     """Field at a 0-based position, NULL when the line is shorter."""
     pos = position if isinstance(position, Column) else F.lit(position)
     return F.try_element_at(fields, pos + 1)
+
+
+def project_fields(fields: Column, positions: dict[int, str]) -> list[Column]:
+    """Named columns picked from positional fields: ``{position: name}``, NULL past the end."""
+    return [field_at(fields, pos).alias(name) for pos, name in positions.items()]

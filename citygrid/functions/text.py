@@ -62,3 +62,8 @@ def to_number(c: str | Column) -> Column:
 def to_integer(c: str | Column) -> Column:
     """Text read as an integer after trimming; NULL when it is not an integer."""
     return strip_white(c).try_cast("int")
+
+
+def rescale(c: str | Column, divisor: float) -> Column:
+    """A measure in other units, such as counts in hundreds: ``c / divisor``."""
+    return col_of(c).cast("double") / F.lit(float(divisor))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygrid.functions.text import rescale
 from citygrid.operators.aggregate import binned_totals, calendar_rollup, sort_chronological
 from citygrid.operators.align import join_on
 from citygrid.operators.stats import (correlation_matrix, cross_pairs, all_pairs, minmax_normalize,
@@ -103,7 +104,7 @@ def weather_bike_injuries(weather_daily: DataFrame, bike_daily: DataFrame, crime
     Panel B: cyclist injuries on days with crime and collision data.
     """
     panel_a = join_on(weather_daily.select("day", "mean_Temp"),
-                      bike_daily.select("day", (F.col("Customer") / F.lit(100.0)).alias("NewCustomer")),
+                      bike_daily.select("day", rescale("Customer", 100).alias("NewCustomer")),
                       ["day"])
     panel_b = join_on(crime_daily.select("day"), collisions_city.select("day", "TOTAL_CYC_I"),
                       ["day"])
@@ -142,7 +143,7 @@ def income_lot_size_by_zip(yearly_zip: DataFrame, census_zip: DataFrame,
     joined = property_census(yearly_zip, census_zip)
     return joined.groupBy("zip").agg(
         F.avg("mean_lotsize").alias("mean_lotsize"),
-        (F.max("mean_earnings") / F.lit(float(divisor))).alias("income_scaled"))
+        rescale(F.max("mean_earnings"), divisor).alias("income_scaled"))
 
 
 ZIP_PANEL_COLUMNS = ["requests", "TOTAL_PER_I", "TOTAL_PED_I", "TOTAL_CYC_I", "TOTAL_MOT_I",

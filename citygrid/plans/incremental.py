@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.operators.committed import CommittedTable
+from citygrid.operators.joins import broadcast_if_small
 from citygrid.plans import requests
 from citygrid.session import fresh_subdir
 from citygrid.sources.tables import read_raw
@@ -47,7 +48,8 @@ def merge_run(spark: SparkSession, raw: DataFrame, table_root: str, cutoff: date
     landed = raw.filter(F.col("ingested_at") <= _wallclock(cutoff_text))
     new_rows = landed if previous is None else landed.filter(
         F.col("ingested_at") > _wallclock(previous))
-    touched = requests.clean(new_rows).select(*KEYS).distinct()
+    # Touched keys are bounded by days x zips; shipped whole when measured small enough.
+    touched = broadcast_if_small(requests.clean(new_rows).select(*KEYS).distinct())
     history = requests.clean(landed)
     # Group identity, not data matching: NULL day or zip are groups of their own here.
     touched_rows = history.join(touched, _null_safe_on(history, touched), "left_semi")

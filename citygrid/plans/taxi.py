@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.functions.csvline import csv_fields, field_at
+from citygrid.functions.csvline import csv_fields, field_at, project_fields
 from citygrid.functions.dates import is_iso_seconds, minutes_between
 from citygrid.functions.text import to_number
 from citygrid.operators.aggregate import sort_chronological
@@ -31,6 +31,9 @@ MIN_FIELDS = 16
 # Field count of the newer layout, whose fare and tip sit at 10 and 13 instead of 12 and 15.
 NEW_LAYOUT_FIELDS = 17
 
+# Fields at the same position in both layouts: position -> working name.
+COMMON_FIELDS = {0: "vendor", 1: "_pickup", 2: "_dropoff", 3: "_passengers", 4: "_distance"}
+
 # Output name -> (sum/mean source column); mean_dic is the mean distance, as originally named.
 MEASURES = [("sum_trip_time", "sum", "trip_time"), ("mean_trip_time", "avg", "trip_time"),
             ("sum_pass", "sum", "passengers"), ("mean_pass", "avg", "passengers"),
@@ -79,9 +82,7 @@ def _parse(data: DataFrame) -> DataFrame:
     new_layout = n == F.lit(NEW_LAYOUT_FIELDS)
     return with_fields.select(
         "source_file", "line_no", "line", reason.alias("reason"),
-        field_at(f, 0).alias("vendor"),
-        pickup_text.alias("_pickup"), dropoff_text.alias("_dropoff"),
-        field_at(f, 3).alias("_passengers"), field_at(f, 4).alias("_distance"),
+        *project_fields(f, COMMON_FIELDS),
         F.when(new_layout, field_at(f, 10)).otherwise(field_at(f, 12)).alias("_fare"),
         F.when(new_layout, field_at(f, 13)).otherwise(field_at(f, 15)).alias("_tip"))
 

@@ -65,3 +65,18 @@ def _typed(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return c
     return c.try_cast(data_type)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Load a headed table (a stored feature table or a census extract).
+
+    Parquet keeps its own types. A CSV file is read with its header; with a ``schema`` its columns
+    are typed as declared, otherwise types are inferred from the values (one extra pass).
+    """
+    if not path.rstrip("/").endswith(".csv"):
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
+    reader = spark.read.option("header", "true").option("escape", '"')
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", "true").csv(path)

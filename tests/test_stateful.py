@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from citygrid.jobs import run_feed_job
-from citygrid.plans import collisions, incremental, requests, store, taxi
+from citygrid.operators.sql import sql_over
+from citygrid.plans import collisions, incremental, requests, store, taxi, weather
+from citygrid.sources.sinks import write_features
 from citygrid.sources.schemas import RAW_TABLES
-from citygrid.sources.tables import read_raw
+from citygrid.sources.tables import read_raw, read_table
 from citygrid.streaming import collisions as collisions_stream
 from citygrid.streaming import requests as requests_stream
 from citygrid.streaming import taxi as taxi_stream
@@ -35,6 +37,15 @@ def test_feed_job_writes_headed_sorted_csv_and_refuses_existing(spark, odd, scra
     run_feed_job(spark, "crime", odd, out, overwrite=True)
 
 
+def test_feature_csv_reads_back_as_table_and_sql(spark, odd, scratch_dir):
+    out = os.path.join(scratch_dir, "weather.csv")
+    write_features(weather.run_hourly(spark, odd), out)
+    table = read_table(spark, out)
+    assert dict(table.dtypes)["mean_Temp"] == "double" and dict(table.dtypes)["hour"] == "int"
+    busiest = sql_over(table, "weather_hourly", "SELECT count(*) AS n FROM weather_hourly WHERE hour = 12")
+    assert busiest.collect()[0].n == weather.run_hourly(spark, odd).filter("hour = 12").count()
+
+
 def test_csv_export_round_trip(spark, odd, scratch_dir):
     # A CSV export of the bike table with its header repeated in the middle reads back whole.
     bikes = read_raw(spark, odd, "bike_trips")
