@@ -44,6 +44,11 @@ BOROUGH_FEATURES = {
 
 FEATURES = list(DISTINCT_FEATURES) + list(BOROUGH_FEATURES)
 
+# Relative standard deviation of the approximate distinct counts: about 1.6% error at any
+# cardinality (99% of estimates within 5%), with a 4096-register sketch (3 KB) per column and
+# group; small counts are estimated almost exactly.
+APPROX_RSD = 0.02
+
 
 def clean(raw: DataFrame) -> DataFrame:
     """One typed row per raw row (repeats kept): day, normalised zip and filled categories."""
@@ -67,10 +72,12 @@ def daily_zip(raw: DataFrame) -> DataFrame:
     return _features(clean(raw), ["day", "zip"])
 
 
-def daily_zip_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_zip_approx(raw: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """As :func:`daily_zip`, with HyperLogLog++ estimates for the seven distinct counts.
 
-    Borough counts stay exact. An estimate is never below 1, since every group has a value.
+    Each group keeps a fixed-size sketch per column instead of shuffling its distinct values, so
+    hot groups combine map-side in constant space. Borough counts stay exact. An estimate is never
+    below 1, since every group has a value.
     """
     return _features(clean(raw), ["day", "zip"], approximate_rsd=rsd)
 
