@@ -26,6 +26,9 @@ from citygrid.sources.tables import read_raw
 
 TABLE = "taxi_lines"
 
+# Most files whose header lines are shipped whole to every task (one short line per file).
+HEADER_BROADCAST_ROWS = 200_000
+
 # A line needs this many fields to hold every position read.
 MIN_FIELDS = 16
 # Field count of the newer layout, whose fare and tip sit at 10 and 13 instead of 12 and 15.
@@ -43,20 +46,36 @@ MEASURES = [("sum_trip_time", "sum", "trip_time"), ("mean_trip_time", "avg", "tr
 FEATURES = [m[0] for m in MEASURES]
 
 
+def _headers(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """(header table, whether it is small enough to broadcast)."""
+    firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")).cache()
+    small = firsts.limit(HEADER_BROADCAST_ROWS + 1).count() <= HEADER_BROADCAST_ROWS
+    side = F.broadcast(firsts) if small else firsts
+    picked = lines.join(side, ["source_file", "line_no"], "left_semi")
+    return picked.select("source_file", F.col("line").alias("header")).dropDuplicates(), small
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``(source_file, header)``: the line with the smallest line number of each file.
 
     The smallest line number per file is a fixed-width hash aggregate (no sort of the lines); the
     header texts are then picked out by a semi join against that one-row-per-file table.
     """
-    firsts = broadcast_if_small(lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")))
-    picked = lines.join(firsts, ["source_file", "line_no"], "left_semi")
-    return picked.select("source_file", F.col("line").alias("header")).dropDuplicates()
+    return _headers(lines)[0]
 
 
 def data_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
-    """Lines that are neither blank nor equal to their file's header, unchanged."""
-    hdr = broadcast_if_small(file_headers if file_headers is not None else headers(lines))
+    """Lines that are neither blank nor equal to their file's header, unchanged.
+
+    The header table has one row per file. Files are counted once: when they are few enough the
+    headers are broadcast and the lines never shuffle; otherwise the anti join hashes on
+    (file, line text), which spreads even a file holding a large share of all lines.
+    """
+    if file_headers is None:
+        hdr, small = _headers(lines)
+        hdr = F.broadcast(hdr) if small else hdr
+    else:
+        hdr = broadcast_if_small(file_headers, HEADER_BROADCAST_ROWS)
     nonblank = lines.filter(F.col("line") != F.lit(""))
     cond = (nonblank["source_file"] == hdr["source_file"]) & (nonblank["line"] == hdr["header"])
     return nonblank.join(hdr, cond, "left_anti").select("source_file", "line_no", "line")
