@@ -1,24 +1,41 @@
-"""Command-line feed jobs: raw feed in, sorted feature table out as a CSV folder with a header.
+"""Command-line jobs: raw feeds in, feature tables, exports and reports out.
 
-    python -m citygrid.jobs <feed> <input location> <output folder> [--overwrite]
+    python -m citygrid.jobs <job> <input location> <output folder> [--overwrite]
 
-``feed`` is one of requests, bike, collisions, crime, property, taxi, weather. The input location
-is a landing folder holding ``<table>.parquet``, or a direct path to a Parquet table or to a CSV
-export (``.csv``); either way the raw feed is read with its declared schema. An existing output
-folder is refused unless ``--overwrite`` is given.
+Feed jobs (a sorted feature table as a CSV folder with a header row):
+requests, bike, collisions, crime, property, taxi, weather.
+
+Exports and reports:
+
+* ``requests-clean``   typed clean service requests, as a Parquet table
+* ``taxi-trips``       typed taxi trips as a Parquet table, invalid lines in ``<output>_invalid``
+* ``collisions-keys``  collision features with the original comma-joined key, CSV with header
+* ``collisions-report`` collision features as fixed-format text lines
+* ``income-matrix``    property and census correlation matrix, one labelled CSV file
+* ``quality``          the validation report, appended to a Parquet table as a new run
+
+The input location is a landing folder holding ``<table>.parquet``, or a direct path to a Parquet
+table or to a CSV export (``.csv``); either way raw feeds are read with their declared schemas.
+An existing output folder is refused unless ``--overwrite`` is given (the validation table is
+appended to instead).
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygrid.plans import bike, collisions, crime, property, requests, taxi, weather
+from citygrid.plans import (analyses, bike, collisions, crime, property, quality, requests, taxi,
+                            weather)
 from citygrid.session import apply_time_zone, build_session
-from citygrid.sources.sinks import write_features
+from citygrid.sources.sinks import (append_validation, write_features, write_keyed_csv, write_lines,
+                                    write_matrix)
+from citygrid.sources.tables import read_raw
 
 # Feed name -> function building its sorted feature table from (spark, input location).
 FEED_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -32,6 +49,10 @@ FEED_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _mode(overwrite: bool) -> str:
+    return "overwrite" if overwrite else "errorifexists"
+
+
 def run_feed_job(spark: SparkSession, feed: str, input_location: str, output_dir: str,
                  overwrite: bool = False) -> None:
     """Run one feed job and write its sorted feature table."""
@@ -41,16 +62,66 @@ def run_feed_job(spark: SparkSession, feed: str, input_location: str, output_dir
     write_features(FEED_JOBS[feed](spark, input_location), output_dir, overwrite=overwrite)
 
 
+def write_requests_clean(spark: SparkSession, location: str, out: str, overwrite: bool = False) -> None:
+    requests.run_clean(spark, location).write.mode(_mode(overwrite)).parquet(out)
+
+
+def write_taxi_trips(spark: SparkSession, location: str, out: str, overwrite: bool = False) -> None:
+    """Clean trips to ``out`` and the quarantine of invalid lines beside it."""
+    lines = read_raw(spark, location, taxi.TABLE)
+    taxi.trips(lines).write.mode(_mode(overwrite)).parquet(out)
+    taxi.invalid_lines(lines).write.mode(_mode(overwrite)).parquet(f"{out.rstrip('/')}_invalid")
+
+
+def write_collision_keys(spark: SparkSession, location: str, out: str, overwrite: bool = False) -> None:
+    write_keyed_csv(collisions.run_keyed_export(spark, location), out, overwrite=overwrite)
+
+
+def write_collision_report(spark: SparkSession, location: str, out: str, overwrite: bool = False) -> None:
+    write_lines(collisions.run_report_lines(spark, location), out, overwrite=overwrite)
+
+
+def write_income_matrix(spark: SparkSession, location: str, out: str, overwrite: bool = False) -> None:
+    write_matrix(analyses.run_property_income_corr(spark, location),
+                 analyses.PROPERTY_CENSUS_COLUMNS, out, overwrite=overwrite)
+
+
+def write_quality(spark: SparkSession, location: str, out: str, overwrite: bool = False) -> None:
+    """Append this run's validation report; each run gets its own ``run_id``."""
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ") + "-" + uuid.uuid4().hex[:6]
+    append_validation(quality.report(spark, location), out, run_id)
+
+
+OUTPUT_JOBS: dict[str, Callable[..., None]] = {
+    "requests-clean": write_requests_clean,
+    "taxi-trips": write_taxi_trips,
+    "collisions-keys": write_collision_keys,
+    "collisions-report": write_collision_report,
+    "income-matrix": write_income_matrix,
+    "quality": write_quality,
+}
+
+
+def run_job(spark: SparkSession, job: str, input_location: str, output: str, overwrite: bool = False) -> None:
+    if job in FEED_JOBS:
+        run_feed_job(spark, job, input_location, output, overwrite=overwrite)
+    elif job in OUTPUT_JOBS:
+        apply_time_zone(spark)
+        OUTPUT_JOBS[job](spark, input_location, output, overwrite=overwrite)
+    else:
+        raise ValueError(f"unknown job {job!r}")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("feed", choices=sorted(FEED_JOBS))
+    parser.add_argument("job", choices=sorted(FEED_JOBS) + sorted(OUTPUT_JOBS))
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--overwrite", action="store_true")
     args = parser.parse_args(argv)
-    spark = build_session(app_name=f"citygrid-{args.feed}")
+    spark = build_session(app_name=f"citygrid-{args.job}")
     try:
-        run_feed_job(spark, args.feed, args.input, args.output, overwrite=args.overwrite)
+        run_job(spark, args.job, args.input, args.output, overwrite=args.overwrite)
     finally:
         spark.stop()
     return 0

@@ -152,3 +152,36 @@ def test_feature_store_resumes(spark, odd, scratch_dir):
     assert again["weather"].status == "built" and again["crime"].status == "kept"
     assert {f: r.rows for f, r in again.items()} == {f: r.rows for f, r in first.items()}
     assert glob.glob(os.path.join(root, "taxi", "*.parquet"))
+
+
+def test_output_jobs(spark, odd, scratch_dir):
+    from citygrid.jobs import run_job
+
+    keys = os.path.join(scratch_dir, "keys")
+    run_job(spark, "collisions-keys", odd, keys)
+    text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(keys, "*.csv"))))
+    assert text.startswith("key,TOTAL_PER_I") and '"2015,' in text
+
+    report = os.path.join(scratch_dir, "report")
+    run_job(spark, "collisions-report", odd, report)
+    lines = [ln for p in glob.glob(os.path.join(report, "part-*")) for ln in open(p).read().splitlines()]
+    assert len(lines) == collisions.run_daily_zip(spark, odd).count() and all("\t" in ln for ln in lines)
+
+    matrix = os.path.join(scratch_dir, "matrix")
+    run_job(spark, "income-matrix", odd, matrix)
+    parts = glob.glob(os.path.join(matrix, "*.csv"))
+    assert len(parts) == 1
+    rows = open(parts[0]).read().splitlines()
+    assert rows[0].split(",")[:2] == ["feature", "build_cls"] and len(rows) == 14
+    assert [r.split(",")[0] for r in rows[1:3]] == ["build_cls", "tax_cls"]
+
+    trips = os.path.join(scratch_dir, "trips")
+    run_job(spark, "taxi-trips", odd, trips)
+    assert spark.read.parquet(trips).count() + spark.read.parquet(trips + "_invalid").count() == \
+        taxi.run_data_lines(spark, odd).count()
+
+    validation = os.path.join(scratch_dir, "validation")
+    run_job(spark, "quality", odd, validation)
+    run_job(spark, "quality", odd, validation)
+    runs = spark.read.parquet(validation)
+    assert runs.select("run_id").distinct().count() == 2 and runs.count() == 14
