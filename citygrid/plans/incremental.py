@@ -2,15 +2,13 @@
 
 Each run takes the rows that landed (``ingested_at``) after the previous run's cutoff and up to its
 own. Distinct counts cannot be added, so every (day, zip) group touched by a new row is recomputed
-from all of its rows landed so far; untouched groups keep their values. The run writes the merged
-table as a new committed version together with its cutoff, so:
+from all of its rows landed so far; untouched groups keep their values. The run reads only the new
+rows: what it needs of the history is kept as mergeable state (each group's distinct values of the
+seven counted columns and its additive borough counts), which is far smaller than the rows behind
+it. The merged state and table are written as a new committed version together with the cutoff, so:
 
 * a rerun or a restart with a cutoff already reached changes nothing,
 * a run that fails before its commit leaves the table as it was.
-
-Only touched groups are aggregated: landed rows are semi-joined with the touched keys first (the
-touched key set is small next to the history). With the landing table partitioned by day, the same
-filter also prunes the scan to the touched days.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citygrid.operators.committed import CommittedTable
 from citygrid.operators.joins import broadcast_if_small
@@ -26,7 +25,12 @@ from citygrid.plans import requests
 from citygrid.session import fresh_subdir
 from citygrid.sources.tables import read_raw
 
-KEYS = ["day", "zip"]
+KEYS = requests.STATE_KEYS
+_GROUP = [T.StructField("day", T.DateType()), T.StructField("zip", T.StringType())]
+VALUES = T.StructType(_GROUP + [T.StructField("feature", T.StringType()),
+                                T.StructField("value", T.StringType())])
+COUNTS = T.StructType(_GROUP + [T.StructField(b, T.LongType()) for b in requests.BOROUGH_FEATURES])
+FEATURES = T.StructType(_GROUP + [T.StructField(f, T.LongType()) for f in requests.FEATURES])
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame):
@@ -48,19 +52,20 @@ def merge_run(spark: SparkSession, raw: DataFrame, table_root: str, cutoff: date
     landed = raw.filter(F.col("ingested_at") <= _wallclock(cutoff_text))
     new_rows = landed if previous is None else landed.filter(
         F.col("ingested_at") > _wallclock(previous))
+    fresh = requests.clean(new_rows)
+    values, counts = requests.merge_state(
+        table.read("values", VALUES), table.read("counts", COUNTS),
+        requests.distinct_values(fresh), requests.borough_counts(fresh))
     # Touched keys are bounded by days x zips; shipped whole when measured small enough.
-    touched = broadcast_if_small(requests.clean(new_rows).select(*KEYS).distinct())
-    history = requests.clean(landed)
+    touched = broadcast_if_small(fresh.select(*KEYS).distinct())
     # Group identity, not data matching: NULL day or zip are groups of their own here.
-    touched_rows = history.join(touched, _null_safe_on(history, touched), "left_semi")
-    recomputed = requests._features(touched_rows, KEYS)
-    current = table.read("features")
-    if current is None:
-        merged = recomputed
-    else:
-        kept = current.join(touched, _null_safe_on(current, touched), "left_anti")
-        merged = kept.unionByName(recomputed)
-    return table.commit({"features": merged}, {"cutoff": cutoff_text})
+    recomputed = requests.features_from_state(
+        values.join(touched, _null_safe_on(values, touched), "left_semi"),
+        counts.join(touched, _null_safe_on(counts, touched), "left_semi"))
+    current = table.read("features", FEATURES)
+    kept = current.join(touched, _null_safe_on(current, touched), "left_anti")
+    return table.commit({"values": values, "counts": counts,
+                         "features": kept.unionByName(recomputed)}, {"cutoff": cutoff_text})
 
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:

@@ -87,6 +87,43 @@ def daily_city(raw: DataFrame) -> DataFrame:
     return _features(clean(raw), ["day"])
 
 
+# Mergeable state of the day x zip features: the distinct values of each counted column per group
+# (distinct counts cannot be added, distinct values can be merged) and the additive borough counts.
+STATE_KEYS = ["day", "zip"]
+
+
+def distinct_values(cleaned: DataFrame) -> DataFrame:
+    """``(day, zip, feature, value)``: each group's distinct values of the seven counted columns."""
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(c).alias("value"))
+                                  for name, c in DISTINCT_FEATURES.items()]))
+    return (cleaned.select(*STATE_KEYS, stacked.alias("_fv"))
+            .select(*STATE_KEYS, "_fv.feature", "_fv.value").dropDuplicates())
+
+
+def borough_counts(cleaned: DataFrame) -> DataFrame:
+    """``(day, zip, cont_unspecified, ...)``: the additive borough counts per group."""
+    return cleaned.groupBy(*STATE_KEYS).agg(*category_counts("borough", BOROUGH_FEATURES))
+
+
+def merge_state(values: DataFrame, counts: DataFrame, new_values: DataFrame,
+                new_counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Union distinct values and add borough counts; NULL day or zip are groups of their own."""
+    merged_values = values.unionByName(new_values).dropDuplicates()
+    merged_counts = (counts.unionByName(new_counts).groupBy(*STATE_KEYS)
+                     .agg(*[F.sum(b).cast("long").alias(b) for b in BOROUGH_FEATURES]))
+    return merged_values, merged_counts
+
+
+def features_from_state(values: DataFrame, counts: DataFrame) -> DataFrame:
+    """The day x zip features of the groups in ``counts``, from their distinct values."""
+    names = list(DISTINCT_FEATURES)
+    distinct = values.groupBy(*STATE_KEYS).pivot("feature", names).agg(F.count(F.lit(1)))
+    joined = counts.join(distinct, [counts[k].eqNullSafe(distinct[k]) for k in STATE_KEYS], "left")
+    return joined.select(*[counts[k] for k in STATE_KEYS],
+                         *[F.coalesce(distinct[n], F.lit(0)).cast("long").alias(n) for n in names],
+                         *[counts[b] for b in BOROUGH_FEATURES])
+
+
 def daily_zip_job(raw: DataFrame) -> DataFrame:
     """The feed job's table: :func:`daily_zip` ordered by day, then zip, unknown first."""
     return sort_chronological(daily_zip(raw), ["day", "zip"])

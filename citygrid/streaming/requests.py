@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citygrid.operators.aggregate import category_counts
 from citygrid.operators.committed import CommittedTable
 from citygrid.plans import requests
 from citygrid.sources.schemas import SERVICE_REQUESTS
 from citygrid.streaming.common import already_applied, run_available
 
 KEYS = ["day", "zip"]
-_DISTINCT = list(requests.DISTINCT_FEATURES.items())
 _BOROUGHS = list(requests.BOROUGH_FEATURES)
 
 VALUES = T.StructType([T.StructField("day", T.DateType()), T.StructField("zip", T.StringType()),
@@ -42,15 +40,6 @@ def _day_end(day: F.Column) -> F.Column:
     return F.date_add(day, 1).cast("timestamp_ntz")
 
 
-def _features(values: DataFrame, counts: DataFrame) -> DataFrame:
-    distinct = values.groupBy(*KEYS).pivot("feature", [name for name, _ in _DISTINCT]).agg(
-        F.count(F.lit(1)))
-    joined = counts.join(distinct, [counts[k].eqNullSafe(distinct[k]) for k in KEYS], "left")
-    return joined.select(*[counts[k] for k in KEYS],
-                         *[F.coalesce(distinct[name], F.lit(0)).cast("long").alias(name) for name, _ in _DISTINCT],
-                         *[counts[b] for b in _BOROUGHS])
-
-
 def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int,
                 lateness: timedelta) -> None:
     table = CommittedTable(spark, state_root)
@@ -68,13 +57,9 @@ def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id
              F.col("_late_by").cast("long").alias("late_by_seconds"))
      .write.mode("overwrite").parquet(quarantine_path))
     on_time = rows.filter(~is_late)
-    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(c).alias("value"))
-                                  for name, c in _DISTINCT]))
-    new_values = on_time.select(*KEYS, stacked.alias("_fv")).select(*KEYS, "_fv.feature", "_fv.value")
-    values = table.read("values", VALUES).unionByName(new_values).dropDuplicates()
-    new_counts = on_time.groupBy(*KEYS).agg(*category_counts("borough", requests.BOROUGH_FEATURES))
-    counts = (table.read("counts", COUNTS).unionByName(new_counts).groupBy(*KEYS)
-              .agg(*[F.sum(b).cast("long").alias(b) for b in _BOROUGHS]))
+    values, counts = requests.merge_state(
+        table.read("values", VALUES), table.read("counts", COUNTS),
+        requests.distinct_values(on_time), requests.borough_counts(on_time))
 
     seen = batch.agg(F.max("ingested_at")).collect()[0][0]
     previous = meta.get("watermark")
@@ -88,7 +73,7 @@ def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id
         closed = F.col("day").isNotNull() & (_day_end(F.col("day")) < horizon)
         final_path = f"{state_root}/final/batch={batch_id}"
         values, counts = values.persist(), counts.persist()
-        _features(values.filter(closed), counts.filter(closed)).write.mode("overwrite").parquet(final_path)
+        requests.features_from_state(values.filter(closed), counts.filter(closed)).write.mode("overwrite").parquet(final_path)
         final_batches.append(final_path)
         parts = {"values": values.filter(~closed), "counts": counts.filter(~closed)}
     table.commit(parts, {"batch_id": batch_id, "watermark": watermark,
@@ -104,7 +89,7 @@ def features_table(spark: SparkSession, state_root: str) -> DataFrame:
     """Final groups plus the current counts of groups still open."""
     table = CommittedTable(spark, state_root)
     _, meta = table.latest()
-    open_groups = _features(table.read("values", VALUES), table.read("counts", COUNTS))
+    open_groups = requests.features_from_state(table.read("values", VALUES), table.read("counts", COUNTS))
     finals = meta.get("final_batches", [])
     if finals:
         open_groups = open_groups.unionByName(spark.read.schema(FEATURES).parquet(*finals))
