@@ -96,3 +96,18 @@ SELECT day,
 FROM c
 GROUP BY day
 """
+
+# DuckDB statement stating what clean returns: one row per raw row.
+CLEAN_SQL = """
+SELECT
+  coalesce(try_strptime(split_part(start_time, ' ', 1), '%Y-%m-%d'),
+           try_strptime(split_part(start_time, ' ', 1), '%m/%d/%Y'))::DATE AS day,
+  CASE WHEN isnan(try_cast(trim(trip_duration, ' \t\n\r\v\f') AS DOUBLE)) THEN NULL
+       ELSE try_cast(trim(trip_duration, ' \t\n\r\v\f') AS DOUBLE) END AS trip_duration,
+  CASE WHEN (start_station_name IS NULL OR trim(start_station_name, ' \t\n\r\v\f') = '') OR start_station_name = 'nan' THEN 'NotSpecified' ELSE start_station_name END AS start_station,
+  CASE WHEN (end_station_name IS NULL OR trim(end_station_name, ' \t\n\r\v\f') = '') OR end_station_name = 'nan' THEN 'NotSpecified' ELSE end_station_name END AS end_station,
+  user_type,
+  CASE WHEN (birth_year IS NULL OR trim(birth_year, ' \t\n\r\v\f') = '') OR birth_year = 'nan' THEN 'NotSpecified' ELSE birth_year END AS birth_year,
+  try_cast(trim(gender, ' \t\n\r\v\f') AS INTEGER) AS gender
+FROM bike_trips
+"""

@@ -150,3 +150,19 @@ SELECT day, sum(TOTAL_PER_I) AS TOTAL_PER_I, sum(TOTAL_PER_K) AS TOTAL_PER_K,
        sum(TOTAL_MOT_I) AS TOTAL_MOT_I, sum(TOTAL_MOT_K) AS TOTAL_MOT_K
 FROM ({DAILY_ZIP_SQL}) z GROUP BY day
 """
+
+# DuckDB statement stating what clean returns: one row per raw row and version.
+CLEAN_SQL = """
+SELECT collision_id, try_strptime(crash_date, '%m/%d/%Y')::DATE AS day,
+  CASE WHEN (zip_code IS NULL OR trim(zip_code, ' \t\n\r\v\f') = '') THEN NULL ELSE zip_code END AS zip,
+  try_cast(trim(persons_injured, ' \t\n\r\v\f') AS DOUBLE) AS persons_injured,
+  try_cast(trim(persons_killed, ' \t\n\r\v\f') AS DOUBLE) AS persons_killed,
+  try_cast(trim(pedestrians_injured, ' \t\n\r\v\f') AS DOUBLE) AS pedestrians_injured,
+  try_cast(trim(pedestrians_killed, ' \t\n\r\v\f') AS DOUBLE) AS pedestrians_killed,
+  try_cast(trim(cyclists_injured, ' \t\n\r\v\f') AS DOUBLE) AS cyclists_injured,
+  try_cast(trim(cyclists_killed, ' \t\n\r\v\f') AS DOUBLE) AS cyclists_killed,
+  try_cast(trim(motorists_injured, ' \t\n\r\v\f') AS DOUBLE) AS motorists_injured,
+  try_cast(trim(motorists_killed, ' \t\n\r\v\f') AS DOUBLE) AS motorists_killed,
+  ingested_at
+FROM collisions
+"""

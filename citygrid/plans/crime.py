@@ -86,3 +86,15 @@ SELECT day,
   count(*) FILTER (WHERE law_cat_cd = 'VIOLATION') AS VIOLATION
 FROM c GROUP BY day
 """
+
+# DuckDB statement stating what clean returns: one row per complaint.
+CLEAN_SQL = """
+SELECT cmplnt_num, try_strptime(cmplnt_fr_dt, '%m/%d/%Y')::DATE AS day,
+  CASE WHEN (ofns_desc IS NULL OR trim(ofns_desc, ' \t\n\r\v\f') = '') OR ofns_desc = 'nan' THEN 'NotSpecified' ELSE ofns_desc END AS offence,
+  CASE WHEN (crm_atpt_cptd_cd IS NULL OR trim(crm_atpt_cptd_cd, ' \t\n\r\v\f') = '') OR crm_atpt_cptd_cd = 'nan' THEN 'NotSpecified' ELSE crm_atpt_cptd_cd END AS outcome,
+  law_cat_cd AS level,
+  CASE WHEN (juris_desc IS NULL OR trim(juris_desc, ' \t\n\r\v\f') = '') OR juris_desc = 'nan' THEN 'NotSpecified' ELSE juris_desc END AS jurisdiction,
+  CASE WHEN (boro_nm IS NULL OR trim(boro_nm, ' \t\n\r\v\f') = '') OR boro_nm = 'nan' THEN 'NotSpecified' ELSE boro_nm END AS borough,
+  CASE WHEN (prem_typ_desc IS NULL OR trim(prem_typ_desc, ' \t\n\r\v\f') = '') OR prem_typ_desc = 'nan' THEN 'NotSpecified' ELSE prem_typ_desc END AS premises
+FROM crime_complaints
+"""

@@ -183,3 +183,19 @@ GROUP BY day, zip
 # DuckDB statement stating what daily_city returns: the same features grouped by day alone.
 DAILY_CITY_SQL = DAILY_ZIP_SQL.replace("SELECT day, zip,", "SELECT day,").replace(
     "GROUP BY day, zip", "GROUP BY day")
+
+# DuckDB statement stating what clean returns: one row per raw row.
+CLEAN_SQL = """
+SELECT request_id,
+  try_strptime(substr(created_date, 1, 10), '%m/%d/%Y')::DATE AS day,
+  CASE WHEN (incident_zip IS NULL OR trim(incident_zip, ' \t\n\r\v\f') = '') OR incident_zip IN ('nan', 'N/A') THEN NULL ELSE incident_zip END AS zip,
+  CASE WHEN (agency IS NULL OR trim(agency, ' \t\n\r\v\f') = '') THEN 'NotSpecified' ELSE agency END AS agency,
+  CASE WHEN (complaint_type IS NULL OR trim(complaint_type, ' \t\n\r\v\f') = '') THEN 'NotSpecified' ELSE complaint_type END AS complaint_type,
+  CASE WHEN (descriptor IS NULL OR trim(descriptor, ' \t\n\r\v\f') = '') THEN 'NotSpecified' ELSE descriptor END AS descriptor,
+  CASE WHEN (location_type IS NULL OR trim(location_type, ' \t\n\r\v\f') = '') THEN 'NotSpecified' ELSE location_type END AS location_type,
+  CASE WHEN (city IS NULL OR trim(city, ' \t\n\r\v\f') = '') THEN 'NotSpecified' ELSE city END AS city,
+  CASE WHEN (status IS NULL OR trim(status, ' \t\n\r\v\f') = '') THEN 'NotSpecified' ELSE status END AS status,
+  CASE WHEN (school_city IS NULL OR trim(school_city, ' \t\n\r\v\f') = '') THEN 'NotSpecified' ELSE school_city END AS school_city,
+  borough, ingested_at
+FROM service_requests
+"""

@@ -100,3 +100,14 @@ SELECT day, avg(mean_Spd) AS mean_Spd, avg(mean_Visb) AS mean_Visb, avg(mean_Tem
        avg(mean_Prec) AS mean_Prec
 FROM ({HOURLY_SQL}) h GROUP BY day
 """
+
+# DuckDB statement stating what clean returns: one row per raw row, no fill.
+CLEAN_SQL = """
+SELECT station_id, try_strptime(obs_date, '%Y%m%d')::DATE AS day,
+  CASE WHEN regexp_full_match(obs_time, '[0-9]{1,4}') THEN CAST(obs_time AS INTEGER) // 100 END AS hour,
+  CASE WHEN isnan(try_cast(trim(wind_speed, ' \t\n\r\v\f') AS DOUBLE)) THEN NULL ELSE try_cast(trim(wind_speed, ' \t\n\r\v\f') AS DOUBLE) END AS wind,
+  CASE WHEN isnan(try_cast(trim(visibility, ' \t\n\r\v\f') AS DOUBLE)) THEN NULL ELSE try_cast(trim(visibility, ' \t\n\r\v\f') AS DOUBLE) END AS visibility,
+  CASE WHEN isnan(try_cast(trim(temperature, ' \t\n\r\v\f') AS DOUBLE)) THEN NULL ELSE try_cast(trim(temperature, ' \t\n\r\v\f') AS DOUBLE) END AS temperature,
+  CASE WHEN isnan(try_cast(trim(precipitation, ' \t\n\r\v\f') AS DOUBLE)) THEN NULL ELSE try_cast(trim(precipitation, ' \t\n\r\v\f') AS DOUBLE) END AS precipitation
+FROM weather_readings
+"""

@@ -68,3 +68,18 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str
                 bad.append((k, ar, er))
                 break
     assert not bad, bad[:3]
+
+
+def assert_same_multiset(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9) -> None:
+    """Same rows with the same multiplicities, in any order (for tables without a key)."""
+    cols = list(expected.columns)
+    assert list(actual.columns) == cols, (list(actual.columns), cols)
+    assert len(actual) == len(expected)
+
+    def canon(row):
+        return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+
+    a = sorted(map(canon, rows_of(actual, cols)), key=repr)
+    e = sorted(map(canon, rows_of(expected, cols)), key=repr)
+    bad = [(x, y) for x, y in zip(a, e) if x != y]
+    assert not bad, bad[:3]
