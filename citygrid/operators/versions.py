@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygrid.operators.committed import CommittedTable
 from citygrid.operators.joins import broadcast_if_small
 
 
@@ -76,3 +77,21 @@ def distinct_row_count(df: DataFrame) -> DataFrame:
     candidates = hashed.join(repeated_hashes, "_h", "left_semi").drop("_h").distinct()
     multi = candidates.agg(F.count(F.lit(1)).alias("distinct_rows"))
     return singles.unionByName(multi).agg(F.sum("distinct_rows").cast("long").alias("distinct_rows"))
+
+
+def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, order: str, value_cols: Sequence[str],
+                 count_name: str = "versions", count_orders: bool = False) -> int:
+    """Merge a batch of versions into the latest-version table committed at ``root``.
+
+    The table keeps every distinct version it has seen (part ``versions``) beside the merged
+    ``latest`` and ``conflicts`` parts, all committed together. A row is replaced only by a later
+    version; merging batches in any order or size, or merging one twice, gives the same table.
+    Returns the committed version number.
+    """
+    values = [c for c in value_cols if c not in (key, order)]
+    table = CommittedTable(spark, root)
+    incoming = batch.select(key, order, *values)
+    known = table.read("versions", incoming.schema)
+    versions = known.unionByName(incoming).dropDuplicates()
+    latest, conflicts = latest_versions(versions, key, order, values, count_name, count_orders)
+    return table.commit({"versions": versions, "latest": latest, "conflicts": conflicts}, {})

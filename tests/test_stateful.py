@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from citygrid.jobs import run_feed_job
 from citygrid.operators.committed import CommittedTable
 from citygrid.operators.sql import sql_over
-from citygrid.plans import collisions, incremental, requests, store, taxi, weather
+from citygrid.plans import collisions, incremental, property, requests, store, taxi, weather
 from citygrid.sources.sinks import write_features
 from citygrid.sources.schemas import RAW_TABLES
 from citygrid.sources.tables import read_raw, read_table
@@ -185,3 +185,20 @@ def test_output_jobs(spark, odd, scratch_dir):
     run_job(spark, "quality", odd, validation)
     runs = spark.read.parquet(validation)
     assert runs.select("run_id").distinct().count() == 2 and runs.count() == 14
+
+
+def test_version_merges_ignore_batch_order_and_replays(spark, odd, scratch_dir):
+    raw = read_raw(spark, odd, "collisions")
+    expected = _rows(collisions.run_upsert(spark, odd))
+    parts = raw.randomSplit([1.0, 1.0, 1.0], seed=11)
+    root = os.path.join(scratch_dir, "latest")
+    for part in (parts[2], parts[0], parts[2], parts[1]):  # out of order, one batch twice
+        got = collisions.merge_into(spark, root, part)
+    assert _rows(got) == expected
+
+    rolls = read_raw(spark, odd, "property_assessments")
+    labels = sorted(r.year for r in rolls.select("year").distinct().collect())
+    root = os.path.join(scratch_dir, "parcels")
+    for label in reversed(labels):  # newest roll first
+        current = property.merge_roll(spark, root, rolls.filter(F.col("year") == label))
+    assert _rows(current) == _rows(property.run_current_parcels(spark, odd))
