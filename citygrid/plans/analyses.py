@@ -19,6 +19,7 @@ from citygrid.operators.align import join_on
 from citygrid.operators.stats import (correlation_matrix, cross_pairs, all_pairs, minmax_normalize,
                                       pairwise_correlation)
 from citygrid.plans import bike, census, collisions, crime, property, requests, taxi, weather
+from citygrid.session import materialize
 from citygrid.sources.tables import read_raw
 
 BOROUGHS = crime.BOROUGHS
@@ -34,7 +35,8 @@ def weather_crime_daily(weather_daily: DataFrame, crime_daily: DataFrame) -> Dat
     """Per day in both feeds: borough counts, mean temperature and min-max scaled visibility."""
     joined = join_on(crime_daily.select("day", *BOROUGHS),
                      weather_daily.select("day", "mean_Temp", "mean_Visb"), ["day"])
-    return minmax_normalize(joined, ["mean_Visb"], suffix="_norm")
+    # Read twice (for its bounds and for the rows): computed once, one row per day.
+    return minmax_normalize(materialize(joined), ["mean_Visb"], suffix="_norm")
 
 
 def weather_crime_calendar(weather_daily: DataFrame, crime_daily: DataFrame, unit: str) -> DataFrame:

@@ -60,3 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the shared folder.
+
+    For small derived tables (one row per day, per pair) that a plan reads more than once, such as
+    an input scaled by its own minimum and maximum; without it each read would rerun the feed
+    aggregations behind it. The files live under ``spark.checkpoint.dir`` so a lost executor
+    does not lose them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
