@@ -1,4 +1,4 @@
-"""The comma-joined time-and-place key of the original feature exports.
+"""The comma-joined time-and-place key of the legacy feature exports.
 
 Layout: ``year,month,day,hour,time_res,zip,space_res`` where ``-1`` means unknown or not
 applicable, ``time_res`` is 0 year, 2 day, 3 hour and ``space_res`` is 0 whole city, 1 zip. The

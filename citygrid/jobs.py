@@ -9,7 +9,7 @@ Exports and reports:
 
 * ``requests-clean``   typed clean service requests, as a Parquet table
 * ``taxi-trips``       typed taxi trips as a Parquet table, invalid lines in ``<output>_invalid``
-* ``collisions-keys``  collision features with the original comma-joined key, CSV with header
+* ``collisions-keys``  collision features with the legacy comma-joined key, CSV with header
 * ``collisions-report`` collision features as fixed-format text lines
 * ``income-matrix``    property and census correlation matrix, one labelled CSV file
 * ``quality``          the validation report, appended to a Parquet table as a new run

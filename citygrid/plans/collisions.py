@@ -1,8 +1,8 @@
 """Vehicle collisions: clean records, injured and killed totals per day and zip, city roll-up,
-latest-version merges and the original keyed exports.
+latest-version merges and the legacy keyed exports.
 
 A collision may be published again later with corrected counts (same ``collision_id``, later
-``ingested_at``). The plain feed job counts every published row, as the source job did;
+``ingested_at``). The plain feed job counts every published row;
 ``daily_zip_latest`` counts each collision once, in its latest version (see ``upsert``).
 """
 
@@ -81,7 +81,7 @@ def daily_zip_latest(raw: DataFrame) -> DataFrame:
 
 
 def keyed_export(features: DataFrame) -> DataFrame:
-    """Day x zip totals with the single comma-joined key of the original exports."""
+    """Day x zip totals with the single comma-joined key of the legacy exports."""
     return features.select(day_zip_key("day", "zip").alias("key"), *FEATURES)
 
 
@@ -93,7 +93,7 @@ def _two_decimals(c: str) -> F.Column:
 def report_lines(features: DataFrame) -> DataFrame:
     """``key<TAB>t1, t2, t3, t4,t5, t6, t7, t8`` with two decimals; NULL written as ``null``.
 
-    The fourth and fifth totals are joined by a bare comma, as the source's report format has it.
+    The fourth and fifth totals are joined by a bare comma, as the legacy report format has it.
     """
     parts = [_two_decimals(c) for c in FEATURES]
     body = F.concat(F.concat_ws(", ", *parts[:4]), F.lit(","), F.concat_ws(", ", *parts[4:]))

@@ -1,4 +1,4 @@
-"""Keys of the original comma-joined exports: encode feature tables, decode exported keys."""
+"""Keys of the legacy comma-joined exports: encode feature tables, decode exported keys."""
 
 from __future__ import annotations
 

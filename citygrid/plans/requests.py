@@ -1,6 +1,6 @@
 """Service requests: clean records and daily variety and borough mix per zip and per city.
 
-Features (names as in the original exports): seven distinct counts of agency, complaint type,
+Features (names as in the established feature tables): seven distinct counts of agency, complaint type,
 descriptor, location type, city, status and school city, and six counts of the borough field.
 A missing category (NULL or blank) is the one label ``NotSpecified`` so that "missing" counts as a
 value; a missing zip (NULL, blank, ``nan``, ``N/A``) forms one unknown-zip row per day.

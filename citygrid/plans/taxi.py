@@ -37,7 +37,7 @@ NEW_LAYOUT_FIELDS = 17
 # Fields at the same position in both layouts: position -> working name.
 COMMON_FIELDS = {0: "vendor", 1: "_pickup", 2: "_dropoff", 3: "_passengers", 4: "_distance"}
 
-# Output name -> (sum/mean source column); mean_dic is the mean distance, as originally named.
+# Output name -> (sum/mean source column); mean_dic is the mean distance, under its established name.
 MEASURES = [("sum_trip_time", "sum", "trip_time"), ("mean_trip_time", "avg", "trip_time"),
             ("sum_pass", "sum", "passengers"), ("mean_pass", "avg", "passengers"),
             ("sum_dis", "sum", "distance"), ("mean_dic", "avg", "distance"),

@@ -2,7 +2,7 @@
 
 Times are unpadded ``HHmm`` text (``51`` is 00:51, ``951`` is 09:51). Measures are trimmed and
 read as numbers; ``M`` (missing) and ``T`` (trace) are not numbers and are skipped. By default a
-blank visibility enters the hourly mean as 9999, as the original job did; ``visibility_fill=None``
+blank visibility enters the hourly mean as 9999, the established convention of these tables; ``visibility_fill=None``
 skips it like any other missing value instead.
 """
 
@@ -18,7 +18,7 @@ from citygrid.sources.tables import read_raw
 
 TABLE = "weather_readings"
 
-# The source's stand-in for a blank visibility reading.
+# Stand-in value for a blank visibility reading in the hourly means.
 VISIBILITY_FILL = 9999.0
 
 MEANS = {"mean_Spd": "wind", "mean_Visb": "visibility", "mean_Temp": "temperature",
