@@ -202,3 +202,20 @@ def test_version_merges_ignore_batch_order_and_replays(spark, odd, scratch_dir):
     for label in reversed(labels):  # newest roll first
         current = property.merge_roll(spark, root, rolls.filter(F.col("year") == label))
     assert _rows(current) == _rows(property.run_current_parcels(spark, odd))
+
+
+def test_requests_stream_restart_matches_on_time_rows(spark, odd, scratch_dir):
+    raw = read_raw(spark, odd, "service_requests")
+    landing, state, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "state", "ckpt"))
+    times = sorted(r[0] for r in raw.select("ingested_at").distinct().collect())
+    cut = F.lit(times[len(times) // 2].isoformat(sep=" ")).cast("timestamp_ntz")
+    _land(raw.filter(F.col("ingested_at") < cut), ["ingested_at"], landing, 3)
+    requests_stream.run(spark, landing, state, ckpt, lateness=dt.timedelta(hours=72))
+    _land(raw.filter(F.col("ingested_at") >= cut), ["ingested_at"], landing, 3, first_slice=3)
+    got = requests_stream.run(spark, landing, state, ckpt, lateness=dt.timedelta(hours=72))
+    day_end = F.date_add(F.try_to_date(F.substring("created_date", 1, 10), "MM/dd/yyyy"), 1)
+    late = day_end.isNotNull() & (
+        F.timestamp_diff("SECOND", day_end.cast("timestamp_ntz"), F.col("ingested_at")) > 72 * 3600)
+    assert _rows(got) == _rows(requests.daily_zip(raw.filter(~late)))
+    quarantined = requests_stream.quarantine_table(spark, state)
+    assert quarantined.count() == raw.filter(late).count()
