@@ -19,9 +19,15 @@ _FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line: str | Column) -> Column:
-    """The line's fields as ``array<string>``; a line of k commas gives k + 1 empty strings."""
-    raw = F.regexp_extract_all(col_of(line), F.lit(_FIELD), 1)
-    return F.transform(raw, _unquote)
+    """The line's fields as ``array<string>``; a line of k commas gives k + 1 empty strings.
+
+    A line without any double quote is split on every comma (the common, cheap case); only lines
+    holding quotes take the quote-aware scan.
+    """
+    line = col_of(line)
+    plain = F.split(line, ",", -1)
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), _unquote)
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
 def _unquote(field: Column) -> Column:
