@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.operators.committed import CommittedTable
-from citygrid.operators.joins import broadcast_if_small
 
 
 def latest_versions(df: DataFrame, key: str, order: str, value_cols: Sequence[str],
@@ -63,20 +63,9 @@ REPEATED_HASHES_BROADCAST_ROWS = 2_000_000
 def distinct_row_count(df: DataFrame) -> DataFrame:
     """One-row DataFrame ``distinct_rows``: the number of distinct whole rows, NULL equal to NULL.
 
-    Exact, but without shuffling whole rows: rows are first grouped by a 64-bit hash of all
-    columns (pre-aggregated map-side, so only hashes cross the network). A hash seen once is one
-    distinct row. Only rows whose hash occurs more than once, i.e. real repeats plus rare hash
-    collisions, are then compared in full with an exact ``distinct``.
+    Exact, without shuffling whole rows: see :func:`row_profile`.
     """
-    cols = df.columns
-    hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"), *cols)
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_k"))
-    singles = per_hash.filter(F.col("_k") == 1).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    repeated_hashes = broadcast_if_small(per_hash.filter(F.col("_k") > 1).select("_h"),
-                                         max_rows=REPEATED_HASHES_BROADCAST_ROWS)
-    candidates = hashed.join(repeated_hashes, "_h", "left_semi").drop("_h").distinct()
-    multi = candidates.agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return singles.unionByName(multi).agg(F.sum("distinct_rows").cast("long").alias("distinct_rows"))
+    return row_profile(df).select("distinct_rows")
 
 
 def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, order: str, value_cols: Sequence[str],
@@ -95,3 +84,36 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, ord
     versions = known.unionByName(incoming).dropDuplicates()
     latest, conflicts = latest_versions(versions, key, order, values, count_name, count_orders)
     return table.commit({"versions": versions, "latest": latest, "conflicts": conflicts}, {})
+
+
+def row_profile(df: DataFrame, flags: dict[str, Column] | None = None) -> DataFrame:
+    """One-row profile of ``df``: ``rows``, exact ``distinct_rows`` (NULL equal to NULL) and, per
+    flag, the number of rows where it holds.
+
+    Rows are grouped by a 64-bit hash of all columns, with the flag counts, in one pass; that
+    per-hash table is persisted (spilling to disk when large) so the totals and the list of
+    repeated hashes come from it without reading ``df`` again. Only when some hash repeats is
+    ``df`` read a second time, to compare the rows behind repeated hashes in full. The per-hash
+    table stays cached for the returned plan; ``spark.catalog.clearCache()`` releases it.
+    """
+    flags = flags or {}
+    cols = df.columns
+    hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"),
+                       *[F.coalesce(c, F.lit(False)).cast("long").alias(n) for n, c in flags.items()],
+                       *cols)
+    per_hash = (hashed.groupBy("_h")
+                .agg(F.count(F.lit(1)).alias("_k"), *[F.sum(n).alias(n) for n in flags])
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    totals = per_hash.agg(F.sum("_k").cast("long").alias("rows"),
+                          F.count_if(F.col("_k") == 1).alias("distinct_rows"),
+                          *[F.sum(n).cast("long").alias(n) for n in flags])
+    repeated = per_hash.filter(F.col("_k") > 1).select("_h")
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return totals
+    side = F.broadcast(repeated) if n_repeated <= REPEATED_HASHES_BROADCAST_ROWS else repeated
+    candidates = hashed.join(side, "_h", "left_semi").select(*cols).distinct()
+    extra = candidates.agg(F.lit(0).cast("long").alias("rows"),
+                           F.count(F.lit(1)).alias("distinct_rows"),
+                           *[F.lit(0).cast("long").alias(n) for n in flags])
+    return totals.unionByName(extra).agg(*[F.sum(c).cast("long").alias(c) for c in totals.columns])

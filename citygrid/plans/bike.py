@@ -31,10 +31,15 @@ FEATURES = (list(DISTINCT_FEATURES) + ["mean_tripDuration"] + list(USER_TYPE_FEA
             + list(GENDER_FEATURES))
 
 
+def day_column() -> F.Column:
+    """The trip's start day, from any of the start-time shapes."""
+    return day_from_mixed("start_time")
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """One typed trip per raw row, repeats kept."""
     return raw.select(
-        day_from_mixed("start_time").alias("day"),
+        day_column().alias("day"),
         to_number("trip_duration").alias("trip_duration"),
         fill_label("start_station_name", MISSING).alias("start_station"),
         fill_label("end_station_name", MISSING).alias("end_station"),

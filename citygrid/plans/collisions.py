@@ -32,12 +32,22 @@ FEATURES = list(TOTALS)
 CLEAN_COLUMNS = ["collision_id", "day", "zip", *COUNTS, "ingested_at"]
 
 
+def day_column() -> F.Column:
+    """crash_date read as MM/dd/yyyy."""
+    return F.try_to_date("crash_date", "MM/dd/yyyy")
+
+
+def zip_column() -> F.Column:
+    """zip_code as written; NULL when NULL or blank."""
+    return null_if_missing("zip_code")
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """One typed row per raw row and version; exact repeats kept."""
     return raw.select(
         "collision_id",
-        F.try_to_date("crash_date", "MM/dd/yyyy").alias("day"),
-        null_if_missing("zip_code").alias("zip"),
+        day_column().alias("day"),
+        zip_column().alias("zip"),
         *[to_number(c).alias(c) for c in COUNTS],
         "ingested_at")
 

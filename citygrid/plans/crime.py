@@ -29,11 +29,16 @@ FEATURES = (list(DISTINCT_FEATURES) + list(BOROUGH_FEATURES) + list(OUTCOME_FEAT
 BOROUGHS = ["BRONX", "BROOKLYN", "MANHATTAN", "QUEENS", "STATEN_ISLAND"]
 
 
+def day_column() -> F.Column:
+    """The offence start day: cmplnt_fr_dt read as MM/dd/yyyy."""
+    return F.try_to_date("cmplnt_fr_dt", "MM/dd/yyyy")
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """One typed row per complaint with filled labels."""
     return raw.select(
         "cmplnt_num",
-        F.try_to_date("cmplnt_fr_dt", "MM/dd/yyyy").alias("day"),
+        day_column().alias("day"),
         fill_label("ofns_desc", MISSING).alias("offence"),
         fill_label("crm_atpt_cptd_cd", MISSING).alias("outcome"),
         F.col("law_cat_cd").alias("level"),

@@ -1,8 +1,9 @@
 """Validation report per feed: rows read, skipped and invalid lines, rows landing in unknown
 day or zip buckets, and exact whole-row repeats.
 
-Each feed contributes one aggregate over its own clean projection, so the report costs one scan
-per feed plus the repeat count, which shuffles 64-bit row hashes instead of whole rows.
+Each feed is profiled in one pass: rows are grouped by a hash of the whole row while the unknown
+day and zip flags are counted, so rows, unknown buckets and distinct rows come from one scan (a
+second scan compares in full only the rows behind repeated hashes).
 """
 
 from __future__ import annotations
@@ -12,69 +13,61 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.operators.versions import distinct_row_count
+from citygrid.operators.versions import row_profile
 from citygrid.plans import bike, collisions, crime, property, requests, taxi, weather
 from citygrid.sources.tables import read_raw
 
 COLUMNS = ["feed", "rows_in", "skipped", "invalid", "unknown_day", "unknown_zip", "repeated"]
 
-_PARTS = ["rows_in", "skipped", "invalid", "unknown_day", "unknown_zip", "distinct_rows"]
 
-
-def _row(feed: str, df: DataFrame, **measures) -> DataFrame:
-    cols = [F.lit(feed).alias("feed")]
-    for name in _PARTS:
-        value = measures.get(name)
-        cols.append((value if value is not None else F.lit(None)).cast("long").alias(name))
-    return df.agg(*cols[1:]).select(F.lit(feed).alias("feed"), *_PARTS)
-
-
-def _feed_rows(feed: str, raw: DataFrame, cleaned: DataFrame, day: bool, zip_code: bool) -> list[DataFrame]:
-    zero = F.lit(0)
-    counts = _row(feed, cleaned,
-                  rows_in=F.count(F.lit(1)), skipped=zero, invalid=zero,
-                  unknown_day=F.count_if(F.col("day").isNull()) if day else None,
-                  unknown_zip=F.count_if(F.col("zip").isNull()) if zip_code else None)
-    distinct = distinct_row_count(raw).select(
-        F.lit(feed).alias("feed"), *[F.lit(None).cast("long").alias(n) for n in _PARTS[:-1]],
-        F.col("distinct_rows"))
-    return [counts, distinct]
+def _profile(feed: str, raw: DataFrame, day=None, zip_code=None) -> DataFrame:
+    flags = {}
+    if day is not None:
+        flags["unknown_day"] = day.isNull()
+    if zip_code is not None:
+        flags["unknown_zip"] = zip_code.isNull()
+    p = row_profile(raw, flags)
+    return p.select(
+        F.lit(feed).alias("feed"), F.col("rows").alias("rows_in"),
+        F.lit(0).cast("long").alias("skipped"), F.lit(0).cast("long").alias("invalid"),
+        (F.col("unknown_day") if day is not None else F.lit(None)).cast("long").alias("unknown_day"),
+        (F.col("unknown_zip") if zip_code is not None else F.lit(None)).cast("long").alias("unknown_zip"),
+        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated"))
+
+
+def _taxi(lines: DataFrame) -> DataFrame:
+    p = row_profile(lines)
+    data = taxi.data_lines(lines).agg(F.count(F.lit(1)).alias("data_lines"))
+    invalid = taxi.invalid_lines(lines).agg(F.count(F.lit(1)).alias("invalid"))
+    parts = (p.select("rows", "distinct_rows", F.lit(None).cast("long").alias("data_lines"),
+                      F.lit(None).cast("long").alias("invalid"))
+             .unionByName(data.select(F.lit(None).cast("long").alias("rows"),
+                                      F.lit(None).cast("long").alias("distinct_rows"),
+                                      F.col("data_lines").cast("long"), F.lit(None).cast("long").alias("invalid")))
+             .unionByName(invalid.select(F.lit(None).cast("long").alias("rows"),
+                                         F.lit(None).cast("long").alias("distinct_rows"),
+                                         F.lit(None).cast("long").alias("data_lines"),
+                                         F.col("invalid").cast("long"))))
+    m = parts.agg(*[F.max(c).alias(c) for c in ["rows", "distinct_rows", "data_lines", "invalid"]])
+    return m.select(F.lit("taxi").alias("feed"), F.col("rows").alias("rows_in"),
+                    (F.col("rows") - F.col("data_lines")).cast("long").alias("skipped"),
+                    F.col("invalid").cast("long").alias("invalid"),
+                    F.lit(0).cast("long").alias("unknown_day"), F.lit(None).cast("long").alias("unknown_zip"),
+                    (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated"))
 
 
 def report(spark: SparkSession, location: str) -> DataFrame:
     """One row per feed: requests, taxi, bike, collisions, crime, property, weather."""
-    parts: list[DataFrame] = []
-    raw = read_raw(spark, location, requests.TABLE)
-    parts += _feed_rows("requests", raw, requests.clean(raw), day=True, zip_code=True)
-
-    lines = read_raw(spark, location, taxi.TABLE)
-    data = taxi.data_lines(lines)
-    parts.append(_row("taxi", lines, rows_in=F.count(F.lit(1)), unknown_day=F.lit(0)))
-    parts.append(_row("taxi", data, skipped=-F.count(F.lit(1))))
-    parts.append(_row("taxi", taxi.invalid_lines(lines), invalid=F.count(F.lit(1))))
-    parts.append(distinct_row_count(lines).select(
-        F.lit("taxi").alias("feed"), *[F.lit(None).cast("long").alias(n) for n in _PARTS[:-1]],
-        F.col("distinct_rows")))
-
-    raw = read_raw(spark, location, bike.TABLE)
-    parts += _feed_rows("bike", raw, bike.clean(raw), day=True, zip_code=False)
-    raw = read_raw(spark, location, collisions.TABLE)
-    parts += _feed_rows("collisions", raw, collisions.clean(raw), day=True, zip_code=True)
-    raw = read_raw(spark, location, crime.TABLE)
-    parts += _feed_rows("crime", raw, crime.clean(raw), day=True, zip_code=False)
-    raw = read_raw(spark, location, property.TABLE)
-    parts += _feed_rows("property", raw, property.clean(raw), day=False, zip_code=True)
-    raw = read_raw(spark, location, weather.TABLE)
-    parts += _feed_rows("weather", raw, weather.clean(raw), day=True, zip_code=False)
-
-    stacked = reduce(DataFrame.unionByName, parts)
-    merged = stacked.groupBy("feed").agg(*[F.sum(n).alias(n) for n in _PARTS])
-    rows_in = F.col("rows_in")
-    # taxi's "skipped" arrives as minus the data lines; add the lines read to it.
-    skipped = F.when(F.col("feed") == "taxi", rows_in + F.col("skipped")).otherwise(F.col("skipped"))
-    return merged.select(
-        "feed", rows_in.alias("rows_in"), skipped.cast("long").alias("skipped"),
-        F.col("invalid").cast("long").alias("invalid"),
-        F.col("unknown_day").cast("long").alias("unknown_day"),
-        F.col("unknown_zip").cast("long").alias("unknown_zip"),
-        (rows_in - F.col("distinct_rows")).cast("long").alias("repeated"))
+    def raw(table):
+        return read_raw(spark, location, table)
+
+    parts = [
+        _profile("requests", raw(requests.TABLE), requests.day_column(), requests.zip_column()),
+        _taxi(raw(taxi.TABLE)),
+        _profile("bike", raw(bike.TABLE), bike.day_column()),
+        _profile("collisions", raw(collisions.TABLE), collisions.day_column(), collisions.zip_column()),
+        _profile("crime", raw(crime.TABLE), crime.day_column()),
+        _profile("property", raw(property.TABLE), zip_code=property.zip_column()),
+        _profile("weather", raw(weather.TABLE), weather.day_column()),
+    ]
+    return reduce(DataFrame.unionByName, parts).select(*COLUMNS)

@@ -50,12 +50,22 @@ FEATURES = list(DISTINCT_FEATURES) + list(BOROUGH_FEATURES)
 APPROX_RSD = 0.02
 
 
+def day_column() -> F.Column:
+    """The request's day: the first ten characters of created_date as MM/dd/yyyy."""
+    return day_from_us_date("created_date")
+
+
+def zip_column() -> F.Column:
+    """incident_zip as written; NULL when NULL, blank, 'nan' or 'N/A'."""
+    return null_if_missing("incident_zip", ZIP_MISSING)
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """One typed row per raw row (repeats kept): day, normalised zip and filled categories."""
     return raw.select(
         "request_id",
-        day_from_us_date("created_date").alias("day"),
-        null_if_missing("incident_zip", ZIP_MISSING).alias("zip"),
+        day_column().alias("day"),
+        zip_column().alias("zip"),
         *[fill_label(c).alias(c) for c in DISTINCT_FEATURES.values()],
         "borough",
         "ingested_at")

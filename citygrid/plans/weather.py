@@ -26,6 +26,11 @@ MEANS = {"mean_Spd": "wind", "mean_Visb": "visibility", "mean_Temp": "temperatur
 FEATURES = list(MEANS)
 
 
+def day_column() -> F.Column:
+    """obs_date read as yyyyMMdd."""
+    return day_from_compact("obs_date")
+
+
 def clean(raw: DataFrame, visibility_fill: float | None = None) -> DataFrame:
     """One typed reading per raw row, repeats kept; missing measures are NULL.
 
@@ -36,7 +41,7 @@ def clean(raw: DataFrame, visibility_fill: float | None = None) -> DataFrame:
         visibility = F.when(is_blank("visibility"), F.lit(float(visibility_fill))).otherwise(visibility)
     return raw.select(
         "station_id",
-        day_from_compact("obs_date").alias("day"),
+        day_column().alias("day"),
         hour_from_compact_time("obs_time").alias("hour"),
         to_number("wind_speed").alias("wind"),
         visibility.alias("visibility"),
