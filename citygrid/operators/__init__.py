@@ -1,0 +1 @@
+"""Reusable DataFrame operators: aggregation, roll-ups, alignment, statistics, versions and committed tables."""

@@ -1,0 +1 @@
+"""Raw feed schemas, readers and writers."""

@@ -1,0 +1 @@
+"""Micro-batch jobs that keep feature tables current as files land."""
