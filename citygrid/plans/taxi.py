@@ -28,6 +28,8 @@ TABLE = "taxi_lines"
 
 # Most files whose header lines are shipped whole to every task (one short line per file).
 HEADER_BROADCAST_ROWS = 200_000
+# Most distinct first line numbers pushed into the header scan as a filter.
+MAX_START_NUMBERS = 1_000
 
 # A line needs this many fields to hold every position read.
 MIN_FIELDS = 16
@@ -47,11 +49,19 @@ FEATURES = [m[0] for m in MEASURES]
 
 
 def _headers(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """(header table, whether it is small enough to broadcast)."""
+    """(header table, whether it is small enough to broadcast).
+
+    The first line number of every file comes from a hash aggregate over two narrow columns. Those
+    numbers take few distinct values (usually just 1), so they are also pushed into the scan that
+    picks the header lines: Parquet skips every row group holding no file's first line, and the
+    semi join on (file, line number) keeps exactly the first lines.
+    """
     firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")).cache()
     small = firsts.limit(HEADER_BROADCAST_ROWS + 1).count() <= HEADER_BROADCAST_ROWS
+    starts = [r[0] for r in firsts.select("line_no").distinct().limit(MAX_START_NUMBERS + 1).collect()]
+    candidates = lines.filter(F.col("line_no").isin(starts)) if len(starts) <= MAX_START_NUMBERS else lines
     side = F.broadcast(firsts) if small else firsts
-    picked = lines.join(side, ["source_file", "line_no"], "left_semi")
+    picked = candidates.join(side, ["source_file", "line_no"], "left_semi")
     return picked.select("source_file", F.col("line").alias("header")).dropDuplicates(), small
 
 
