@@ -21,7 +21,6 @@ from citygrid.functions.csvline import csv_fields, field_at, project_fields
 from citygrid.functions.dates import is_iso_seconds, minutes_between
 from citygrid.functions.text import to_number
 from citygrid.operators.aggregate import sort_chronological
-from citygrid.operators.joins import broadcast_if_small
 from citygrid.sources.tables import read_raw
 
 TABLE = "taxi_lines"
@@ -79,13 +78,15 @@ def data_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataF
 
     The header table has one row per file. Files are counted once: when they are few enough the
     headers are broadcast and the lines never shuffle; otherwise the anti join hashes on
-    (file, line text), which spreads even a file holding a large share of all lines.
+    (file, line text), which spreads even a file holding a large share of all lines. Headers
+    passed in (a stream's header state) are joined as they are, and adaptive execution broadcasts
+    them after measuring them.
     """
     if file_headers is None:
         hdr, small = _headers(lines)
         hdr = F.broadcast(hdr) if small else hdr
     else:
-        hdr = broadcast_if_small(file_headers, HEADER_BROADCAST_ROWS)
+        hdr = file_headers
     nonblank = lines.filter(F.col("line") != F.lit(""))
     cond = (nonblank["source_file"] == hdr["source_file"]) & (nonblank["line"] == hdr["header"])
     return nonblank.join(hdr, cond, "left_anti").select("source_file", "line_no", "line")

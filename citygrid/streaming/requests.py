@@ -78,6 +78,8 @@ def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id
         parts = {"values": values.filter(~closed), "counts": counts.filter(~closed)}
     table.commit(parts, {"batch_id": batch_id, "watermark": watermark,
                          "final_batches": final_batches, "quarantine_batches": quarantine_batches})
+    values.unpersist()
+    counts.unpersist()
     batch.unpersist()
 
 

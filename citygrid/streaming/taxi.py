@@ -39,7 +39,12 @@ def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id
         return
     batch = batch.persist()
     known = table.read("headers", HEADERS)
-    first_seen = taxi.headers(batch).join(known, "source_file", "left_anti")
+    # The micro-batch's own first lines, joined as plain plans: adaptive execution measures and
+    # broadcasts the small sides, and nothing is left cached from one batch to the next.
+    firsts = batch.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
+    batch_headers = (batch.join(firsts, ["source_file", "line_no"], "left_semi")
+                     .select("source_file", F.col("line").alias("header")).dropDuplicates())
+    first_seen = batch_headers.join(known, "source_file", "left_anti")
     all_headers = known.unionByName(first_seen)
     trips = taxi.trips_from_data(taxi.data_lines(batch, all_headers))
     partial = trips.groupBy("day", "hour").agg(
