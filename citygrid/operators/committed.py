@@ -35,6 +35,9 @@ class CommittedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The current version as last read or written through this object. Create a new object
+        # to see commits made elsewhere.
+        self._current: tuple[int, dict] | None = None
 
     # --- file system ---------------------------------------------------------------------------
     def _fs_and_path(self, path: str):
@@ -61,12 +64,15 @@ class CommittedTable:
     # --- reading -------------------------------------------------------------------------------
     def latest(self) -> tuple[int, dict]:
         """(current version, its commit metadata); (0, {}) before the first commit."""
-        versions = self._committed_versions()
-        if not versions:
-            return 0, {}
-        v = versions[-1]
-        row = self.spark.read.schema(_META).json(f"{self.root}/_commits/{v}").collect()[0]
-        return v, json.loads(row.meta)
+        if self._current is None:
+            versions = self._committed_versions()
+            if not versions:
+                self._current = (0, {})
+            else:
+                v = versions[-1]
+                row = self.spark.read.schema(_META).json(f"{self.root}/_commits/{v}").collect()[0]
+                self._current = (v, json.loads(row.meta))
+        return self._current
 
     def read(self, part: str, schema: T.StructType | None = None) -> DataFrame | None:
         """A part as of the current version; ``None`` when absent and no schema is given."""
@@ -97,4 +103,5 @@ class CommittedTable:
         record_meta = {**meta, "_parts": locations}
         record = self.spark.createDataFrame([(v, json.dumps(record_meta, default=str))], _META)
         record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{v}")
+        self._current = (v, record_meta)
         return v
