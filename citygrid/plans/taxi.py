@@ -56,9 +56,14 @@ def _headers(lines: DataFrame) -> tuple[DataFrame, bool]:
     semi join on (file, line number) keeps exactly the first lines.
     """
     firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")).cache()
-    small = firsts.limit(HEADER_BROADCAST_ROWS + 1).count() <= HEADER_BROADCAST_ROWS
-    starts = [r[0] for r in firsts.select("line_no").distinct().limit(MAX_START_NUMBERS + 1).collect()]
-    candidates = lines.filter(F.col("line_no").isin(starts)) if len(starts) <= MAX_START_NUMBERS else lines
+    # One small job: the number of files, and their distinct first line numbers when few.
+    starts_set = F.collect_set("line_no")
+    summary = firsts.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.when(F.size(starts_set) <= MAX_START_NUMBERS, starts_set).alias("starts")).first()
+    small = summary.files <= HEADER_BROADCAST_ROWS
+    starts = summary.starts
+    candidates = lines.filter(F.col("line_no").isin(starts)) if starts is not None else lines
     side = F.broadcast(firsts) if small else firsts
     picked = candidates.join(side, ["source_file", "line_no"], "left_semi")
     return picked.select("source_file", F.col("line").alias("header")).dropDuplicates(), small
