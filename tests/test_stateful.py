@@ -219,3 +219,27 @@ def test_requests_stream_restart_matches_on_time_rows(spark, odd, scratch_dir):
     assert _rows(got) == _rows(requests.daily_zip(raw.filter(~late)))
     quarantined = requests_stream.quarantine_table(spark, state)
     assert quarantined.count() == raw.filter(late).count()
+
+
+def test_raw_csv_export_quotes_headers_and_blank_lines(spark, scratch_dir):
+    # A made-up two-row request export: quoted comma, doubled quotes, repeated header, blank line.
+    names = RAW_TABLES["service_requests"].fieldNames()
+    header = ",".join(names)
+
+    def row(rid, descriptor):
+        values = {n: "" for n in names}
+        values.update(request_id=str(rid), created_date="01/02/2015 10:00:00 AM", agency="NYPD",
+                      agency_name="Police", complaint_type="Noise", descriptor=descriptor,
+                      incident_zip="10001", borough="BRONX", ingested_at="2015-01-02 12:00:00")
+        return ",".join(values[n] for n in names)
+
+    text = "\n".join([header, row(1, '"Loud, ""late"" music"'), header, "", row(2, "Plain")]) + "\n"
+    path = os.path.join(scratch_dir, "requests.csv")
+    with open(path, "w") as f:
+        f.write(text)
+    got = {r.request_id: r for r in read_raw(spark, path, "service_requests").collect()}
+    assert set(got) == {1, 2}
+    assert got[1].descriptor == 'Loud, "late" music' and got[2].descriptor == "Plain"
+    assert str(got[1].ingested_at) == "2015-01-02 12:00:00"
+    features = requests.daily_zip(read_raw(spark, path, "service_requests")).collect()
+    assert [(r.zip, r.cont_Descriptor, r.cont_BRONX) for r in features] == [("10001", 2, 2)]
