@@ -58,3 +58,22 @@ def test_correlation_matrix_symmetric(spark, odd):
         assert abs(r) <= 1.0 and math.isclose(r, got[(b, a)][1], abs_tol=1e-12)
         if a == b:
             assert math.isclose(r, 1.0, abs_tol=1e-12)
+
+
+def test_decoding_exported_keys_returns_their_rows(spark, odd):
+    from citygrid.functions.keys import day_zip_key, legacy_hour_key
+    from citygrid.plans import exports
+
+    day_zip = collisions.run_daily_zip(spark, odd).select("day", "zip")
+    encoded = day_zip.select(F.col("day").alias("d"), F.col("zip").alias("z"),
+                             day_zip_key("day", "zip").alias("key"))
+    back = exports.decode_keys(encoded.select("key")).join(encoded, "key").collect()
+    assert len(back) == day_zip.count()
+    assert all(r.day == r.d and r.zip == r.z and r.hour is None for r in back)
+    hourly = taxi.run_hourly(spark, odd).select("day", "hour")
+    keys = hourly.select("day", "hour", legacy_hour_key("day", "hour").alias("key"))
+    got = exports.decode_keys(keys.select("key")).join(keys.withColumnRenamed("day", "d")
+                                                       .withColumnRenamed("hour", "h"), "key")
+    assert got.filter((F.col("day") != F.col("d")) | (F.col("hour") != F.col("h"))
+                      | F.col("zip").isNotNull()).count() == 0
+    assert got.count() == hourly.count()
