@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.llm.texts import read_documents, slices
+from citygrid.llm.texts import is_fold, read_documents, slices
 from citygrid.session import materialize
 
 ORDER = 4
@@ -18,6 +18,11 @@ ORDER = 4
 SYMBOLS = 56
 EDGE, OTHER = 0, 1
 TRUSTED_SHARE_KEPT = 0.99
+# One in so many trusted documents sets the thresholds and is kept out of the model, which would
+# otherwise know them too well.
+THRESHOLD_FOLDS = 3
+# A language with fewer of those takes the threshold over all languages.
+THRESHOLD_DOCUMENTS = 50
 CODE_POINTS = 0x110000
 
 
@@ -150,20 +155,23 @@ def score(docs: DataFrame, model: CharacterModel) -> DataFrame:
 def classify(docs: DataFrame, labels: DataFrame, share_kept: float = TRUSTED_SHARE_KEPT) -> DataFrame:
     """Judge every document by how well a model of trusted text predicts it.
 
-    Trusted text is that of documents labelled ``quality = 1`` and ``toxic = 0``. A document is
-    kept when its perplexity is within the ``share_kept`` quantile of the trusted documents of its
-    language; a language with no trusted document (or a null one) takes the quantile over all.
+    Trusted text is that of documents labelled ``quality = 1`` and ``toxic = 0``: two thirds train
+    the model, the others set the thresholds. A document is kept when its perplexity is within the
+    ``share_kept`` quantile of the latter in its language; a null language, or one with few of
+    them, takes the quantile over all.
     Returns ``doc_id, lang, log_perplexity, threshold, keep`` per row of ``docs``. Null and empty
     texts have no perplexity and are not kept. Without any trusted text nothing can be judged and
     every text that is not empty is kept.
     """
     good = labels.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
-    model = train(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    measured = is_fold(F.col("doc_id"), THRESHOLD_FOLDS)
+    model = train(docs.select("doc_id", "text").join(good.filter(~measured), "doc_id", "left_semi"))
     scores = materialize(score(docs, model))
-    trusted = scores.join(good, "doc_id", "left_semi").filter("log_perplexity is not null")
+    trusted = scores.join(good.filter(measured), "doc_id", "left_semi").filter("log_perplexity is not null")
     quantile = F.percentile_approx("log_perplexity", share_kept, 10_000).alias("threshold")
     overall = trusted.agg(quantile).first()["threshold"]
-    by_language = trusted.filter("lang is not null").groupBy("lang").agg(quantile)
+    by_language = (trusted.filter("lang is not null").groupBy("lang").agg(quantile, F.count("*").alias("n"))
+                   .filter(F.col("n") >= THRESHOLD_DOCUMENTS).drop("n"))
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf")))
     return (scores.join(by_language, "lang", "left")
             .select("doc_id", "lang", "log_perplexity", threshold.alias("threshold"))
