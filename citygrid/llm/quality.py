@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.llm.texts import is_fold, read_documents, slices
-from citygrid.session import materialize
+from citygrid.session import fresh_subdir, materialize
 
 ORDER = 4
 # Symbols of the model: the text edge, "any other character" and the commonest characters.
@@ -165,7 +165,12 @@ def classify(docs: DataFrame, labels: DataFrame, share_kept: float = TRUSTED_SHA
     """
     good = labels.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
     measured = is_fold(F.col("doc_id"), THRESHOLD_FOLDS)
-    model = train(docs.select("doc_id", "text").join(good.filter(~measured), "doc_id", "left_semi"))
+    # Both training passes read the trusted text from here, so the join runs once. Labels grow with
+    # the corpus: the merge join keeps one plan, and its cost in proportion, at every size.
+    stored = fresh_subdir(docs.sparkSession, "trusted-text")
+    (docs.select("doc_id", "text").join(good.filter(~measured).hint("merge"), "doc_id", "left_semi")
+     .select("text").write.parquet(stored))
+    model = train(docs.sparkSession.read.parquet(stored))
     scores = materialize(score(docs, model))
     trusted = scores.join(good.filter(measured), "doc_id", "left_semi").filter("log_perplexity is not null")
     quantile = F.percentile_approx("log_perplexity", share_kept, 10_000).alias("threshold")

@@ -22,7 +22,8 @@ from citygrid.session import fresh_subdir
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose id is not in ``ids``, which may grow with the corpus: always a merge join."""
+    return docs.join(ids.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
