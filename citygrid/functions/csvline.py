@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from citygrid.functions.text import col_of
 
 # A field starts at the line start or right after a comma, and is a quoted run or a non-comma run.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the match flat, so a quoted field may be of any length.
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def csv_fields(line: str | Column) -> Column:

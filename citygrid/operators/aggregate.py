@@ -30,20 +30,19 @@ def category_counts(c: str | Column, names: dict[str, str | int]) -> list[Column
     return [count_equal(c, value).alias(name) for name, value in names.items()]
 
 
-def distinct_counts(columns: dict[str, str | Column], approximate_rsd: float | None = None) -> list[Column]:
+def distinct_counts(columns: dict[str, str | Column], sketch_bits: int | None = None) -> list[Column]:
     """Distinct count per column: ``{output name: column}``.
 
-    Exact by default. With ``approximate_rsd`` each count is a HyperLogLog++ estimate with that
-    relative standard deviation, which keeps a fixed-size sketch per group instead of the
-    per-value rows that exact distinct counts shuffle.
+    Exact by default. With ``sketch_bits`` each count is a HyperLogLog estimate from a sketch of at
+    most ``2 ** sketch_bits`` registers per group. A sketch starts as a short list of hashes and
+    grows with the values it has seen, so small groups stay cheap and nearly exact.
     """
     out = []
     for name, c in columns.items():
-        if approximate_rsd is None:
+        if sketch_bits is None:
             out.append(F.count_distinct(col_of(c)).alias(name))
         else:
-            est = F.approx_count_distinct(col_of(c), approximate_rsd)
-            out.append(F.when(est < 1, F.lit(1).cast("long")).otherwise(est).alias(name))
+            out.append(F.hll_sketch_estimate(F.hll_sketch_agg(col_of(c), sketch_bits)).alias(name))
     return out
 
 

@@ -44,10 +44,9 @@ BOROUGH_FEATURES = {
 
 FEATURES = list(DISTINCT_FEATURES) + list(BOROUGH_FEATURES)
 
-# Relative standard deviation of the approximate distinct counts: about 1.6% error at any
-# cardinality (99% of estimates within 5%), with a 4096-register sketch (3 KB) per column and
-# group; small counts are estimated almost exactly.
-APPROX_RSD = 0.02
+# Size of the sketches behind approximate distinct counts: 2 ** 12 registers give about 1.6% error
+# at any cardinality.
+SKETCH_BITS = 12
 
 
 def day_column() -> F.Column:
@@ -71,8 +70,8 @@ def clean(raw: DataFrame) -> DataFrame:
         "ingested_at")
 
 
-def _features(cleaned: DataFrame, keys: list[str], approximate_rsd: float | None = None) -> DataFrame:
-    measures = (distinct_counts(DISTINCT_FEATURES, approximate_rsd)
+def _features(cleaned: DataFrame, keys: list[str], sketch_bits: int | None = None) -> DataFrame:
+    measures = (distinct_counts(DISTINCT_FEATURES, sketch_bits)
                 + category_counts("borough", BOROUGH_FEATURES))
     return cleaned.groupBy(*keys).agg(*measures).select(*keys, *FEATURES)
 
@@ -82,14 +81,14 @@ def daily_zip(raw: DataFrame) -> DataFrame:
     return _features(clean(raw), ["day", "zip"])
 
 
-def daily_zip_approx(raw: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """As :func:`daily_zip`, with HyperLogLog++ estimates for the seven distinct counts.
+def daily_zip_approx(raw: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """As :func:`daily_zip`, with HyperLogLog estimates for the seven distinct counts.
 
-    Each group keeps a fixed-size sketch per column instead of shuffling its distinct values, so
-    hot groups combine map-side in constant space. Borough counts stay exact. An estimate is never
+    Each group keeps a sketch of bounded size per column instead of shuffling its distinct values,
+    so hot groups combine map-side. Borough counts stay exact. An estimate is never
     below 1, since every group has a value.
     """
-    return _features(clean(raw), ["day", "zip"], approximate_rsd=rsd)
+    return _features(clean(raw), ["day", "zip"], sketch_bits=sketch_bits)
 
 
 def daily_city(raw: DataFrame) -> DataFrame:
@@ -151,6 +150,30 @@ def run_daily_zip_approx(spark: SparkSession, location: str) -> DataFrame:
     return daily_zip_approx(read_raw(spark, location, TABLE))
 
 
+def _wall_clock_seconds(c: str) -> F.Column:
+    """Seconds of a ``MM/dd/yyyy hh:mm:ss AM`` text, without any time zone; NULL when unreadable."""
+    shaped = F.col(c).rlike(r"\A\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (?i:[AP]M)\z")
+    hour, minute, second = (F.substring(c, start, 2).try_cast("int") for start in (12, 15, 18))
+    afternoon = F.when(F.upper(F.substring(c, 21, 1)) == "P", 12).otherwise(0)
+    return F.when(shaped, F.unix_date(day_from_us_date(c)).cast("long") * 86400
+                  + (hour % 12 + afternoon) * 3600 + minute * 60 + second)
+
+
+def resolution_hours(raw: DataFrame) -> DataFrame:
+    """Mean and median hours from creation to closing per (day, zip), over the requests with both
+    times readable; ``requests`` counts all rows of the group and ``closed`` those."""
+    hours = (_wall_clock_seconds("closed_date") - _wall_clock_seconds("created_date")) / 3600
+    return (raw.select(day_column().alias("day"), zip_column().alias("zip"), hours.alias("hours"))
+            .groupBy("day", "zip")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count("hours").alias("closed"),
+                 F.avg("hours").alias("mean_hours"), F.median("hours").alias("median_hours")))
+
+
+def run_resolution_hours(spark: SparkSession, location: str) -> DataFrame:
+    """How long do requests stay open, by place and day?"""
+    return resolution_hours(read_raw(spark, location, TABLE))
+
+
 def run_daily_city(spark: SparkSession, location: str) -> DataFrame:
     return sort_chronological(daily_city(read_raw(spark, location, TABLE)), ["day"])
 

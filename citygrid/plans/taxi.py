@@ -94,7 +94,7 @@ def data_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataF
         hdr = file_headers
     nonblank = lines.filter(F.col("line") != F.lit(""))
     cond = (nonblank["source_file"] == hdr["source_file"]) & (nonblank["line"] == hdr["header"])
-    return nonblank.join(hdr, cond, "left_anti").select("source_file", "line_no", "line")
+    return nonblank.join(hdr, cond, "left_anti").select(*lines.columns)
 
 
 def line_fields(lines: DataFrame) -> DataFrame:

@@ -31,22 +31,25 @@ def day_column() -> F.Column:
     return day_from_compact("obs_date")
 
 
+def _typed_columns(visibility_fill: float | None) -> list[F.Column]:
+    visibility = to_number("visibility")
+    if visibility_fill is not None:
+        visibility = F.when(is_blank("visibility"), F.lit(float(visibility_fill))).otherwise(visibility)
+    return [F.col("station_id"),
+            day_column().alias("day"),
+            hour_from_compact_time("obs_time").alias("hour"),
+            to_number("wind_speed").alias("wind"),
+            visibility.alias("visibility"),
+            to_number("temperature").alias("temperature"),
+            to_number("precipitation").alias("precipitation")]
+
+
 def clean(raw: DataFrame, visibility_fill: float | None = None) -> DataFrame:
     """One typed reading per raw row, repeats kept; missing measures are NULL.
 
     With ``visibility_fill`` a visibility that is NULL or blank takes that value instead.
     """
-    visibility = to_number("visibility")
-    if visibility_fill is not None:
-        visibility = F.when(is_blank("visibility"), F.lit(float(visibility_fill))).otherwise(visibility)
-    return raw.select(
-        "station_id",
-        day_column().alias("day"),
-        hour_from_compact_time("obs_time").alias("hour"),
-        to_number("wind_speed").alias("wind"),
-        visibility.alias("visibility"),
-        to_number("temperature").alias("temperature"),
-        to_number("precipitation").alias("precipitation"))
+    return raw.select(*_typed_columns(visibility_fill))
 
 
 def hourly(raw: DataFrame, visibility_fill: float | None = VISIBILITY_FILL) -> DataFrame:
@@ -55,6 +58,15 @@ def hourly(raw: DataFrame, visibility_fill: float | None = VISIBILITY_FILL) -> D
         *[F.avg(c).alias(name) for name, c in MEANS.items()])
 
 
+def station_hourly(raw: DataFrame) -> DataFrame:
+    """The means of :func:`hourly` for each station apart, with the number of readings behind them
+    and of those whose blank visibility was filled."""
+    return (raw.select(*_typed_columns(VISIBILITY_FILL), is_blank("visibility").alias("blank"))
+            .groupBy("station_id", "day", "hour")
+            .agg(*[F.avg(c).alias(name) for name, c in MEANS.items()], F.count(F.lit(1)).alias("readings"),
+                 F.count_if("blank").alias("filled_Visb")))
+
+
 def daily(raw: DataFrame, visibility_fill: float | None = VISIBILITY_FILL) -> DataFrame:
     """Unweighted mean of the day's hourly means (a mean of means), the unknown hour included."""
     return rollup_means(hourly(raw, visibility_fill), ["day"], FEATURES)
@@ -68,6 +80,11 @@ def run_hourly(spark: SparkSession, location: str) -> DataFrame:
     return sort_chronological(hourly(read_raw(spark, location, TABLE)), ["day", "hour"])
 
 
+def run_station_hourly(spark: SparkSession, location: str) -> DataFrame:
+    """Do the stations agree, hour by hour?"""
+    return station_hourly(read_raw(spark, location, TABLE))
+
+
 def run_hourly_unfilled(spark: SparkSession, location: str) -> DataFrame:
     return sort_chronological(hourly(read_raw(spark, location, TABLE), visibility_fill=None),
                               ["day", "hour"])

@@ -31,6 +31,8 @@ SERVICE_REQUESTS = _schema(
 
 TAXI_LINES = _schema("source_file STRING, line_no BIGINT, line STRING")
 
+EXPORT_LINES = _schema("source_file STRING, line_no BIGINT, feed STRING, line STRING")
+
 BIKE_TRIPS = _schema(
     "trip_duration STRING, start_time STRING, stop_time STRING, start_station_id STRING, "
     "start_station_name STRING, start_station_latitude DOUBLE, start_station_longitude DOUBLE, "
@@ -73,6 +75,7 @@ CENSUS_INCOME = _schema(
 RAW_TABLES = {
     "service_requests": SERVICE_REQUESTS,
     "taxi_lines": TAXI_LINES,
+    "export_lines": EXPORT_LINES,
     "bike_trips": BIKE_TRIPS,
     "collisions": COLLISIONS,
     "crime_complaints": CRIME_COMPLAINTS,

@@ -42,9 +42,9 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
     Every field is first read as text: a doubled quote inside a quoted field stands for one quote
     (``escape='"'``). CSV cannot tell an empty field from a missing one, so both read as NULL; the
-    cleaning rules treat blank and NULL alike. Concatenated exports repeat their header line; every
-    line equal to the header (each field equal to its column name) is dropped wherever it occurs,
-    and blank lines are skipped by the reader. Typed columns are then cast with ``try_cast``, so a
+    cleaning rules treat blank and NULL alike. A file whose header does not name the declared
+    columns in their order (in any case) fails the job. Concatenated exports repeat their header
+    line, which is dropped wherever it occurs, and blank lines are skipped by the reader. Typed columns are then cast with ``try_cast``, so a
     malformed value becomes NULL instead of failing the job.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
@@ -53,10 +53,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
            .option("quote", '"')
            .option("escape", '"')
            .option("mode", "PERMISSIVE")
+           .option("enforceSchema", "false")
            .schema(text_schema)
            .csv(path))
     header_again = reduce(lambda a, b: a & b,
-                          [F.col(f.name).eqNullSafe(F.lit(f.name)) for f in schema.fields])
+                          [F.lower(f.name).eqNullSafe(F.lit(f.name.lower())) for f in schema.fields])
     raw = raw.filter(~header_again)
     return raw.select([_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
@@ -67,6 +68,20 @@ def _typed(c: Column, data_type: T.DataType) -> Column:
     return c.try_cast(data_type)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw export text files as ``source_file, line_no, line``, numbered from 1 within each file.
+
+    A file is read as one record, so its lines keep their order. It must fit a task's memory and be
+    smaller than 2 GB; exports come cut by month or year.
+    """
+    files = spark.read.text(path, wholetext=True)
+    text = F.regexp_replace("value", r"\r?\n\z", "")
+    return (files.filter(F.length("value") > 0)
+            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
+                    F.posexplode(F.split(text, r"\r?\n")).alias("place", "line"))
+            .select("source_file", (F.col("place") + 1).cast("long").alias("line_no"), "line"))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Load a headed table (a stored feature table or a census extract).
 

@@ -48,9 +48,9 @@ def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id
     _, meta = table.latest()
     batch = batch.persist()
     rows = requests.clean(batch)
-    lateness_seconds = F.timestamp_diff("SECOND", _day_end(F.col("day")), F.col("ingested_at"))
-    rows = rows.withColumn("_late_by", lateness_seconds)
-    is_late = F.col("day").isNotNull() & (F.col("_late_by") > F.lit(lateness.total_seconds()))
+    rows = rows.withColumn("_late_by", F.timestamp_diff("SECOND", _day_end(F.col("day")), F.col("ingested_at")))
+    allowed = F.expr(f"make_dt_interval(0, 0, 0, {lateness.total_seconds():.6f})")
+    is_late = F.coalesce(F.col("ingested_at") > _day_end(F.col("day")) + allowed, F.lit(False))
     quarantine_path = f"{state_root}/quarantine/batch={batch_id}"
     (rows.filter(is_late)
      .select(*[c for c in rows.columns if c != "_late_by"],
@@ -68,8 +68,7 @@ def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id
     final_batches = list(meta.get("final_batches", []))
     quarantine_batches = list(meta.get("quarantine_batches", [])) + [quarantine_path]
     if watermark is not None:
-        horizon = (F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz")
-                   - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS"))
+        horizon = F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz") - allowed
         closed = F.col("day").isNotNull() & (_day_end(F.col("day")) < horizon)
         final_path = f"{state_root}/final/batch={batch_id}"
         values, counts = values.persist(), counts.persist()
