@@ -12,7 +12,7 @@ import pyarrow as pa
 import tiktoken
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygrid.llm.texts import read_documents, slices
@@ -139,15 +139,20 @@ def read_training_order(spark: SparkSession, folder: str, length: int = SEQUENCE
     """``slot, shard, record, tokens`` of every sequence under ``folder/shards``."""
     size = record_bytes(length)
 
-    def cut(content: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.expr(f"int(length(content) div {size}) - 1")),
-                           lambda i: F.substring(content, i * size + 1, F.lit(length * TOKEN.itemsize)))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
+                data = content.as_buffer()
+                records = [data[at:at + size - len(RECORD_END)].to_pybytes() for at in range(0, data.size, size)]
+                places = np.arange(len(records))
+                yield pa.record_batch([pa.array(shard * shard_sequences + places), pa.array(np.full(len(records), shard)),
+                                       pa.array(places), pa.array(records, pa.binary())],
+                                      ["slot", "shard", "record", "tokens"])
 
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
-             .load(f"{folder}/shards").filter("length > 0"))
-    return (files.select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("long").alias("shard"),
-                         F.posexplode(cut(F.col("content"))).alias("record", "tokens"))
-            .select((F.col("shard") * shard_sequences + F.col("record")).alias("slot"), "shard", "record", "tokens"))
+             .load(f"{folder}/shards"))
+    return (files.select(F.regexp_extract("path", r"shard=(\d+)", 1).try_cast("long").alias("shard"), "content")
+            .filter("shard is not null").mapInArrow(cut, "slot long, shard long, record long, tokens binary"))
 
 
 def run_training_order(spark: SparkSession, folder: str) -> DataFrame:
