@@ -3,24 +3,34 @@
 Without a table format such as Delta Lake on the classpath, a table that is rewritten by merges is
 kept as numbered versions under one root folder on shared storage:
 
-    <root>/v=<n>/<part>/      Parquet data of version n, one folder per named part
-    <root>/_commits/<n>/      one-row JSON commit record, written only after all data of v=<n>
+    <root>/v=<n>-<run>/<part>/   Parquet data written for version n, one folder per named part
+    <root>/_commits/<n>.json     commit record, written only after all data of version n
 
-A version exists once its commit record is complete (Spark's ``_SUCCESS`` marker), so a job that
-dies mid-write leaves the previous version as the current one and the half-written folder is
-never read. Each version is read back from its files, which also cuts the lineage of long chains
-of merges. Older versions are kept for readers that are still using them; pruning them is left to
+A version exists once its commit record is complete, so a job that dies mid-write leaves the
+previous version as the current one and its half-written folder is never read. A record is only
+ever created, never replaced: of two writers that start from the same version, the second is
+refused. Older versions are kept for readers that are still using them; pruning them is left to
 the table's owner.
+
+A part is written whole, or in buckets of a key's hash, of which a merge replaces only those that
+its rows fall into.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_META = T.StructType([T.StructField("version", T.LongType()), T.StructField("meta", T.StringType())])
+BUCKETS = 32
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,40 +48,35 @@ class CommittedTable:
         # The current version as last read or written through this object. Create a new object
         # to see commits made elsewhere.
         self._current: tuple[int, dict] | None = None
+        self._run = uuid.uuid4().hex[:12]
 
     # --- file system ---------------------------------------------------------------------------
     def _fs_and_path(self, path: str):
-        jvm = self.spark._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs, jpath
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), jpath
 
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
-
-    def _committed_versions(self) -> list[int]:
-        commits = f"{self.root}/_commits"
-        if not self._exists(commits):
+    def _names(self, folder: str) -> list[str]:
+        if not path_exists(self.spark, folder):
             return []
-        fs, jpath = self._fs_and_path(commits)
-        out = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if name.isdigit() and self._exists(f"{commits}/{name}/_SUCCESS"):
-                out.append(int(name))
-        return sorted(out)
+        fs, jpath = self._fs_and_path(folder)
+        return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+    def _record(self, version: int) -> str:
+        return f"{self.root}/_commits/{version}.json"
 
     # --- reading -------------------------------------------------------------------------------
     def latest(self) -> tuple[int, dict]:
         """(current version, its commit metadata); (0, {}) before the first commit."""
         if self._current is None:
-            versions = self._committed_versions()
-            if not versions:
-                self._current = (0, {})
-            else:
-                v = versions[-1]
-                row = self.spark.read.schema(_META).json(f"{self.root}/_commits/{v}").collect()[0]
-                self._current = (v, json.loads(row.meta))
+            numbers = sorted(int(n.removesuffix(".json")) for n in self._names(f"{self.root}/_commits") if n[0].isdigit())
+            version, meta = max(numbers, default=0), {}
+            # A writer that died while it wrote its record leaves it empty: the one before counts.
+            while numbers and not meta:
+                fs, jpath = self._fs_and_path(self._record(numbers.pop()))
+                stream = fs.open(jpath)
+                meta = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8") or "{}")
+                stream.close()
+            self._current = (version, meta)
         return self._current
 
     def read(self, part: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -87,21 +92,57 @@ class CommittedTable:
             reader = reader.schema(schema)
         return reader.parquet(location)
 
+    def read_buckets(self, part: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
+        """A part kept in buckets as of the current version, or ``only`` some buckets of it."""
+        places = self.latest()[1].get("_buckets", {}).get(part, {})
+        paths = [path for bucket, path in places.items() if only is None or int(bucket) in only]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     # --- writing -------------------------------------------------------------------------------
-    def commit(self, parts: dict[str, DataFrame], meta: dict) -> int:
+    def _folder(self, part: str) -> str:
+        return f"{self.root}/v={self.latest()[0] + 1}-{self._run}/{part}"
+
+    def write_buckets(self, part: str, df: DataFrame, key: str) -> dict[str, str]:
+        """Write rows for the next version in buckets of ``key``; returns each bucket's folder.
+
+        Rows are rebalanced by bucket, so a small bucket is one file and one that a hot key fills
+        is written by several tasks. The rows count only once :meth:`commit` is given the folders.
+        """
+        folder = self._folder(part)
+        (df.withColumn("_bucket", bucket_of(key)).hint("rebalance", F.col("_bucket"))
+         .write.partitionBy("_bucket").parquet(folder))
+        return {name.removeprefix("_bucket="): f"{folder}/{name}"
+                for name in self._names(folder) if name.startswith("_bucket=")}
+
+    def commit(self, parts: dict[str, DataFrame], meta: dict, buckets: dict[str, dict[str, str]] | None = None,
+               replaced: list[int] | None = None) -> int:
         """Write ``parts`` as the next version, then its commit record; returns the version.
 
-        Parts not given keep the data of the version that last wrote them.
+        Parts not given keep the data of the version that last wrote them. ``buckets`` holds, per
+        part kept in buckets, the folders that take the place of its ``replaced`` buckets.
+        Raises ``RuntimeError`` when another writer has committed since this table was read.
         """
         current, previous = self.latest()
         v = current + 1
         locations = dict(previous.get("_parts", {}))
         for name, df in parts.items():
-            path = f"{self.root}/v={v}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            locations[name] = path
-        record_meta = {**meta, "_parts": locations}
-        record = self.spark.createDataFrame([(v, json.dumps(record_meta, default=str))], _META)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{v}")
-        self._current = (v, record_meta)
+            locations[name] = self._folder(name)
+            df.write.parquet(locations[name])
+        kept = dict(previous.get("_buckets", {}))
+        for name, folders in (buckets or {}).items():
+            kept[name] = {b: path for b, path in kept.get(name, {}).items() if int(b) not in replaced} | folders
+        record = {**meta, "_parts": locations, "_buckets": kept}
+        self._create(self._record(v), json.dumps(record, default=str))
+        self._current = (v, record)
         return v
+
+    def _create(self, path: str, text: str) -> None:
+        fs, jpath = self._fs_and_path(path)
+        try:
+            stream = fs.create(jpath, False)
+        except Py4JJavaError as error:
+            if fs.exists(jpath):
+                raise RuntimeError(f"another writer has committed {path}; merge again") from error
+            raise
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.operators.committed import CommittedTable
+from citygrid.operators.committed import CommittedTable, bucket_of
+from citygrid.session import materialize
 
 
 def latest_versions(df: DataFrame, key: str, order: str, value_cols: Sequence[str],
@@ -69,21 +69,26 @@ def distinct_row_count(df: DataFrame) -> DataFrame:
 
 
 def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, order: str, value_cols: Sequence[str],
-                 count_name: str = "versions", count_orders: bool = False) -> int:
-    """Merge a batch of versions into the latest-version table committed at ``root``.
+                 count_name: str = "versions", count_orders: bool = False) -> DataFrame:
+    """Merge a batch of versions into the latest-version table committed at ``root``; return it.
 
-    The table keeps every distinct version it has seen (part ``versions``) beside the merged
-    ``latest`` and ``conflicts`` parts, all committed together. A row is replaced only by a later
-    version; merging batches in any order or size, or merging one twice, gives the same table.
-    Returns the committed version number.
+    The table keeps every distinct version it has seen (``versions``) beside the merged ``latest``
+    and ``conflicts``, all committed together. A row is replaced only by a later version; merging
+    batches in any order or size, or merging one twice, gives the same table. Only the buckets
+    that the batch's keys fall into are read and written again.
     """
     values = [c for c in value_cols if c not in (key, order)]
     table = CommittedTable(spark, root)
     incoming = batch.select(key, order, *values)
-    known = table.read("versions", incoming.schema)
-    versions = known.unionByName(incoming).dropDuplicates()
+    touched = [row[0] for row in incoming.select(bucket_of(key)).distinct().collect()]  # BUCKETS at most
+    known = table.read_buckets("versions", incoming.schema, touched)
+    written = table.write_buckets("versions", known.unionByName(incoming).dropDuplicates(), key)
+    versions = (spark.read.schema(incoming.schema).parquet(*written.values()) if written
+                else spark.createDataFrame([], incoming.schema))
     latest, conflicts = latest_versions(versions, key, order, values, count_name, count_orders)
-    return table.commit({"versions": versions, "latest": latest, "conflicts": conflicts}, {})
+    table.commit({}, {}, {"versions": written, "latest": table.write_buckets("latest", latest, key),
+                          "conflicts": table.write_buckets("conflicts", conflicts, key)}, touched)
+    return table.read_buckets("latest", latest.schema)
 
 
 def row_profile(df: DataFrame, flags: dict[str, Column] | None = None) -> DataFrame:
@@ -91,19 +96,17 @@ def row_profile(df: DataFrame, flags: dict[str, Column] | None = None) -> DataFr
     flag, the number of rows where it holds.
 
     Rows are grouped by a 64-bit hash of all columns, with the flag counts, in one pass; that
-    per-hash table is persisted (spilling to disk when large) so the totals and the list of
+    per-hash table is checkpointed in the shared folder so the totals and the list of
     repeated hashes come from it without reading ``df`` again. Only when some hash repeats is
-    ``df`` read a second time, to compare the rows behind repeated hashes in full. The per-hash
-    table stays cached for the returned plan; ``spark.catalog.clearCache()`` releases it.
+    ``df`` read a second time, to compare the rows behind repeated hashes in full. Nothing stays cached.
     """
     flags = flags or {}
     cols = df.columns
     hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"),
                        *[F.coalesce(c, F.lit(False)).cast("long").alias(n) for n, c in flags.items()],
                        *cols)
-    per_hash = (hashed.groupBy("_h")
-                .agg(F.count(F.lit(1)).alias("_k"), *[F.sum(n).alias(n) for n in flags])
-                .persist(StorageLevel.MEMORY_AND_DISK))
+    per_hash = materialize(hashed.groupBy("_h")
+                           .agg(F.count(F.lit(1)).alias("_k"), *[F.sum(n).alias(n) for n in flags]))
     totals = per_hash.agg(F.sum("_k").cast("long").alias("rows"),
                           F.count_if(F.col("_k") == 1).alias("distinct_rows"),
                           *[F.sum(n).cast("long").alias(n) for n in flags])

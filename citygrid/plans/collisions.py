@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from citygrid.functions.keys import day_zip_key
 from citygrid.functions.text import null_if_missing, to_number
 from citygrid.operators.aggregate import rollup_sums, sort_chronological
-from citygrid.operators.committed import CommittedTable
 from citygrid.operators.versions import latest_versions, merge_latest
 from citygrid.sources.tables import read_raw
 
@@ -75,9 +74,9 @@ def upsert(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def merge_into(spark: SparkSession, table_root: str, raw_batch: DataFrame) -> DataFrame:
     """Merge a batch of raw published rows into the latest-version table at ``table_root``."""
-    merge_latest(spark, table_root, clean(raw_batch), "collision_id", "ingested_at", CLEAN_COLUMNS,
-                 count_name="versions")
-    return CommittedTable(spark, table_root).read("latest").select(*CLEAN_COLUMNS, "versions")
+    merged = merge_latest(spark, table_root, clean(raw_batch), "collision_id", "ingested_at", CLEAN_COLUMNS,
+                          count_name="versions")
+    return merged.select(*CLEAN_COLUMNS, "versions")
 
 
 def latest_table(raw: DataFrame) -> DataFrame:

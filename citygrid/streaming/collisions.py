@@ -1,174 +1,43 @@
 """Collision day x zip totals kept current from a stream of published versions.
 
-Each collision counts only in its latest version. The work is split in two:
-
-1. Per collision, Spark's state store keeps the greatest ``ingested_at`` seen and the distinct
-   versions published at it (``applyInPandasWithState`` keyed by ``collision_id``). Only the
-   collisions present in a micro-batch are touched, so the cost of a batch follows the batch, not
-   the history. When a collision's counted version changes, the operator emits the withdrawal of
-   the old contribution (even from another day or zip) and the addition of the new one. A
-   collision whose latest ``ingested_at`` carries two or more distinct versions is a conflict: it
-   counts nowhere and is reported in a side table until a later version settles it.
-2. ``foreachBatch`` adds the emitted changes into the day x zip totals, a committed table holding
-   per (day, zip) the number of counted collisions and, per count column, the sum and the number
-   of non-NULL values, so that a withdrawal keeps NULL sums exact. The batch id is committed with
-   the totals; a replayed batch is skipped.
+Each micro-batch is merged into a table holding the latest version of each collision, in buckets
+of the collision's id, so its cost follows the collisions it names. Each collision counts only in
+its latest version: the totals are sums over that table, and a later version takes the earlier
+one's contribution with it, even from another day or zip. A collision whose latest landing time
+carries two or more distinct versions counts nowhere and stands in a side table until a later
+version settles it. Merging a batch twice changes nothing, so a batch that is replayed after a
+failure is counted once.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from citygrid.operators.committed import CommittedTable
 from citygrid.plans import collisions
 from citygrid.sources.schemas import COLLISIONS
-from citygrid.streaming.common import already_applied
-
-COUNTS = collisions.COUNTS
-_VALUE_COLS = ["day", "zip", *COUNTS]
-
-# Per collision: greatest landing time seen (text, for exact comparison) and the distinct
-# versions landed at it, as JSON lists of values.
-STATE = T.StructType([T.StructField("top", T.StringType()), T.StructField("versions", T.StringType())])
+from citygrid.streaming.common import run_available
 
-CHANGES = T.StructType(
-    [T.StructField("collision_id", T.LongType()), T.StructField("kind", T.StringType()),
-     T.StructField("top", T.StringType()), T.StructField("tied", T.LongType()),
-     T.StructField("day", T.DateType()), T.StructField("zip", T.StringType()),
-     T.StructField("sign", T.LongType())]
-    + [T.StructField(c, T.DoubleType()) for c in COUNTS])
-
-TOTALS = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("zip", T.StringType()),
-     T.StructField("collisions", T.LongType())]
-    + [T.StructField(f"s_{c}", T.DoubleType()) for c in COUNTS]
-    + [T.StructField(f"n_{c}", T.LongType()) for c in COUNTS])
 CONFLICTS = T.StructType([T.StructField("collision_id", T.LongType()),
-                          T.StructField("ingested_at", T.StringType()),
+                          T.StructField("ingested_at", T.TimestampNTZType()),
                           T.StructField("tied", T.LongType())])
 
 
-def _plain(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
-
-
-def _change(cid, kind, top, tied, version, sign):
-    row = {"collision_id": cid, "kind": kind, "top": top, "tied": tied, "sign": sign}
-    values = dict(zip(_VALUE_COLS, version)) if version is not None else {}
-    row["day"] = pd.Timestamp(values["day"]).date() if values.get("day") else None
-    row["zip"] = values.get("zip")
-    for c in COUNTS:
-        row[c] = values.get(c)
-    return row
-
-
-def _track_latest(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Update one collision's latest versions; emit contribution changes and conflict status."""
-    cid = int(key[0])
-    if state.exists:
-        top, stored = state.get
-        versions = [tuple(v) for v in json.loads(stored)]
-    else:
-        top, versions = None, []
-    before = versions[0] if len(versions) == 1 else None
-    had_conflict = len(versions) > 1
-    for pdf in batches:
-        stamps = pdf["ingested_at"].map(lambda t: pd.Timestamp(t).isoformat())
-        for stamp, group in pdf.groupby(stamps):
-            if top is not None and stamp < top:
-                continue
-            rows = {tuple(_plain(v) for v in r) for r in group[_VALUE_COLS].itertuples(index=False)}
-            if top is None or stamp > top:
-                top, versions = stamp, sorted(rows, key=repr)
-            else:
-                versions = sorted(set(versions) | rows, key=repr)
-    state.update((top, json.dumps(versions)))
-    after = versions[0] if len(versions) == 1 else None
-    out = []
-    if before != after:
-        if before is not None:
-            out.append(_change(cid, "delta", top, 1, before, -1))
-        if after is not None:
-            out.append(_change(cid, "delta", top, 1, after, 1))
-    if len(versions) > 1:
-        out.append(_change(cid, "conflict", top, len(versions), None, 0))
-    elif had_conflict:
-        out.append(_change(cid, "settled", top, 1, None, 0))
-    yield pd.DataFrame(out, columns=CHANGES.fieldNames())
-
-
-def changes(stream: DataFrame) -> DataFrame:
-    """Contribution changes and conflict updates of a stream of raw collision rows.
-
-    The per-collision function is shipped by value, so executors need not have citygrid installed.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    versions = collisions.clean(stream).select("collision_id", *_VALUE_COLS, "ingested_at")
-    return versions.groupBy("collision_id").applyInPandasWithState(
-        _track_latest, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def merge_changes(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of changes into the committed totals and conflicts."""
-    table = CommittedTable(spark, state_root)
-    if already_applied(table, batch_id):
-        return
-    batch = batch.persist()
-    deltas = batch.filter(F.col("kind") == "delta")
-    step = deltas.groupBy("day", "zip").agg(
-        F.sum("sign").cast("long").alias("collisions"),
-        *[F.sum(F.col(c) * F.col("sign")).alias(f"s_{c}") for c in COUNTS],
-        *[F.sum(F.when(F.col(c).isNotNull(), F.col("sign"))).cast("long").alias(f"n_{c}") for c in COUNTS])
-    totals = (table.read("totals", TOTALS).unionByName(step)
-              .groupBy("day", "zip")
-              .agg(F.sum("collisions").cast("long").alias("collisions"),
-                   *[F.sum(f"s_{c}").alias(f"s_{c}") for c in COUNTS],
-                   *[F.sum(f"n_{c}").cast("long").alias(f"n_{c}") for c in COUNTS])
-              .filter(F.col("collisions") > 0))
-    status = batch.filter(F.col("kind") != "delta").select(
-        "collision_id", F.col("top").alias("ingested_at"), "tied", "kind")
-    previous = table.read("conflicts", CONFLICTS)
-    conflicts = (previous.join(status.select("collision_id"), "collision_id", "left_anti")
-                 .unionByName(status.filter(F.col("kind") == "conflict").drop("kind")))
-    table.commit({"totals": totals, "conflicts": conflicts}, {"batch_id": batch_id})
-    batch.unpersist()
-
-
 def totals_table(spark: SparkSession, state_root: str) -> DataFrame:
     """Current day x zip totals in the batch job's columns."""
-    state = CommittedTable(spark, state_root).read("totals", TOTALS)
-    return state.select("day", "zip", *[
-        F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}")).alias(t) for t, c in collisions.TOTALS.items()])
+    cleaned = collisions.clean(spark.createDataFrame([], COLLISIONS))
+    latest = CommittedTable(spark, state_root).read_buckets("latest", cleaned.schema)
+    return collisions.totals(latest, ["day", "zip"])
 
 
 def conflicts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return CommittedTable(spark, state_root).read("conflicts", CONFLICTS)
+    return CommittedTable(spark, state_root).read_buckets("conflicts", CONFLICTS)
 
 
 def run(spark: SparkSession, source_dir: str, state_root: str, checkpoint_dir: str,
         files_per_batch: int = 1) -> DataFrame:
     """Process the versions landed in ``source_dir`` and return the current totals."""
-    stream = (spark.readStream.schema(COLLISIONS)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
-    query = (changes(stream).writeStream
-             .outputMode("update")
-             .foreachBatch(lambda df, batch_id: merge_changes(spark, state_root, df, batch_id))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    run_available(spark, source_dir, COLLISIONS, checkpoint_dir,
+                  lambda batch, _: collisions.merge_into(spark, state_root, batch), files_per_batch)
     return totals_table(spark, state_root)

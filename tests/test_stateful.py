@@ -110,12 +110,26 @@ def test_collisions_stream_restart_and_replay(spark, odd, scratch_dir):
     got = collisions_stream.run(spark, landing, state, ckpt)
     expected = _rows(collisions.run_daily_zip_latest(spark, odd))
     assert _rows(got) == expected
-    # A micro-batch replayed after a failure is recognised by its id and not applied twice.
-    _, meta = CommittedTable(spark, state).latest()
-    replay = spark.createDataFrame([], collisions_stream.CHANGES)
-    collisions_stream.merge_changes(spark, state, replay, meta["batch_id"])
-    assert CommittedTable(spark, state).latest()[1]["batch_id"] == meta["batch_id"]
+    # A micro-batch replayed after a failure is not applied twice.
+    collisions.merge_into(spark, state, raw.filter(F.col("ingested_at") >= cut))
     assert _rows(collisions_stream.totals_table(spark, state)) == expected
+    conflicts = collisions.run_upsert_conflicts(spark, odd)
+    assert _rows(collisions_stream.conflicts_table(spark, state)) == _rows(conflicts)
+
+
+def test_merge_rewrites_touched_buckets_only_and_refuses_a_second_writer(spark, odd, scratch_dir):
+    raw = read_raw(spark, odd, "collisions")
+    root = os.path.join(scratch_dir, "latest")
+    collisions.merge_into(spark, root, raw)
+    first, late = CommittedTable(spark, root), CommittedTable(spark, root)
+    before = first.latest()[1]["_buckets"]["latest"]
+    late.latest()
+    one = raw.select(F.min("collision_id")).first()[0]
+    collisions.merge_into(spark, root, raw.filter(F.col("collision_id") == one))
+    after = CommittedTable(spark, root).latest()[1]["_buckets"]["latest"]
+    assert len(before) > 1 and sum(before[b] != after.get(b) for b in before) == 1
+    with pytest.raises(RuntimeError, match="another writer"):
+        late.commit({}, {})
 
 
 def test_requests_stream_quarantines_late_rows(spark, scratch_dir):
