@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citygrid.session import materialize
+
 # Largest number of rows a lookup side may have to be shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -12,10 +14,10 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The side is cached and counted first (a bounded ``limit`` count), so the decision rests on its
+    The side is stored and counted first (a bounded ``limit`` count), so the decision rests on its
     measured size and the count's work is reused by the join. Beyond the bound the join stays a
     shuffled one, which adaptive execution may still turn into a broadcast or split when skewed.
     """
-    df = df.cache()
+    df = materialize(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

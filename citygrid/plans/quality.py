@@ -36,24 +36,12 @@ def _profile(feed: str, raw: DataFrame, day=None, zip_code=None) -> DataFrame:
 
 
 def _taxi(lines: DataFrame) -> DataFrame:
-    p = row_profile(lines)
-    data = taxi.data_lines(lines).agg(F.count(F.lit(1)).alias("data_lines"))
-    invalid = taxi.invalid_lines(lines).agg(F.count(F.lit(1)).alias("invalid"))
-    parts = (p.select("rows", "distinct_rows", F.lit(None).cast("long").alias("data_lines"),
-                      F.lit(None).cast("long").alias("invalid"))
-             .unionByName(data.select(F.lit(None).cast("long").alias("rows"),
-                                      F.lit(None).cast("long").alias("distinct_rows"),
-                                      F.col("data_lines").cast("long"), F.lit(None).cast("long").alias("invalid")))
-             .unionByName(invalid.select(F.lit(None).cast("long").alias("rows"),
-                                         F.lit(None).cast("long").alias("distinct_rows"),
-                                         F.lit(None).cast("long").alias("data_lines"),
-                                         F.col("invalid").cast("long"))))
-    m = parts.agg(*[F.max(c).alias(c) for c in ["rows", "distinct_rows", "data_lines", "invalid"]])
-    return m.select(F.lit("taxi").alias("feed"), F.col("rows").alias("rows_in"),
-                    (F.col("rows") - F.col("data_lines")).cast("long").alias("skipped"),
-                    F.col("invalid").cast("long").alias("invalid"),
-                    F.lit(0).cast("long").alias("unknown_day"), F.lit(None).cast("long").alias("unknown_zip"),
-                    (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated"))
+    # Both sides are one row.
+    both = row_profile(lines).join(F.broadcast(taxi.count_lines(lines)), F.lit(True))
+    return both.select(F.lit("taxi").alias("feed"), F.col("rows").alias("rows_in"),
+                       (F.col("rows") - F.col("data_lines")).alias("skipped"), "invalid",
+                       F.lit(0).cast("long").alias("unknown_day"), F.lit(None).cast("long").alias("unknown_zip"),
+                       (F.col("rows") - F.col("distinct_rows")).alias("repeated"))
 
 
 def report(spark: SparkSession, location: str) -> DataFrame:

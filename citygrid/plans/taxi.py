@@ -21,6 +21,7 @@ from citygrid.functions.csvline import csv_fields, field_at, project_fields
 from citygrid.functions.dates import is_iso_seconds, minutes_between
 from citygrid.functions.text import to_number
 from citygrid.operators.aggregate import sort_chronological
+from citygrid.session import materialize
 from citygrid.sources.tables import read_raw
 
 TABLE = "taxi_lines"
@@ -55,15 +56,10 @@ def _headers(lines: DataFrame) -> tuple[DataFrame, bool]:
     picks the header lines: Parquet skips every row group holding no file's first line, and the
     semi join on (file, line number) keeps exactly the first lines.
     """
-    firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")).cache()
-    # One small job: the number of files, and their distinct first line numbers when few.
-    starts_set = F.collect_set("line_no")
-    summary = firsts.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.when(F.size(starts_set) <= MAX_START_NUMBERS, starts_set).alias("starts")).first()
-    small = summary.files <= HEADER_BROADCAST_ROWS
-    starts = summary.starts
-    candidates = lines.filter(F.col("line_no").isin(starts)) if starts is not None else lines
+    firsts = materialize(lines.groupBy("source_file").agg(F.min("line_no").alias("line_no")))
+    starts = [row[0] for row in firsts.select("line_no").distinct().limit(MAX_START_NUMBERS + 1).collect()]
+    small = firsts.count() <= HEADER_BROADCAST_ROWS
+    candidates = lines.filter(F.col("line_no").isin(starts)) if len(starts) <= MAX_START_NUMBERS else lines
     side = F.broadcast(firsts) if small else firsts
     picked = candidates.join(side, ["source_file", "line_no"], "left_semi")
     return picked.select("source_file", F.col("line").alias("header")).dropDuplicates(), small
@@ -147,6 +143,11 @@ def trips(lines: DataFrame) -> DataFrame:
     return trips_from_data(data_lines(lines))
 
 
+def count_lines(lines: DataFrame) -> DataFrame:
+    """One row ``data_lines, invalid``: lines left without headers and blanks, and those that fail."""
+    return _parse(data_lines(lines)).agg(F.count("*").alias("data_lines"), F.count("reason").alias("invalid"))
+
+
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: data lines that cannot become trips, with reason ``short`` or ``bad_time``."""
     parsed = _parse(data_lines(lines))
