@@ -1,12 +1,28 @@
-"""Running totals over groups of any size, without gathering a group in one task."""
+"""Running totals over groups of any size, and the disk space of long jobs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A group is cut into this many pieces of its hash range.
 PIECE_BITS = 12
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Within this block each query's shuffle files go as soon as it ends, not when Spark's driver
+    next collects garbage. For jobs of several large steps that each store their result."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def hash_piece(key: Column) -> Column:

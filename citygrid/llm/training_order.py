@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citygrid.llm.running import shuffle_files_released
 from citygrid.llm.texts import read_documents, slices
 from citygrid.session import fresh_subdir
 
@@ -23,6 +24,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
+# The shards are written in so many passes; each keeps its share of the corpus in shuffle files.
+PASSES = 2
 KEY = 20_240_229
 ROUNDS = 4
 TOKEN = np.dtype("<u2")
@@ -107,6 +110,8 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
     gives each a slot in 0 .. n - 1. Slot s is record s % shard_sequences of the file in
     ``shard=<s // shard_sequences>``, and every record takes ``record_bytes(length)`` bytes, so a
     reader goes through the files in sequence and finds the place to resume by arithmetic.
+    The shards are written in ``PASSES`` ranges, and the shuffle files of one range are gone before
+    the next begins.
     """
     spark = docs.sparkSession
     packed_path = f"{folder}/packed"
@@ -124,9 +129,13 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
     placed = (packed.join(F.broadcast(parts), "part")
               .select(slot(F.col("first") + F.col("place")).alias("slot"), "tokens")
               .withColumn("shard", F.expr(f"slot div {shard_sequences}")))
-    (placed.repartition("shard").sortWithinPartitions("shard", "slot")
-     .select("shard", F.col("tokens").cast("string").alias("value"))
-     .write.partitionBy("shard").option("lineSep", RECORD_END).text(f"{folder}/shards"))
+    shards = max(1, -(-total // shard_sequences))
+    with shuffle_files_released(spark):
+        for range_number in range(PASSES):
+            (placed.filter(F.expr(f"shard * {PASSES} div {shards} = {range_number}"))
+             .repartition("shard").sortWithinPartitions("shard", "slot")
+             .select("shard", F.col("tokens").cast("string").alias("value"))
+             .write.mode("append").partitionBy("shard").option("lineSep", RECORD_END).text(f"{folder}/shards"))
     return total
 
 
