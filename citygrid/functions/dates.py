@@ -47,6 +47,24 @@ def day_from_mixed(c: str | Column) -> Column:
                       F.try_to_date(first, "M/d/yyyy"))
 
 
+def hour_from_clock(c: str | Column, seconds: bool) -> Column:
+    """Hour of a 24-hour time, ``H:mm`` or with ``seconds`` ``HH:mm:ss``; NULL when it reads otherwise."""
+    pattern = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$" if seconds else r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+    return F.regexp_extract(col_of(c), pattern, 1).try_cast("int")
+
+
+def hour_after_day(c: str | Column) -> Column:
+    """Hour of the 24-hour time that follows a date and a space, with or without seconds."""
+    return F.regexp_extract(col_of(c), r"^\S+ ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?$", 1).try_cast("int")
+
+
+def hour_from_us_time(c: str | Column) -> Column:
+    """Hour of ``MM/dd/yyyy hh:mm:ss AM``, where 12 AM is 0; NULL when the time does not read."""
+    pattern = r"^.{10} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] ([AP]M)$"
+    noon = F.when(F.regexp_extract(col_of(c), pattern, 2) == "PM", 12).otherwise(0)
+    return F.regexp_extract(col_of(c), pattern, 1).try_cast("int") % 12 + noon
+
+
 def is_iso_seconds(c: str | Column) -> Column:
     """True when the text is a valid ``yyyy-MM-dd HH:mm:ss`` wall-clock time."""
     c = col_of(c)

@@ -55,6 +55,12 @@ def legacy_hour_key(day: str | Column, hour: str | Column) -> Column:
                        F.lit("-1"), F.lit("-1"), F.lit("1"))
 
 
+def year_zip_key(year_label: str | Column, zip_code: str | Column) -> Column:
+    """Seven-field key of a roll year x zip row: ``<label>,-1,-1,-1,0,<zip or -1>,1``."""
+    return F.concat_ws(",", _or_unknown(col_of(year_label)), F.lit("-1,-1,-1"), F.lit(str(TIME_RES["year"])),
+                       _or_unknown(col_of(zip_code)), F.lit(str(SPACE_RES["zip"])))
+
+
 def key_day(key: str | Column) -> Column:
     """Day of a key: its first ten characters read as ``yyyy,MM,dd``; NULL when unreadable."""
     return F.try_to_date(F.substring(col_of(key), 1, 10), "yyyy,MM,dd")

@@ -30,8 +30,8 @@ def cross_pairs(left: Sequence[str], right: Sequence[str]) -> list[tuple[str, st
     return [(a, b) for a in left for b in right]
 
 
-def _long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(pair, x, y)`` rows: one per pair and input row; ``pair`` indexes ``pairs``.
+def _long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, pair, x, y)`` rows: one per pair and input row; ``pair`` indexes ``pairs``.
 
     The pair list is one constant array of column positions, so the plan stays small however
     many pairs there are; each row's values are gathered once into an array and indexed. Pairs
@@ -41,8 +41,8 @@ def _long_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     position = {c: i + 1 for i, c in enumerate(names)}
     values = F.array(*[F.col(c).cast("double") for c in names])
     pair_list = F.expr("array(" + ",".join(f"array({position[a]}, {position[b]})" for a, b in pairs) + ")")
-    long = df.select(values.alias("_v"), F.posexplode(pair_list).alias("pair", "_p"))
-    return long.select("pair", F.element_at("_v", F.col("_p")[0]).alias("x"),
+    long = df.select(*by, values.alias("_v"), F.posexplode(pair_list).alias("pair", "_p"))
+    return long.select(*by, "pair", F.element_at("_v", F.col("_p")[0]).alias("x"),
                        F.element_at("_v", F.col("_p")[1]).alias("y"))
 
 
@@ -65,16 +65,43 @@ def r_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def pairwise_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per pair: n and the centred sums sxx, syy, sxy plus means, over rows where both are present."""
-    moments = _long_pairs(df, pairs).groupBy("pair").agg(
+def pairwise_moments(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Per pair: n and the centred sums sxx, syy, sxy plus means, over rows where both are present.
+
+    With ``by``, the same for each combination of these columns apart.
+    """
+    moments = _long_pairs(df, pairs, by).groupBy(*by, "pair").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
         F.regr_avgx("y", "x").alias("mean_x"),
         F.regr_avgy("y", "x").alias("mean_y"))
-    return moments.select(*_pair_names(pairs), "n", "sxx", "syy", "sxy", "mean_x", "mean_y")
+    return moments.select(*by, *_pair_names(pairs), "n", "sxx", "syy", "sxy", "mean_x", "mean_y")
+
+
+def seasonal_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], season: Sequence[str],
+                         tolerance: float = 1e-9) -> DataFrame:
+    """``(a, b, r_anomaly)``: correlation after taking each column's mean per season off its values.
+
+    Means are over the rows where both columns are present. Anomalies sum to zero within a season,
+    so their centred sums are those of the seasons added up. Anomalies that differ by no more than
+    ``tolerance`` times the column's greatest absolute value count as constant.
+    """
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    sides = [(v, F.when(both, F.col(v))) for v in "xy"]
+    seasons = _long_pairs(df, pairs, season).groupBy(*season, "pair").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        *[f(c).alias(f"{name}_{v}") for v, c in sides for name, f in (("lo", F.min), ("hi", F.max), ("mean", F.avg))],
+        *[F.max(F.abs(F.col(v))).alias(f"size_{v}") for v in "xy"])
+
+    def varies(v: str) -> Column:
+        spread = F.max(F.col(f"hi_{v}") - F.col(f"mean_{v}")) - F.min(F.col(f"lo_{v}") - F.col(f"mean_{v}"))
+        return spread > tolerance * F.max(f"size_{v}")
+
+    r = F.when(varies("x") & varies("y"), r_from_moments(*[F.sum(c) for c in ("n", "sxx", "syy", "sxy")]))
+    return seasons.groupBy("pair").agg(r.alias("r_anomaly")).select(*_pair_names(pairs), "r_anomaly")
 
 
 def pairwise_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -152,19 +152,26 @@ ZIP_PANEL_COLUMNS = ["requests", "TOTAL_PER_I", "TOTAL_PED_I", "TOTAL_CYC_I", "T
                      "median_household_income", "mean_earnings"]
 
 
-def zip_year_panel(requests_clean: DataFrame, collisions_zip: DataFrame,
-                   census_zip: DataFrame) -> DataFrame:
-    """Per calendar year and known zip: request rows, collision injuries and census income."""
+INJURIES = ["TOTAL_PER_I", "TOTAL_PED_I", "TOTAL_CYC_I", "TOTAL_MOT_I"]
+
+
+def zip_year_activity(requests_clean: DataFrame, collisions_zip: DataFrame) -> DataFrame:
+    """Per calendar year and known zip: request rows and collision injuries."""
     known = (F.col("day").isNotNull() & F.col("zip").isNotNull())
     req = (requests_clean.filter(known).groupBy(F.year("day").alias("year"), "zip")
            .agg(F.count(F.lit(1)).alias("requests")))
-    injuries = ["TOTAL_PER_I", "TOTAL_PED_I", "TOTAL_CYC_I", "TOTAL_MOT_I"]
     col = (collisions_zip.filter(known).groupBy(F.year("day").alias("year"), "zip")
-           .agg(*[F.sum(c).alias(c) for c in injuries]))
-    both = join_on(req, col, ["year", "zip"], how="full")
+           .agg(*[F.sum(c).alias(c) for c in INJURIES]))
+    return join_on(req, col, ["year", "zip"], how="full")
+
+
+def zip_year_panel(requests_clean: DataFrame, collisions_zip: DataFrame,
+                   census_zip: DataFrame) -> DataFrame:
+    """Per calendar year and known zip: request rows, collision injuries and census income."""
+    both = zip_year_activity(requests_clean, collisions_zip)
     income = census_zip.select("zip", "median_household_income", "mean_earnings")
     return join_on(both, income, ["zip"], how="left").select(
-        F.col("year").cast("int").alias("year"), "zip", "requests", *injuries,
+        F.col("year").cast("int").alias("year"), "zip", "requests", *INJURIES,
         "median_household_income", "mean_earnings")
 
 

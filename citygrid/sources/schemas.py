@@ -71,6 +71,10 @@ CENSUS_INCOME = _schema(
     "households_with_earnings BIGINT, median_household_income DOUBLE, mean_earnings DOUBLE, "
     "mean_social_security DOUBLE")
 
+BIKE_STATIONS = _schema("station_id STRING, zip STRING")
+
+WEATHER_ZONES = _schema("zip STRING, station_id STRING")
+
 # Table name in a landing folder -> declared schema.
 RAW_TABLES = {
     "service_requests": SERVICE_REQUESTS,
@@ -82,4 +86,6 @@ RAW_TABLES = {
     "property_assessments": PROPERTY_ASSESSMENTS,
     "weather_readings": WEATHER_READINGS,
     "census_income": CENSUS_INCOME,
+    "bike_stations": BIKE_STATIONS,
+    "weather_zones": WEATHER_ZONES,
 }
