@@ -2,154 +2,149 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygrid.llm.running import shuffle_files_released
 from citygrid.llm.texts import is_fold, read_documents, slices
 from citygrid.session import fresh_subdir, materialize
 
+# An n-gram is its last character and, in one long, the ones before: three of 21 bits each.
 ORDER = 4
-# Symbols of the model: the text edge, "any other character" and the commonest characters.
-SYMBOLS = 56
-EDGE, OTHER = 0, 1
+BITS = 21
+# Every character of Unicode is a symbol of the model; one more marks the edges of a text.
+EDGE = 0x110000
+SYMBOLS = EDGE + 1
+# Documents share one list of n-grams per so many bytes of text.
+PART_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 TRUSTED_SHARE_KEPT = 0.99
 # One in so many trusted documents sets the thresholds and is kept out of the model, which would
 # otherwise know them too well.
 THRESHOLD_FOLDS = 3
 # A language with fewer of those takes the threshold over all languages.
 THRESHOLD_DOCUMENTS = 50
-CODE_POINTS = 0x110000
 
 
-@dataclass(frozen=True)
-class CharacterModel:
-    """``symbol_of`` maps code points to symbols; ``log_prob[w1, .., wn]`` is log P(wn | w1 ..)."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts and last characters of the n-grams of all texts in a row, and each text's number.
 
-    symbol_of: np.ndarray
-    log_prob: np.ndarray
-
-    @property
-    def order(self) -> int:
-        return self.log_prob.ndim
-
-
-def _symbols(texts: pa.Array, symbol_of: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts in a row, each led by ``order - 1`` edges and closed by one; and
-    the number of symbols of each text, its leading edges included."""
-    pad = order - 1
+    Edges lead each text, so that each character ends one n-gram, and one more edge closes it.
+    """
+    pad = ORDER - 1
     points = [np.frombuffer((t or "").encode("utf-32-le", "surrogatepass"), "<u4") for t in texts.to_pylist()]
-    sizes = np.array([len(p) + pad + 1 for p in points], np.int64)
-    symbols = np.full(sizes.sum(), EDGE, np.uint8)
+    sizes = np.array([len(p) + 1 for p in points], np.int64)
+    symbols = np.full(sizes.sum() + pad * len(points), EDGE, np.int64)
+    inside = np.ones(len(symbols), bool)
     start = 0
-    for p, size in zip(points, sizes):
-        symbols[start + pad:start + pad + len(p)] = symbol_of[p]
-        start += size
-    return symbols, sizes
-
-
-def _gram_index(symbols: np.ndarray, order: int) -> np.ndarray:
-    """Position in the flattened ``SYMBOLS ** order`` table of the n-gram starting at each symbol."""
-    index = np.zeros(len(symbols) - order + 1, np.int32)
-    for k in range(order):
-        index *= SYMBOLS
-        index += symbols[k:len(symbols) - order + 1 + k]
-    return index
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probabilities of an interpolated modified Kneser-Ney model from n-gram counts.
-
-    ``counts`` has one axis per position. Lower orders use continuation counts (in how many
-    contexts an n-gram occurs); each order has three discounts, for counts of one, two and more,
-    and hands what they free to the next lower order, down to a uniform distribution.
+    for p in points:
+        symbols[start + pad:start + pad + len(p)] = p
+        inside[start:start + pad] = False
+        start += len(p) + pad + 1
+    ends = np.flatnonzero(inside)
+    context = np.zeros(len(ends), np.int64)
+    for back in range(pad, 0, -1):
+        context = context << BITS | symbols[ends - back]
+    return context, symbols[ends].astype(np.int32), sizes
+
+
+def _listed(key: tuple[pa.Scalar, ...], docs: pa.Table, trained: pa.Table) -> pa.Table:
+    """The distinct n-grams of one part's documents, with their number in those of ``trained``."""
+    found = [pa.table({"context": pa.array([], pa.int64()), "last": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})]
+    for batch in slices(docs.to_batches(), "text", SLICE_BYTES):
+        context, last, sizes = _grams(batch["text"])
+        known = pc.is_in(batch["doc_id"], value_set=trained["doc_id"].combine_chunks())
+        times = np.repeat(known.to_numpy(zero_copy_only=False).astype(np.int64), sizes)
+        found.append(_summed(pa.table({"context": context, "last": last, "n": times})))
+    grams = _summed(pa.concat_tables(found))
+    return grams.append_column("part", pa.array(np.full(len(grams), key[0].as_py(), np.int32)))
+
+
+def _summed(grams: pa.Table) -> pa.Table:
+    return (grams.group_by(["context", "last"], use_threads=False).aggregate([("n", "sum")])
+            .select(["context", "last", "n_sum"]).rename_columns(["context", "last", "n"]))
+
+
+def kneser_ney(counts: DataFrame, order: int = ORDER, symbols: int = SYMBOLS) -> DataFrame:
+    """``context, last, prob`` of an interpolated modified Kneser-Ney model from n-gram counts.
+
+    ``counts`` holds ``context, last, n`` once per n-gram: those of the training text and, with
+    ``n = 0``, any others whose probability is asked for. Lower orders use continuation counts (in
+    how many contexts an n-gram occurs); each order has three discounts, for counts of one, two and
+    more, and hands what they free to the next lower order, down to a uniform distribution.
     """
-    if counts.ndim == 1:
-        lower, used = np.full(counts.shape, 1 / len(counts)), counts
-    else:
-        lower, used = np.exp(kneser_ney((counts > 0).sum(axis=0))), counts
-    n1, n2, n3, n4 = (max(1, int((used == k).sum())) for k in (1, 2, 3, 4))
+    counts = materialize(counts.select("context", "last", "n"))
+    seen = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+    n1, n2, n3, n4 = (max(1, k) for k in seen)
     share = n1 / (n1 + 2 * n2)
     discounts = np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3],
                         [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-    taken = discounts[np.minimum(used, 3)]
-    total = used.sum(axis=-1, keepdims=True)
-    seen = np.maximum(total, 1)
-    freed = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / seen, 1)
-    return np.log((used - taken) / seen + freed * lower)
-
-
-def train(trusted: DataFrame, order: int = ORDER) -> CharacterModel:
-    """Fit the model on the ``text`` of trusted documents.
-
-    Both passes count inside the tasks and add up by symbol or n-gram across them. What reaches
-    the driver is bounded by the tables' sizes, whatever the input: one row per character of
-    Unicode at most, then one per n-gram over ``SYMBOLS`` symbols.
+    taken = F.get(F.array(*(F.lit(float(d)) for d in discounts)), F.least("n", F.lit(3)).cast("int"))
+    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum(taken).alias("freed"))
+    used = (counts.join(contexts, "context")
+            .withColumn("own", F.when(F.col("total") > 0, (F.col("n") - taken) / F.col("total")).otherwise(0.0))
+            .withColumn("freed", F.when(F.col("total") > 0, F.col("freed") / F.col("total")).otherwise(1.0)))
+    if order == 1:
+        return used.select("context", "last", (F.col("own") + F.col("freed") / symbols).alias("prob"))
+    shorter = F.col("context").bitwiseAND(F.lit((1 << BITS * (order - 2)) - 1))
+    lower = kneser_ney(counts.groupBy(shorter.alias("context"), "last").agg(F.count_if(F.col("n") > 0).alias("n")),
+                       order - 1, symbols).withColumnsRenamed({"context": "shorter", "prob": "lower"})
+    return (used.withColumn("shorter", shorter).join(lower, ["shorter", "last"])
+            .select("context", "last", (F.col("own") + F.col("freed") * F.col("lower")).alias("prob")))
+
+
+def _scored(docs: pa.Table, grams: pa.Table) -> pa.Table:
+    """Mean negative log probability per character, the closing edge included, of one part's texts."""
+    contexts = pc.unique(grams["context"])
+    pairs = lambda context, last: pa.array(
+        pc.index_in(context, value_set=contexts).to_numpy().astype(np.int64) << BITS | last)
+    known = pairs(grams["context"].combine_chunks(), grams["last"].to_numpy())
+    log_prob = grams["log_prob"].to_numpy()
+    found = [pa.table({"doc_id": pa.array([], pa.int64()), "lang": pa.array([], pa.string()),
+                       "log_perplexity": pa.array([], pa.float64())})]
+    for batch in slices(docs.to_batches(), "text", SLICE_BYTES):
+        context, last, sizes = _grams(batch["text"])
+        scores = log_prob[pc.index_in(pairs(pa.array(context), last), value_set=known).to_numpy()]
+        empty = pc.equal(pc.fill_null(pc.binary_length(batch["text"]), 0), 0).to_numpy(zero_copy_only=False)
+        means = -np.add.reduceat(scores, np.cumsum(sizes) - sizes, dtype=np.float64) / sizes
+        found.append(pa.table({"doc_id": batch["doc_id"], "lang": batch["lang"],
+                               "log_perplexity": pa.array(means, mask=empty)}))
+    return pa.concat_tables(found)
+
+
+def score(docs: DataFrame, trained: DataFrame) -> DataFrame:
+    """``doc_id, lang, log_perplexity`` per row; null for a text that is null or empty.
+
+    The model learns from the documents whose ids are in ``trained``. It has no size limit, so no
+    task holds it: documents are dealt into parts by id, each part lists its distinct n-grams once,
+    these are joined with the counts, and each part gets back the probabilities of its own list.
     """
-    def characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CODE_POINTS, np.int64)
-        for batch in slices(batches, "text", 4 << 20):
-            joined = "".join(filter(None, batch["text"].to_pylist()))
-            found, times = np.unique(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4"),
-                                     return_counts=True)
-            seen[found] += times
-        yield _counted(seen)
-
-    texts = trusted.select(F.col("text").cast("string"))
-    common = (texts.mapInArrow(characters, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "item").limit(SYMBOLS - 2).collect())
-    symbol_of = np.full(CODE_POINTS, OTHER, np.uint8)
-    for symbol, row in enumerate(common, start=2):
-        symbol_of[row["item"]] = symbol
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SYMBOLS ** order, np.int64)
-        for batch in slices(batches, "text", 4 << 20):
-            symbols, sizes = _symbols(batch["text"], symbol_of, order)
-            inside = np.ones(len(symbols), bool)
-            for back in range(1, order):
-                inside[np.cumsum(sizes) - back] = False
-            seen += np.bincount(_gram_index(symbols, order)[inside[:len(symbols) - order + 1]],
-                                minlength=len(seen))
-        yield _counted(seen)
-
-    counts = np.zeros(SYMBOLS ** order, np.int64)
-    counted = texts.mapInArrow(grams, "item long, n long").groupBy("item").agg(F.sum("n").alias("n")).toArrow()
-    counts[counted["item"].to_numpy()] = counted["n"].to_numpy()
-    return CharacterModel(symbol_of, kneser_ney(counts.reshape((SYMBOLS,) * order)).astype(np.float32))
-
-
-def _counted(seen: np.ndarray) -> pa.RecordBatch:
-    items = np.flatnonzero(seen)
-    return pa.record_batch([pa.array(items), pa.array(seen[items])], ["item", "n"])
-
-
-def log_perplexity(texts: pa.Array, model: CharacterModel) -> np.ndarray:
-    """Mean negative log probability per character, the closing edge included, of each text."""
-    order = model.order
-    symbols, sizes = _symbols(texts, model.symbol_of, order)
-    scores = model.log_prob.reshape(-1)[_gram_index(symbols, order)]
-    starts = np.cumsum(sizes) - sizes
-    # A text's n-grams start at each of its symbols but the last order - 1.
-    spans = np.column_stack([starts, starts + sizes - order + 1]).reshape(-1)
-    sums = np.add.reduceat(np.append(scores, np.float32(0)), spans, dtype=np.float64)[::2]
-    return -sums / (sizes - order + 1)
-
-
-def score(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """``doc_id, lang, log_perplexity`` per row; null for a text that is null or empty."""
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
-            empty = pa.compute.equal(pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0), 0)
-            values = pa.array(log_perplexity(batch["text"], model), mask=empty.to_numpy(zero_copy_only=False))
-            yield pa.record_batch([batch["doc_id"], batch["lang"], values], ["doc_id", "lang", "log_perplexity"])
-
-    kept = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    return kept.mapInArrow(scored, "doc_id long, lang string, log_perplexity double")
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = math.ceil(size / PART_BYTES) or 1
+
+    def part(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    kept = (docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
+            .withColumn("part", part(F.coalesce("doc_id", F.xxhash64("text")))))
+    ids = trained.select(F.col("doc_id").cast("long")).filter("doc_id is not null").distinct()
+    stored = fresh_subdir(spark, "text-grams")
+    with shuffle_files_released(spark):
+        (kept.drop("lang").groupBy("part")
+         .cogroup(ids.withColumn("part", part(F.col("doc_id"))).groupBy("part"))
+         .applyInArrow(_listed, "context long, last int, n long, part int").write.parquet(stored))
+    grams = spark.read.parquet(stored)
+    model = kneser_ney(grams.groupBy("context", "last").agg(F.sum("n").alias("n")))
+    asked = (grams.join(model, ["context", "last"])
+             .select("part", "context", "last", F.log("prob").cast("float").alias("log_prob")))
+    return (kept.groupBy("part").cogroup(asked.groupBy("part"))
+            .applyInArrow(_scored, "doc_id long, lang string, log_perplexity double"))
 
 
 def classify(docs: DataFrame, labels: DataFrame, share_kept: float = TRUSTED_SHARE_KEPT) -> DataFrame:
@@ -165,13 +160,7 @@ def classify(docs: DataFrame, labels: DataFrame, share_kept: float = TRUSTED_SHA
     """
     good = labels.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
     measured = is_fold(F.col("doc_id"), THRESHOLD_FOLDS)
-    # Both training passes read the trusted text from here, so the join runs once. Labels grow with
-    # the corpus: the merge join keeps one plan, and its cost in proportion, at every size.
-    stored = fresh_subdir(docs.sparkSession, "trusted-text")
-    (docs.select("doc_id", "text").join(good.filter(~measured).hint("merge"), "doc_id", "left_semi")
-     .select("text").write.parquet(stored))
-    model = train(docs.sparkSession.read.parquet(stored))
-    scores = materialize(score(docs, model))
+    scores = materialize(score(docs, good.filter(~measured)))
     trusted = scores.join(good.filter(measured), "doc_id", "left_semi").filter("log_perplexity is not null")
     quantile = F.percentile_approx("log_perplexity", share_kept, 10_000).alias("threshold")
     overall = trusted.agg(quantile).first()["threshold"]

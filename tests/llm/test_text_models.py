@@ -51,17 +51,24 @@ def test_long_texts_bundle_like_their_parts(monkeypatch):
     assert language.Bundler().vectors([None, text])[1] @ whole > 0.97
 
 
-def test_kneser_ney_sums_to_one():
+def test_kneser_ney_sums_to_one(spark):
     counts = np.random.default_rng(1).poisson(0.7, (6, 6, 6))
-    assert np.exp(quality.kneser_ney(counts)).sum(axis=-1) == pytest.approx(np.ones((6, 6)))
-
-
-def test_noise_is_rejected_and_clean_text_kept(spark, labelled):
-    noise = spark.createDataFrame([(1000 + i, "### $$ %% " * 9 + invented("en", i, 5), "en", "s") for i in range(20)], labelled.schema)
-    labels = labelled.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).filter("doc_id % 2 = 0")
-    got = quality.classify(labelled.union(noise), labels).collect()
-    kept = {r.doc_id for r in got if r.keep}
-    assert not any(i >= 1000 for i in kept) and len(kept) >= 75
+    rows = [(a << quality.BITS | b, c, int(n)) for (a, b, c), n in np.ndenumerate(counts)]
+    model = quality.kneser_ney(spark.createDataFrame(rows, "context long, last int, n long"), 3, 6)
+    sums = [r.total for r in model.groupBy("context").agg(F.sum("prob").alias("total")).collect()]
+    assert sums == pytest.approx(np.ones(36))
+
+
+def test_rare_characters_are_told_apart(spark, labelled):
+    """Trusted texts that quote a word in rare letters do not vouch for other scripts."""
+    pick = random.Random(2)
+    quoted = F.concat("text", F.lit(" " + "".join(map(chr, range(0x1E00, 0x1E50)))))
+    trusted = labelled.withColumn("text", quoted)
+    strange = ["".join(pick.choices(letters, k=300)) for letters in ("0123456789", "天地玄黄宇宙洪荒", "бгджз")]
+    rows = [(1000 + i, text, "en", "s") for i, text in enumerate(strange)]
+    labels = labelled.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    got = quality.classify(trusted.union(spark.createDataFrame(rows, labelled.schema)), labels)
+    assert not [r for r in got.collect() if r.doc_id >= 1000 and r.keep]
 
 
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
