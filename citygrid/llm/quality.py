@@ -27,8 +27,8 @@ TRUSTED_SHARE_KEPT = 0.99
 # One in so many trusted documents sets the thresholds and is kept out of the model, which would
 # otherwise know them too well.
 THRESHOLD_FOLDS = 3
-# A language with fewer of those takes the threshold over all languages.
-THRESHOLD_DOCUMENTS = 50
+# The spread of scores over all languages counts for so many of a language's own.
+PRIOR_DOCUMENTS = 100
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,8 +152,9 @@ def classify(docs: DataFrame, labels: DataFrame, share_kept: float = TRUSTED_SHA
 
     Trusted text is that of documents labelled ``quality = 1`` and ``toxic = 0``: two thirds train
     the model, the others set the thresholds. A document is kept when its perplexity is within the
-    ``share_kept`` quantile of the latter in its language; a null language, or one with few of
-    them, takes the quantile over all.
+    ``share_kept`` quantile of the latter in its language. The fewer of them a language has, the
+    more that limit leans on its median and the distance from the median to the limit over all
+    languages. A null language, or one without any of them, takes the quantile over all.
     Returns ``doc_id, lang, log_perplexity, threshold, keep`` per row of ``docs``. Null and empty
     texts have no perplexity and are not kept. Without any trusted text nothing can be judged and
     every text that is not empty is kept.
@@ -162,10 +163,18 @@ def classify(docs: DataFrame, labels: DataFrame, share_kept: float = TRUSTED_SHA
     measured = is_fold(F.col("doc_id"), THRESHOLD_FOLDS)
     scores = materialize(score(docs, good.filter(~measured)))
     trusted = scores.join(good.filter(measured), "doc_id", "left_semi").filter("log_perplexity is not null")
-    quantile = F.percentile_approx("log_perplexity", share_kept, 10_000).alias("threshold")
-    overall = trusted.agg(quantile).first()["threshold"]
-    by_language = (trusted.filter("lang is not null").groupBy("lang").agg(quantile, F.count("*").alias("n"))
-                   .filter(F.col("n") >= THRESHOLD_DOCUMENTS).drop("n"))
+
+    def quantile(score: Column, share: float) -> Column:
+        return F.percentile_approx(score, share, 10_000)
+
+    value = F.col("log_perplexity")
+    overall = trusted.agg(quantile(value, share_kept).alias("limit")).first()["limit"]
+    own = materialize(trusted.filter("lang is not null").groupBy("lang").agg(
+        quantile(value, 0.5).alias("middle"), quantile(value, share_kept).alias("limit"), F.count("*").alias("n")))
+    spread = trusted.join(own, "lang").agg(quantile(value - F.col("middle"), share_kept).alias("limit")).first()["limit"]
+    expected = F.col("middle") + F.lit(spread).cast("double")
+    by_language = own.select("lang", ((F.col("n") * F.col("limit") + PRIOR_DOCUMENTS * expected)
+                                      / (F.col("n") + PRIOR_DOCUMENTS)).alias("threshold"))
     threshold = F.coalesce("threshold", F.lit(overall).cast("double"), F.lit(float("inf")))
     return (scores.join(by_language, "lang", "left")
             .select("doc_id", "lang", "log_perplexity", threshold.alias("threshold"))

@@ -71,6 +71,20 @@ def test_rare_characters_are_told_apart(spark, labelled):
     assert not [r for r in got.collect() if r.doc_id >= 1000 and r.keep]
 
 
+def test_small_languages_have_limits_of_their_own(spark, labelled):
+    labels = labelled.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    got = quality.classify(labelled, labels).collect()
+    assert len({r.threshold for r in got}) == len(SYLLABLES)
+
+
+def test_noise_is_rejected_and_clean_text_kept(spark, labelled):
+    noise = spark.createDataFrame([(1000 + i, "### $$ %% " * 9 + invented("en", i, 5), "en", "s") for i in range(20)], labelled.schema)
+    labels = labelled.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).filter("doc_id % 2 = 0")
+    got = quality.classify(labelled.union(noise), labels).collect()
+    kept = {r.doc_id for r in got if r.keep}
+    assert not any(i >= 1000 for i in kept) and len(kept) >= 75
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (2, 1, 0), (3, None, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
     got = quality.classify(odd_docs, labels).collect()
