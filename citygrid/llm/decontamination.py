@@ -28,16 +28,27 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), WORD_GAP)
 
 
+def plain(text: Column) -> Column:
+    """The text lower-cased and without the punctuation that ends words."""
+    return F.regexp_replace(F.lower(text), r"""(?<=[\p{L}\p{N}>])[.,;:!?"')]+(?=\s|$)""", "")
+
+
 def template(text: Column) -> Column:
-    """The text with typed placeholders for numbers, units and names, lower-cased.
+    """The plain text with typed placeholders for numbers, units and names.
 
-    A name is a capitalised word inside a sentence. White space stays as it is, so the words of
-    the template line up with those of the text.
+    A name is a capitalised word inside a sentence. Unless the text also has it in lower case, it
+    is one where it starts a sentence, too. White space stays as it is, so the words of the
+    template line up with those of the text.
     """
-    names = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", "<name>")
+    inside = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
+    known = F.array_except(F.transform(F.regexp_extract_all(text, F.lit(inside), F.lit(0)), F.lower), _words(text))
+    starts = F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(F.transform(known, F.initcap), "|"), F.lit(r")(?!\p{L})"))
+    names = F.regexp_replace(text, inside, "<name>")
+    names = F.when(F.regexp_like(text, F.lit(inside)) & (F.size(known) > 0),
+                   F.regexp_replace(names, starts, F.lit("<name>"))).otherwise(names)
     numbers = F.regexp_replace(names, r"\d[\d.,:/]*", "<number>")
     units = F.regexp_replace(numbers, rf"(<number> ?)(?:{'|'.join(map(_escaped, UNITS))})(?!\p{{L}})", "$1<unit>")
-    return F.regexp_replace(F.lower(units), r"""(?<=[\p{L}\p{N}>])[.,;:!?"')]+(?=\s|$)""", "")
+    return plain(units)
 
 
 def _windows(words: Column) -> Column:
@@ -47,18 +58,25 @@ def _windows(words: Column) -> Column:
         lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW)))))
 
 
+def _both_windows(words: str, plain_words: str) -> Column:
+    """The windows of the template, then those of the plain text, which find copies in any case."""
+    return F.concat(_windows(F.col(words)), _windows(F.col(plain_words)))
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """``window, item_id, item_at, kinds, item_words, item_windows`` for each telling window."""
     words = (benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string").alias("item_text"))
              .filter("item_text is not null").distinct()
-             .select("item_id", _words(F.col("item_text")).alias("plain"),
+             .select("item_id", _words(F.col("item_text")).alias("as_written"),
+                     _words(plain(F.col("item_text"))).alias("plain"),
                      _words(template(F.col("item_text"))).alias("words")))
-    cut = (words.select("item_id", "plain", "words", F.posexplode(_windows(F.col("words"))).alias("item_at", "window"))
+    cut = (words.select("*", F.posexplode(_both_windows("words", "plain")).alias("position", "window"))
+           .withColumn("item_at", F.col("position") % (F.size("words") - WINDOW + 1)).dropDuplicates(["item_id", "as_written", "item_at", "window"])
            .withColumn("kinds", F.slice("words", F.col("item_at") + 1, WINDOW))
            .filter(F.size(F.filter("kinds", lambda w: ~_is_slot(w))) >= LITERAL_WORDS))
     totals = cut.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     return cut.join(totals, "item_id").select(
-        "window", "item_id", "item_at", "kinds", F.slice("plain", F.col("item_at") + 1, WINDOW).alias("item_words"),
+        "window", "item_id", "item_at", "kinds", F.slice("as_written", F.col("item_at") + 1, WINDOW).alias("item_words"),
         "item_windows")
 
 
@@ -69,7 +87,8 @@ def _is_slot(word: Column) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
-    Both sides become templates (see :func:`template`), whose five-word windows are hash-joined. A
+    Both sides become templates (see :func:`template`), whose five-word windows are hash-joined, as
+    are those of the plain words. A
     pair is reported when at least ``similarity`` of the item's windows occur in the document and
     its slots are consistent: within one alignment of the two texts, a number, unit or name of the
     item stands for the same word of the document in at least ``similarity`` of the places.
@@ -81,13 +100,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     windows = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-               .withColumn("words", _words(template(F.col("text"))))
-               .select("doc_id", "text", F.posexplode(_windows(F.col("words"))).alias("at", "window")))
+               .withColumn("words", _words(template(F.col("text")))).withColumn("plain", _words(plain(F.col("text"))))
+               .withColumn("places", F.size("words") - WINDOW + 1)
+               .select("doc_id", "text", "places", F.posexplode(_both_windows("words", "plain")).alias("position", "window"))
+               .withColumn("at", F.col("position") % F.col("places")))
     found = materialize(windows.join(items, "window").select(
         "doc_id", "item_id", "item_at", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"),
         F.arrays_zip("kinds", "item_words",
                      F.slice(_words(F.col("text")), F.col("at") + 1, WINDOW).alias("doc_words")).alias("slots"))
-        .withColumn("slots", F.filter("slots", lambda s: _is_slot(s["kinds"]))))
+        .withColumn("slots", F.filter("slots", lambda s: _is_slot(s["kinds"]))).distinct())
     pair = ["doc_id", "item_id"]
     covered = (found.select(*pair, "item_windows", "item_at").distinct()
                .groupBy(*pair).agg((F.count("*") / F.max("item_windows")).alias("coverage"))

@@ -59,6 +59,16 @@ def test_leaks_are_found_also_with_other_values(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (8, 5)}
 
 
+def test_leaks_are_found_in_any_case_and_with_names_that_start_sentences(spark):
+    # Made-up word problems.
+    many = ("Tom has 12 red apples. Tom buys 7 more apples from Anna. Tom gives 3 apples to Maria. "
+            "How many apples does Tom have now?")
+    docs = [(1, many.lower()), (2, many.replace("Tom", "Ben")), (3, many.upper()), (4, "Tom likes apples. " * 9)]
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, many)], "item_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == {1, 2, 3}
+
+
 def test_leaks_in_odd_rows(spark, odd_docs, no_docs):
     items = odd_docs.filter("doc_id = 7").select(F.lit(1).alias("item_id"), "text")
     assert {r.doc_id for r in decontamination.contaminated(odd_docs, items).collect()} == {7}
