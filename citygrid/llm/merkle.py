@@ -11,19 +11,38 @@ from pyspark.sql import functions as F
 from citygrid.llm.texts import read_documents
 
 LEAF_DIGITS = 12
+# One in so many words starts a leaf, chosen by its hash; no leaf has more characters than the second.
+WORDS_PER_LEAF = 4
+LEAF_CHARACTERS = 200
+# Where words end; scripts without spaces have one word per character.
+WORD_END = r"(?<=[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 # Rows whose texts are sorted together when documents are lined up by id.
 ROWS_PER_PART = 1000
 MAX_PARTS = 100_000
 
 
+def _passages(section: Column) -> Column:
+    """The section cut after sentences, before words that their hash selects, and at a full leaf.
+
+    The words themselves set the cuts, so that an edit changes only the leaves around it, also in
+    text without punctuation. Cuts are marked by a zero character; those of the text are escaped.
+    """
+    escaped = F.replace(F.replace(section, F.lit("\1"), F.lit("\1\1")), F.lit("\0"), F.lit("\1\2"))
+    marked = F.transform(F.split(escaped, WORD_END), lambda word, i: F.when(
+        (i > 0) & (word != "") & (F.pmod(F.xxhash64(word), F.lit(WORDS_PER_LEAF)) == 0),
+        F.concat(F.lit("\0"), word)).otherwise(word))
+    return F.flatten(F.transform(F.split(F.array_join(marked, ""), r"\x00|(?<=[.!?] )"), lambda part: F.when(
+        F.length(part) > LEAF_CHARACTERS, F.split(part, rf"(?s)(?<=\G.{{{LEAF_CHARACTERS}}})")).otherwise(F.array(part))))
+
+
 def _tree(text: Column) -> Column:
     """Digests of the leaves, one array per section.
 
-    A section is a line with its line break; its leaves are the paragraph's passages, each up to
-    the end of a sentence. Nothing of the text is left out, so the leaves determine it.
+    A section is a line with its line break; its leaves are the line's passages. Nothing of the
+    text is left out, so the leaves determine it.
     """
     return F.transform(F.split(text, r"(?<=\n)"), lambda section: F.transform(
-        F.split(section, r"(?<=[.!?] )"), lambda part: F.substring(F.sha2(part, 256), 1, LEAF_DIGITS)))
+        _passages(section), lambda part: F.substring(F.sha2(part, 256), 1, LEAF_DIGITS)))
 
 
 def fingerprint(text: Column) -> Column:

@@ -35,6 +35,16 @@ def test_branches_locate_an_edit(spark):
     assert row.s == [1] and row.l == pytest.approx(0.8)
 
 
+def test_edits_are_located_without_punctuation(spark):
+    words = " ".join(f"word{i}" for i in range(60))
+    letters = "".join(chr(0x4E00 + 37 * i % 2000) for i in range(200))
+    for text in (words, letters, "x" * 2000):
+        a, b = (merkle.fingerprint(F.lit(t)) for t in (text, text[:len(text) * 3 // 4] + "another end"))
+        unlike = merkle.fingerprint(F.lit("none of this stands in the other text " * 5))
+        near, far = spark.range(1).select(merkle.likeness(a, b), merkle.likeness(a, unlike)).first()
+        assert near >= 0.3 and far == 0
+
+
 def test_fingerprints_of_odd_rows(odd_docs, no_docs):
     assert merkle.edit_trial(odd_docs).count() == odd_docs.count()
     assert merkle.edit_trial(no_docs).count() == 0
