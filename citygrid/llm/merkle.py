@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citygrid.llm.texts import read_documents
-
+# A fingerprint shows so many digits of each leaf's digest; the root covers all of them.
 LEAF_DIGITS = 12
 # One in so many words starts a leaf, chosen by its hash; no leaf has more characters than the second.
 WORDS_PER_LEAF = 4
 LEAF_CHARACTERS = 200
-# Where words end; scripts without spaces have one word per character.
-WORD_END = r"(?<=[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
-# Rows whose texts are sorted together when documents are lined up by id.
-ROWS_PER_PART = 1000
-MAX_PARTS = 100_000
+# Words end at white space. Thai, Lao, Burmese, Khmer, Chinese and Japanese are written without
+# spaces, so there each character is a word.
+WORD_END = r"(?<=[\s\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _passages(section: Column) -> Column:
@@ -35,24 +36,24 @@ def _passages(section: Column) -> Column:
         F.length(part) > LEAF_CHARACTERS, F.split(part, rf"(?s)(?<=\G.{{{LEAF_CHARACTERS}}})")).otherwise(F.array(part))))
 
 
-def _tree(text: Column) -> Column:
-    """Digests of the leaves, one array per section.
+def fingerprint(text: Column) -> Column:
+    """``root:leaf.leaf/leaf..`` with a slash between sections.
 
     A section is a line with its line break; its leaves are the line's passages. Nothing of the
-    text is left out, so the leaves determine it.
+    text is left out. The root is the SHA-256 of the sections' digests, and each of these that of
+    its leaves' digests, all in full, so equal roots mean equal texts. Only the leaves are shortened.
+    A null text counts as empty.
     """
-    return F.transform(F.split(text, r"(?<=\n)"), lambda section: F.transform(
-        _passages(section), lambda part: F.substring(F.sha2(part, 256), 1, LEAF_DIGITS)))
-
+    tree = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n)"), lambda section: F.transform(
+        _passages(section), lambda passage: F.sha2(passage, 256)))
 
-def fingerprint(text: Column) -> Column:
-    """``root:leaf.leaf/leaf..`` with a slash between sections.
+    def written(sections: Column) -> Column:
+        branches = F.transform(sections, lambda leaves: F.sha2(F.array_join(leaves, ""), 256))
+        short = F.transform(sections, lambda leaves: F.array_join(
+            F.transform(leaves, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), "."))
+        return F.concat_ws(":", F.sha2(F.array_join(branches, ""), 256), F.array_join(short, "/"))
 
-    The root is the SHA-256 of the sections' SHA-256 digests. Equal texts have equal fingerprints.
-    """
-    sections = F.transform(_tree(text), lambda leaves: F.array_join(leaves, "."))
-    branches = F.transform(sections, lambda leaves: F.sha2(leaves, 256))
-    return F.concat_ws(":", F.sha2(F.array_join(branches, ""), 256), F.array_join(sections, "/"))
+    return _once(tree, written)
 
 
 def _leaves(print_: Column) -> Column:
@@ -61,70 +62,12 @@ def _leaves(print_: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of distinct leaves that two fingerprints have in common, of the larger one's: 0 to 1."""
-    return (F.size(F.array_intersect(_leaves(a), _leaves(b)))
-            / F.greatest(F.size(_leaves(a)), F.size(_leaves(b))))
+    return _once(F.struct(_leaves(a).alias("a"), _leaves(b).alias("b")), lambda leaves: (
+        F.size(F.array_intersect(leaves["a"], leaves["b"])) / F.greatest(F.size(leaves["a"]), F.size(leaves["b"]))))
 
 
 def edited_sections(a: Column, b: Column) -> Column:
-    """Numbers, from zero, of the sections of ``a`` that ``b`` does not have in that place."""
+    """Numbers, from zero, of the sections of ``a`` that ``b`` does not have anywhere."""
     ours, theirs = (F.split(F.substring_index(p, ":", -1), "/") for p in (a, b))
-    return F.filter(F.transform(ours, lambda s, i: F.when(~s.eqNullSafe(F.get(theirs, i)), i)), lambda i: i.isNotNull())
-
-
-def with_next(docs: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``name``: ``value`` of the row with the next larger ``doc_id``, of the first after the last.
-
-    The ids are cut into ranges of about ``ROWS_PER_PART`` rows, which are sorted apart. The first
-    row of each range is also sent to the range before, where it follows the last. Rows without an
-    id come first; among equal ids the order is that of the values' hashes.
-    """
-    ids = docs.select(F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("_id"))
-    parts = min(MAX_PARTS, math.ceil(ids.count() / ROWS_PER_PART)) or 1
-    shares = [k / parts for k in range(1, parts)]
-    cuts = ids.filter("_id > double('-inf')").approxQuantile("_id", shares, 0.2 / parts) if shares else []
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    ranges = Bucketizer(splits=splits, inputCol="_id", outputCol="_part") if len(splits) > 2 else None
-
-    def parted(df: DataFrame) -> DataFrame:
-        return ranges.transform(df) if ranges else df.withColumn("_part", F.lit(0.0))
-
-    firsts = sorted((r["_part"], r["_id"]) for r in parted(ids).groupBy("_part").agg(F.min("_id").alias("_id")).collect())
-    spark = docs.sparkSession
-    back = spark.createDataFrame([(first, firsts[k - 1][0]) for k, (_, first) in enumerate(firsts)],
-                                 "_first double, _before double")
-    rows = parted(docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))))
-    own = F.struct(F.lit(0).alias("late"), F.col("_part").alias("part"))
-    copy = F.struct(F.lit(1).alias("late"), F.col("_before").alias("part"))
-    sent = (rows.join(F.broadcast(back), F.col("_id") == F.col("_first"), "left")
-            .withColumn("_to", F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, copy)))))
-    order = Window.partitionBy("_to.part").orderBy("_to.late", "doc_id", F.xxhash64(value))
-    return (sent.withColumn(name, F.lead(value).over(order)).filter("_to.late = 0")
-            .select(*docs.columns, name))
-
-
-def edit_trial(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each document, of an edited copy, and how alike they are.
-
-    The edit replaces the last quarter of a text by the beginning of the next document, or by all
-    of it if that is shorter. Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next, edited_sections`` per row. Null texts count as empty.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    tail = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - tail),
-                      F.substring("next_text", F.lit(1), tail))
-    return (with_next(texts, "text", "next_text")
-            .withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                    fingerprint(F.col("text")).alias("fingerprint"),
-                    fingerprint(F.col("edited")).alias("edited_fingerprint"),
-                    fingerprint(F.col("next_text")).alias("next_fingerprint"))
-            .withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
-            .withColumn("near_next", likeness(F.col("fingerprint"), F.col("next_fingerprint")))
-            .withColumn("edited_sections", edited_sections(F.col("fingerprint"), F.col("edited_fingerprint")))
-            .drop("next_fingerprint"))
-
-
-def run_edit_trial(spark: SparkSession, folder: str) -> DataFrame:
-    """Do fingerprints tell an edited document from another one?"""
-    return edit_trial(read_documents(spark, folder))
+    return _once(F.array_except(ours, theirs), lambda missing: F.filter(
+        F.transform(ours, lambda section, i: F.when(F.array_contains(missing, section), i)), lambda i: i.isNotNull()))

@@ -1,6 +1,7 @@
 """Fingerprints, benchmark leaks, training order and address templates."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -9,23 +10,20 @@ from citygrid.llm import decontamination, merkle, training_order, url_templates
 from pyspark.sql import functions as F
 
 
-@pytest.mark.parametrize("rows_per_part", [5, 1000])
-def test_edited_texts_are_those_of_a_plain_loop(spark, monkeypatch, rows_per_part):
-    monkeypatch.setattr(merkle, "ROWS_PER_PART", rows_per_part)
-    texts = {i * i: t for i, t in enumerate(["One. Two. Three.\nFour. Fivé.", None, "", "x", "A b. C d. E f. G h. "] * 6)}
-    got = merkle.edit_trial(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    ids = sorted(texts)
-    want = {}
-    for i, following in zip(ids, ids[1:] + ids[:1]):
-        text, after = texts[i] or "", texts[following] or ""
-        tail = len(text) // 4
-        want[i] = hashlib.sha256((text[:len(text) - tail] + after[:tail]).encode()).hexdigest()
-    assert {r.doc_id: r.edited_sha256 for r in got} == want
-    prints = {}
-    for r in got:
-        assert prints.setdefault(texts[r.doc_id] or "", r.fingerprint) == r.fingerprint
-        assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
-    assert len(set(prints.values())) == len(prints)
+def plain_fingerprint(text):
+    """The fingerprint by a plain loop, for text whose words do not start leaves by their hash."""
+    sections = [[p for p in re.split(r"(?<=[.!?] )", line)] for line in re.split(r"(?<=\n)", text)]
+    digests = [[hashlib.sha256(p.encode()).hexdigest() for p in section] for section in sections]
+    branches = [hashlib.sha256("".join(d).encode()).hexdigest() for d in digests]
+    root = hashlib.sha256("".join(branches).encode()).hexdigest()
+    return root + ":" + "/".join(".".join(leaf[:12] for leaf in d) for d in digests)
+
+
+def test_fingerprint_equals_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "WORDS_PER_LEAF", 1 << 40)
+    texts = ["One two. Three.\nFour? Fivé! six", "", "x", "\n\n", "a. b. c. ", "no end\nhere"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", merkle.fingerprint(F.col("text"))).collect()
+    assert {t: p for t, p in rows} == {t: plain_fingerprint(t) for t in texts}
 
 
 def test_branches_locate_an_edit(spark):
@@ -33,6 +31,8 @@ def test_branches_locate_an_edit(spark):
         merkle.edited_sections(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))).alias("s"),
         merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))).alias("l")).first()
     assert row.s == [1] and row.l == pytest.approx(0.8)
+    longer = merkle.edited_sections(merkle.fingerprint(F.lit("a.\nnew\nb.\nc.")), merkle.fingerprint(F.lit("a.\nb.\nc.")))
+    assert spark.range(1).select(longer).first()[0] == [1]
 
 
 def test_edits_are_located_without_punctuation(spark):
@@ -45,9 +45,10 @@ def test_edits_are_located_without_punctuation(spark):
         assert near >= 0.3 and far == 0
 
 
-def test_fingerprints_of_odd_rows(odd_docs, no_docs):
-    assert merkle.edit_trial(odd_docs).count() == odd_docs.count()
-    assert merkle.edit_trial(no_docs).count() == 0
+def test_fingerprints_of_odd_rows(odd_docs):
+    rows = odd_docs.select("text", merkle.fingerprint(F.col("text"))).collect()
+    assert len(set(rows)) == len({t for t, _ in rows})
+    assert len({p for _, p in rows}) == len({t or "" for t, _ in rows})
 
 
 # A made-up question, and documents that copy or re-parameterise it.
