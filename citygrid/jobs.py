@@ -5,6 +5,9 @@
 Feed jobs (a sorted feature table as a CSV folder with a header row):
 requests, bike, collisions, crime, property, taxi, weather.
 
+With ``--files`` the input is a folder of raw export text files of that feed, and lines that cannot
+be used go to ``<output>_rejected``.
+
 Exports and reports:
 
 * ``requests-clean``   typed clean service requests, as a Parquet table
@@ -30,7 +33,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygrid.plans import (analyses, bike, collisions, crime, property, quality, requests, taxi,
+from citygrid.plans import (analyses, bike, collisions, crime, export_files, property, quality, requests, taxi,
                             weather)
 from citygrid.session import apply_time_zone, build_session
 from citygrid.sources.sinks import (append_validation, write_features, write_keyed_csv, write_lines,
@@ -118,10 +121,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--overwrite", action="store_true")
+    parser.add_argument("--files", action="store_true", help="the input is a folder of raw export text files")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"citygrid-{args.job}")
     try:
-        run_job(spark, args.job, args.input, args.output, overwrite=args.overwrite)
+        if args.files:
+            apply_time_zone(spark)
+            export_files.write_from_files(spark, args.job, args.input, args.output, overwrite=args.overwrite)
+        else:
+            run_job(spark, args.job, args.input, args.output, overwrite=args.overwrite)
     finally:
         spark.stop()
     return 0

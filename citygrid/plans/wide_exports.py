@@ -6,7 +6,7 @@ rest. Lines that lack a field which the job reads are set aside.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -82,12 +82,12 @@ def short_lines(split: DataFrame) -> DataFrame:
     return split.filter(_is_short()).select("source_file", "line_no", "feed", "line")
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """Faulty lines with their ``reason``: ``short``, or ``bad_date`` when a date is not blank but
-    gives no day."""
+def invalid_lines(lines: DataFrame, feeds: Iterable[str] = tuple(EXPORTS)) -> DataFrame:
+    """Faulty lines of the feeds with their ``reason``: ``short``, or ``bad_date`` when a date is not
+    blank but gives no day."""
     split = split_lines(lines)
     found = [short_lines(split).withColumn("reason", F.lit("short"))]
-    for feed, export in EXPORTS.items():
+    for feed, export in ((name, EXPORTS[name]) for name in feeds):
         if export.date:
             unreadable = ~is_blank(export.date) & export.day().isNull()
             found.append(landing_rows(split, feed).filter(unreadable)
@@ -96,7 +96,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def _long(features: DataFrame, feed: str) -> DataFrame:
+def long_features(features: DataFrame, feed: str) -> DataFrame:
     """One row per feature of a feature table, under the keys of all feeds."""
     keys = [(F.col(k) if k in features.columns else F.lit(None)).cast(t).alias(k) for k, t in KEYS.items()]
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
@@ -116,7 +116,7 @@ def export_features(lines: DataFrame, folder: str) -> DataFrame:
               for feed, export in EXPORTS.items()}
     for feed, features in tables.items():
         write_features(features, f"{folder}/{feed}")
-    return reduce(DataFrame.unionByName, [_long(features, feed) for feed, features in tables.items()])
+    return reduce(DataFrame.unionByName, [long_features(features, feed) for feed, features in tables.items()])
 
 
 def run_export_features(spark: SparkSession, location: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citygrid.session import fresh_subdir
 from citygrid.sources.schemas import RAW_TABLES
 
 
@@ -71,15 +72,23 @@ def _typed(c: Column, data_type: T.DataType) -> Column:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw export text files as ``source_file, line_no, line``, numbered from 1 within each file.
 
-    A file is read as one record, so its lines keep their order. It must fit a task's memory and be
-    smaller than 2 GB; exports come cut by month or year.
+    Only a line feed ends a line; every other character stays. Files may be of any size: Spark cuts
+    them into blocks, whose lines are first numbered apart. The lines are stored once in the shared
+    folder, because another read of the files may cut them elsewhere. The counts of a file's
+    earlier blocks then give each block its first number.
     """
-    files = spark.read.text(path, wholetext=True)
-    text = F.regexp_replace("value", r"\r?\n\z", "")
-    return (files.filter(F.length("value") > 0)
-            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("source_file"),
-                    F.posexplode(F.split(text, r"\r?\n")).alias("place", "line"))
-            .select("source_file", (F.col("place") + 1).cast("long").alias("line_no"), "line"))
+    stored = fresh_subdir(spark, "export-lines")
+    (spark.read.option("lineSep", "\n").text(path)
+     .select(F.col("_metadata.file_path").alias("file"), F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
+             F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+             F.col("value").alias("line"))
+     .write.parquet(stored))
+    lines = spark.read.parquet(stored)
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+              .select("file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return (lines.join(blocks, ["file", "block"])
+            .select("source_file", (F.col("place") + F.col("shift")).alias("line_no"), "line"))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 from citygrid.functions.csvline import csv_fields
-from citygrid.plans import property, requests, weather, wide_exports
+from citygrid.plans import export_files, property, requests, weather, wide_exports
 from citygrid.sources.tables import read_csv_export, read_lines, read_raw
 from citygrid.sources.schemas import WEATHER_READINGS
 from pyspark.sql import functions as F
@@ -47,12 +47,38 @@ def test_features_and_side_tables(spark, sf001, scratch_dir):
     assert spark.read.option("header", "true").csv(f"{scratch_dir}/out/bike").count() == got.filter("feed = 'bike'").select("day").distinct().count()
 
 
-def test_text_files_become_numbered_lines(spark, scratch_dir):
-    for name, text in (("a.csv", "h\n1\n\n2\n"), ("b.csv", "h\r\n3"), ("c.csv", "")):
+@pytest.mark.parametrize("block_bytes", ["900", "128m"])
+def test_text_files_become_numbered_lines(spark, scratch_dir, block_bytes):
+    many = "\n".join(f"row {i} {'x' * (i % 90)}\r" for i in range(400)) + "\n"
+    texts = {"a.csv": "h\n1\n\n2\n", "b.csv": "h\r\n3", "c.csv": "", "d e+1%.csv": many, "f.csv": "\n\n", "g.csv": " \u2028\u0085 é\n"}
+    for name, text in texts.items():
         with open(f"{scratch_dir}/{name}", "w", newline="") as out:
             out.write(text)
-    got = {(r.source_file, r.line_no): r.line for r in read_lines(spark, scratch_dir).collect()}
-    assert got == {("a.csv", 1): "h", ("a.csv", 2): "1", ("a.csv", 3): "", ("a.csv", 4): "2", ("b.csv", 1): "h", ("b.csv", 2): "3"}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        got = Counter(tuple(r) for r in read_lines(spark, scratch_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == Counter((name, i + 1, line) for name, text in texts.items()
+                          for i, line in enumerate(text.removesuffix("\n").split("\n") if text else []))
+
+
+def test_taxi_job_on_files_of_two_layouts(spark, scratch_dir):
+    # Made-up trips: one over midnight, one without seconds that count, in a 17- and an 18-field file.
+    files = {"new.csv": ("v,p,d", 17, 10, 13, "2015-01-02 23:00:50,2015-01-02 23:12:10,1,2.0", "10.0", "1.0"),
+             "old.csv": ("V,P,D", 18, 12, 15, "2015-01-02 23:50:00,2015-01-03 00:10:00,3,4.0", "20.0", "3.0")}
+    os.makedirs(f"{scratch_dir}/in")
+    for name, (header, width, fare_at, tip_at, trip, fare, tip) in files.items():
+        fields = ["1", *trip.split(","), *[""] * (width - 5)]
+        fields[fare_at], fields[tip_at] = fare, tip
+        with open(f"{scratch_dir}/in/{name}", "w") as out:
+            out.write("\n".join([header, "", ",".join(fields), header, "cut,off"]) + "\n")
+    got = export_files.write_from_files(spark, "taxi", f"{scratch_dir}/in", f"{scratch_dir}/out").collect()
+    assert [tuple(r) for r in got] == [(date(2015, 1, 2), 23, 32, 16, 4, 2, 6, 3, 30, 15, 4, 2)]
+    assert spark.read.option("header", "true").csv(f"{scratch_dir}/out").count() == 1
+    rejected = spark.read.parquet(f"{scratch_dir}/out_rejected").select("source_file", "line_no", "reason").collect()
+    assert {tuple(r) for r in rejected} == {("new.csv", 5, "short"), ("old.csv", 5, "short")}
 
 
 def test_very_long_quoted_fields_split(spark):
