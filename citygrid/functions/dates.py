@@ -89,3 +89,17 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
     ``23:00:50 -> 23:12:10`` is 12 and ``23:50 -> 00:10`` on the next day is 20.
     """
     return (minute_number(col_of(end)) - minute_number(col_of(start))).cast("double")
+
+
+def wallclock_from_mixed(c: str | Column) -> Column:
+    """``M/d/yyyy H:mm``, ``M/d/yyyy HH:mm:ss`` or ``yyyy-MM-dd HH:mm:ss`` text as ``TIMESTAMP_NTZ``.
+
+    Fractions of a second are dropped; text of another form gives NULL.
+    """
+    c = col_of(c)
+    us = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}:[0-9]{2}|[0-9]{2}:[0-9]{2}:[0-9]{2})$"
+    month, day, year, clock = (F.regexp_extract(c, us, i) for i in (1, 2, 3, 4))
+    padded = F.when(F.instr(clock, ":") == 2, F.concat(F.lit("0"), clock)).otherwise(clock)
+    iso = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})([.][0-9]+)?$"
+    text = F.when(c.rlike(us), F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"), F.lit(" "), padded))
+    return F.coalesce(text, F.when(c.rlike(iso), F.regexp_extract(c, iso, 1))).try_cast("timestamp_ntz")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ def _pair_names(pairs: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
             F.element_at(seconds, F.col("pair") + 1).alias("b"))
 
 
+def long_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, a, b, x, y)``: each row's values of each pair of columns."""
+    return _long_pairs(df, pairs, by).select(*by, *_pair_names(pairs), "x", "y")
+
+
 def r_from_moments(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     defined = (n >= 2) & (sxx > 0) & (syy > 0)
     r = sxy / (F.sqrt(sxx) * F.sqrt(syy))
@@ -104,6 +111,60 @@ def seasonal_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], season
     return seasons.groupBy("pair").agg(r.alias("r_anomaly")).select(*_pair_names(pairs), "r_anomaly")
 
 
+def rank_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``(a, b, n, rho, r)``: correlation of ranks, and of values, over the rows where both are present.
+
+    Each pair ranks its own rows. Values equal to nine decimals share the mean of their ranks. The
+    windows hold one pair's rows each, so a pair never waits for another.
+    """
+    both = _long_pairs(df, pairs).filter("x is not null and y is not null")
+
+    def mean_rank(v: str) -> Column:
+        tied = Window.partitionBy("pair", F.round(v, 9))
+        return F.rank().over(Window.partitionBy("pair").orderBy(F.round(v, 9))) + (F.count("*").over(tied) - 1) / 2
+
+    ranks = both.select("pair", "x", "y", mean_rank("x").alias("rx"), mean_rank("y").alias("ry"))
+    moments = [(f(*sides)) for sides in (("ry", "rx"), ("y", "x")) for f in (F.regr_sxx, F.regr_syy, F.regr_sxy)]
+    found = ranks.groupBy("pair").agg(F.count("*").alias("n"), r_from_moments(F.count("*"), *moments[:3]).alias("rho"),
+                                      r_from_moments(F.count("*"), *moments[3:]).alias("r"))
+    # A pair that is never present together has no rows above.
+    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair"))
+    return (every.join(found, "pair", "left")
+            .select(*_pair_names(pairs), F.coalesce("n", F.lit(0)).cast("long").alias("n"), "rho", "r"))
+
+
+def adjusted_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]], controls: Sequence[str],
+                         tolerance: float = 1e-9) -> DataFrame:
+    """``(a, b, n, r, r_adjusted)`` over the rows where the pair and all controls are present.
+
+    ``r_adjusted`` correlates what a least-squares fit by a constant and the controls leaves of each
+    side. It is NULL when less than ``tolerance`` of a side's sum of squares is left.
+    """
+    held = F.array(*[F.col(c).cast("double") for c in controls])
+    rows = (_long_pairs(df.withColumn("held", held), pairs, ["held"])
+            .filter("x is not null and y is not null and not exists(held, v -> v is null)"))
+
+    def adjusted(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        sides = np.stack([group["x"].to_numpy(), group["y"].to_numpy()], 1)
+        sides = sides - sides.mean(0)
+        fit = group["held"].combine_chunks().flatten().to_numpy().reshape(len(sides), -1)
+        fit = fit - fit.mean(0)
+        fit = fit / np.maximum(np.abs(fit).max(0, initial=0), np.finfo(float).tiny)
+        left = sides - fit @ np.linalg.lstsq(fit, sides, rcond=1e-10)[0]
+        squares, rest = (sides**2).sum(0), (left**2).sum(0)
+        constant = len(sides) < 2 or (np.ptp(group["x"].to_numpy()) == 0) or (np.ptp(group["y"].to_numpy()) == 0)
+        r = None if constant else float(np.clip(sides[:, 0] @ sides[:, 1] / np.sqrt(squares.prod()), -1, 1))
+        explained = constant or (rest < tolerance * squares).any()
+        r_adjusted = None if explained else float(np.clip(left[:, 0] @ left[:, 1] / np.sqrt(rest.prod()), -1, 1))
+        return pa.table({"pair": pa.array([key[0].as_py()], pa.int32()), "n": pa.array([len(sides)], pa.int64()),
+                         "r": pa.array([r], pa.float64()), "r_adjusted": pa.array([r_adjusted], pa.float64())})
+
+    found = rows.groupBy("pair").applyInArrow(adjusted, "pair int, n long, r double, r_adjusted double")
+    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair"))
+    return (every.join(found, "pair", "left")
+            .select(*_pair_names(pairs), F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r", "r_adjusted"))
+
+
 def pairwise_correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Long correlation table ``(a, b, n bigint, r double)``.
 
