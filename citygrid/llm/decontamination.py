@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.llm.texts import WORD_GAP, read_documents
+from citygrid.llm.texts import WORD_GAP, once, read_documents
 from citygrid.session import materialize
 
 WINDOW = 5
@@ -52,15 +52,24 @@ def template(text: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """A hash of every run of ``WINDOW`` words; null when there are fewer words."""
-    return F.when(F.size(words) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW),
-        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW)))))
+    """A hash of every run of ``WINDOW`` words; null when there are fewer words.
+
+    Each word is hashed once, and a window is the hash of its words' hashes.
+    """
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return once(hashes, lambda own: F.when(F.size(own) >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(own) - WINDOW),
+        lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(WINDOW))))))
 
 
 def _both_windows(words: str, plain_words: str) -> Column:
-    """The windows of the template, then those of the plain text, which find copies in any case."""
-    return F.concat(_windows(F.col(words)), _windows(F.col(plain_words)))
+    """The windows of the template, then those of the plain text, which find copies in any case.
+
+    A plain window that the template has in the same place is null, since it would match the same.
+    """
+    sides = F.struct(_windows(F.col(words)).alias("template"), _windows(F.col(plain_words)).alias("plain"))
+    return once(sides, lambda side: F.concat(side["template"], F.transform(
+        side["plain"], lambda window, i: F.nullif(window, F.get(side["template"], i)))))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:

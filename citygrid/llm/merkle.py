@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from citygrid.llm.texts import once
+
 # A fingerprint shows so many digits of each leaf's digest; the root covers all of them.
 LEAF_DIGITS = 12
 # One in so many words starts a leaf, chosen by its hash; no leaf has more characters than the second.
@@ -17,11 +17,6 @@ LEAF_CHARACTERS = 200
 WORD_END = r"(?<=[\s\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed a single time, however often ``use`` reads it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _passages(section: Column) -> Column:
     """The section cut after sentences, before words that their hash selects, and at a full leaf.
 
@@ -53,7 +48,7 @@ def fingerprint(text: Column) -> Column:
             F.transform(leaves, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), "."))
         return F.concat_ws(":", F.sha2(F.array_join(branches, ""), 256), F.array_join(short, "/"))
 
-    return _once(tree, written)
+    return once(tree, written)
 
 
 def _leaves(print_: Column) -> Column:
@@ -62,12 +57,12 @@ def _leaves(print_: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of distinct leaves that two fingerprints have in common, of the larger one's: 0 to 1."""
-    return _once(F.struct(_leaves(a).alias("a"), _leaves(b).alias("b")), lambda leaves: (
+    return once(F.struct(_leaves(a).alias("a"), _leaves(b).alias("b")), lambda leaves: (
         F.size(F.array_intersect(leaves["a"], leaves["b"])) / F.greatest(F.size(leaves["a"]), F.size(leaves["b"]))))
 
 
 def edited_sections(a: Column, b: Column) -> Column:
     """Numbers, from zero, of the sections of ``a`` that ``b`` does not have anywhere."""
     ours, theirs = (F.split(F.substring_index(p, ":", -1), "/") for p in (a, b))
-    return _once(F.array_except(ours, theirs), lambda missing: F.filter(
+    return once(F.array_except(ours, theirs), lambda missing: F.filter(
         F.transform(ours, lambda section, i: F.when(F.array_contains(missing, section), i)), lambda i: i.isNotNull()))
