@@ -30,7 +30,7 @@ def _words(text: Column) -> Column:
 
 def plain(text: Column) -> Column:
     """The text lower-cased and without the punctuation that ends words."""
-    return F.regexp_replace(F.lower(text), r"""(?<=[\p{L}\p{N}>])[.,;:!?"')]+(?=\s|$)""", "")
+    return F.regexp_replace(F.lower(text), r"""(?=[.,;:!?"')])(?<=[\p{L}\p{N}>])[.,;:!?"')]+(?=\s|$)""", "")
 
 
 def template(text: Column) -> Column:
@@ -40,12 +40,15 @@ def template(text: Column) -> Column:
     is one where it starts a sentence, too. White space stays as it is, so the words of the
     template line up with those of the text.
     """
-    inside = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
-    known = F.array_except(F.transform(F.regexp_extract_all(text, F.lit(inside), F.lit(0)), F.lower), _words(text))
-    starts = F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(F.transform(known, F.initcap), "|"), F.lit(r")(?!\p{L})"))
-    names = F.regexp_replace(text, inside, "<name>")
-    names = F.when(F.regexp_like(text, F.lit(inside)) & (F.size(known) > 0),
-                   F.regexp_replace(names, starts, F.lit("<name>"))).otherwise(names)
+    inside = r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+"
+    found = F.array_except(F.transform(F.regexp_extract_all(text, F.lit(inside), F.lit(0)), F.lower), _words(text))
+    replaced = F.regexp_replace(text, inside, "<name>")
+
+    def at_starts(known: Column) -> Column:
+        starts = F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(F.transform(known, F.initcap), "|"), F.lit(r")(?!\p{L})"))
+        return F.when(F.size(known) > 0, F.regexp_replace(replaced, starts, F.lit("<name>"))).otherwise(replaced)
+
+    names = once(found, at_starts)
     numbers = F.regexp_replace(names, r"\d[\d.,:/]*", "<number>")
     units = F.regexp_replace(numbers, rf"(<number> ?)(?:{'|'.join(map(_escaped, UNITS))})(?!\p{{L}})", "$1<unit>")
     return plain(units)
