@@ -9,7 +9,7 @@ Layout:
 * ``sources``   raw feed schemas, readers and writers (Parquet and CSV exports, feature sinks)
 * ``functions`` column expressions: blank tests, label fills, number and date parsing, keys
 * ``operators`` reusable DataFrame operators: grid aggregation, roll-ups, alignment, statistics,
-  latest-version merges and committed table folders
+  latest-version merges, as-of and nearest-place joins
 * ``plans``     the feed jobs and the cross-feed analyses built from those operators
 * ``streaming`` micro-batch versions of feed jobs that keep results current as rows land
 """

@@ -1 +1 @@
-"""Reusable DataFrame operators: aggregation, roll-ups, alignment, statistics, versions and committed tables."""
+"""Reusable DataFrame operators: aggregation, roll-ups, alignment, statistics, versions, as-of and nearest-place joins."""

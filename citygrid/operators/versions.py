@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.operators.committed import CommittedTable, bucket_of
 from citygrid.session import materialize
+from citygrid.sources.runs import path_exists
 
 
 def latest_versions(df: DataFrame, key: str, order: str, value_cols: Sequence[str],
@@ -68,27 +68,15 @@ def distinct_row_count(df: DataFrame) -> DataFrame:
     return row_profile(df).select("distinct_rows")
 
 
-def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, order: str, value_cols: Sequence[str],
-                 count_name: str = "versions", count_orders: bool = False) -> DataFrame:
-    """Merge a batch of versions into the latest-version table committed at ``root``; return it.
+def add_versions(versions: DataFrame, table: str) -> None:
+    """Add a batch of versions to the Parquet folder ``table``. Adding a batch twice does no harm,
+    since repeated versions count once when they are read."""
+    versions.distinct().write.mode("append").parquet(table)
 
-    The table keeps every distinct version it has seen (``versions``) beside the merged ``latest``
-    and ``conflicts``, all committed together. A row is replaced only by a later version; merging
-    batches in any order or size, or merging one twice, gives the same table. Only the buckets
-    that the batch's keys fall into are read and written again.
-    """
-    values = [c for c in value_cols if c not in (key, order)]
-    table = CommittedTable(spark, root)
-    incoming = batch.select(key, order, *values)
-    touched = [row[0] for row in incoming.select(bucket_of(key)).distinct().collect()]  # BUCKETS at most
-    known = table.read_buckets("versions", incoming.schema, touched)
-    written = table.write_buckets("versions", known.unionByName(incoming).dropDuplicates(), key)
-    versions = (spark.read.schema(incoming.schema).parquet(*written.values()) if written
-                else spark.createDataFrame([], incoming.schema))
-    latest, conflicts = latest_versions(versions, key, order, values, count_name, count_orders)
-    table.commit({}, {}, {"versions": written, "latest": table.write_buckets("latest", latest, key),
-                          "conflicts": table.write_buckets("conflicts", conflicts, key)}, touched)
-    return table.read_buckets("latest", latest.schema)
+
+def read_versions(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
+    """All versions added so far, with the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(table) if path_exists(spark, table) else like.limit(0)
 
 
 def row_profile(df: DataFrame, flags: dict[str, Column] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citygrid.functions.keys import day_zip_key
 from citygrid.functions.text import null_if_missing, to_number
 from citygrid.operators.aggregate import rollup_sums, sort_chronological
-from citygrid.operators.versions import latest_versions, merge_latest
+from citygrid.operators.versions import add_versions, latest_versions, read_versions
 from citygrid.sources.tables import read_raw
 
 TABLE = "collisions"
@@ -72,11 +72,14 @@ def upsert(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
                            count_name="versions")
 
 
-def merge_into(spark: SparkSession, table_root: str, raw_batch: DataFrame) -> DataFrame:
-    """Merge a batch of raw published rows into the latest-version table at ``table_root``."""
-    merged = merge_latest(spark, table_root, clean(raw_batch), "collision_id", "ingested_at", CLEAN_COLUMNS,
-                          count_name="versions")
-    return merged.select(*CLEAN_COLUMNS, "versions")
+def merge_into(spark: SparkSession, table: str, raw_batch: DataFrame) -> DataFrame:
+    """Add a batch of raw published rows to the versions at ``table``; return the latest of each collision.
+
+    Batches may come in any order, and again.
+    """
+    versions = clean(raw_batch)
+    add_versions(versions, table)
+    return upsert(read_versions(spark, table, versions))[0].select(*CLEAN_COLUMNS, "versions")
 
 
 def latest_table(raw: DataFrame) -> DataFrame:

@@ -1,14 +1,10 @@
 """Keep the service-request day x zip feature table current as new rows land.
 
 Each run takes the rows that landed (``ingested_at``) after the previous run's cutoff and up to its
-own. Distinct counts cannot be added, so every (day, zip) group touched by a new row is recomputed
-from all of its rows landed so far; untouched groups keep their values. The run reads only the new
-rows: what it needs of the history is kept as mergeable state (each group's distinct values of the
-seven counted columns and its additive borough counts), which is far smaller than the rows behind
-it. The merged state and table are written as a new committed version together with the cutoff, so:
-
-* a rerun or a restart with a cutoff already reached changes nothing,
-* a run that fails before its commit leaves the table as it was.
+own, and writes under its cutoff what they add: distinct values and borough counts, which are far
+smaller than the rows behind them. Every (day, zip) group with new rows is then recomputed from
+what all runs wrote for it; the others keep their values. A run whose cutoff is already reached
+changes nothing. A run that fails half-way is completed by the next one.
 """
 
 from __future__ import annotations
@@ -19,57 +15,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citygrid.operators.committed import CommittedTable
-from citygrid.operators.joins import broadcast_if_small
 from citygrid.plans import requests
 from citygrid.session import fresh_subdir
+from citygrid.sources.runs import read_runs, write_run
 from citygrid.sources.tables import read_raw
 
-KEYS = requests.STATE_KEYS
-_GROUP = [T.StructField("day", T.DateType()), T.StructField("zip", T.StringType())]
-VALUES = T.StructType(_GROUP + [T.StructField("feature", T.StringType()),
-                                T.StructField("value", T.StringType())])
-COUNTS = T.StructType(_GROUP + [T.StructField(b, T.LongType()) for b in requests.BOROUGH_FEATURES])
-FEATURES = T.StructType(_GROUP + [T.StructField(f, T.LongType()) for f in requests.FEATURES])
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame):
-    return [left[k].eqNullSafe(right[k]) for k in KEYS]
-
-
-def _wallclock(text: str) -> F.Column:
-    return F.lit(text).cast("timestamp_ntz")
-
-
-def merge_run(spark: SparkSession, raw: DataFrame, table_root: str, cutoff: datetime) -> int:
-    """Bring the table at ``table_root`` up to ``cutoff``; returns the current version."""
-    table = CommittedTable(spark, table_root)
-    version, meta = table.latest()
-    previous = meta.get("cutoff")
-    cutoff_text = cutoff.isoformat(sep=" ")
-    if previous is not None and cutoff_text <= previous:
-        return version
-    landed = raw.filter(F.col("ingested_at") <= _wallclock(cutoff_text))
-    new_rows = landed if previous is None else landed.filter(
-        F.col("ingested_at") > _wallclock(previous))
-    fresh = requests.clean(new_rows)
-    values, counts = requests.merge_state(
-        table.read("values", VALUES), table.read("counts", COUNTS),
-        requests.distinct_values(fresh), requests.borough_counts(fresh))
-    # Touched keys are bounded by days x zips; shipped whole when measured small enough.
-    touched = broadcast_if_small(fresh.select(*KEYS).distinct())
-    # Group identity, not data matching: NULL day or zip are groups of their own here.
-    recomputed = requests.features_from_state(
-        values.join(touched, _null_safe_on(values, touched), "left_semi"),
-        counts.join(touched, _null_safe_on(counts, touched), "left_semi"))
-    current = table.read("features", FEATURES)
-    kept = current.join(touched, _null_safe_on(current, touched), "left_anti")
-    return table.commit({"values": values, "counts": counts,
-                         "features": kept.unionByName(recomputed)}, {"cutoff": cutoff_text})
-
-
-def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return CommittedTable(spark, table_root).read("features")
+FEATURES = T.StructType([T.StructField("day", T.DateType()), T.StructField("zip", T.StringType()),
+                         *[T.StructField(f, T.LongType()) for f in requests.FEATURES]])
+START = datetime(1970, 1, 1)
+
+
+def _last_run(table: DataFrame) -> int:
+    return table.agg(F.max("run")).first()[0] or 0
+
+
+def merge_run(spark: SparkSession, raw: DataFrame, table: str, cutoff: datetime) -> int:
+    """Bring the table at ``table`` up to ``cutoff``; returns the last run, in microseconds since 1970."""
+    run = (cutoff - START) // (cutoff - START).resolution
+    previous = _last_run(read_runs(spark, f"{table}/partials", requests.STATE))
+    if run > previous:
+        # Wall-clock time without a zone, counted without one.
+        landed = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ingested_at"))
+        fresh = raw.filter((landed <= run) & ((landed > previous) if previous else F.lit(True)))
+        write_run(requests.partial_features(requests.clean(fresh)), f"{table}/partials", run)
+    partials = read_runs(spark, f"{table}/partials", requests.STATE)
+    done = _last_run(read_runs(spark, f"{table}/features", FEATURES))
+    touched = partials.filter(F.col("run") > done).select(F.col("day").alias("_day"), F.col("zip").alias("_zip")).distinct()
+    run = max(run, previous)
+    if run > done:
+        # NULL day or zip are groups of their own here.
+        own = partials.join(touched, F.col("day").eqNullSafe(F.col("_day")) & F.col("zip").eqNullSafe(F.col("_zip")), "left_semi")
+        write_run(requests.features_from_partials(own).select(*FEATURES.names), f"{table}/features", run)
+    return run
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """Each group's features as of the last run that had rows for it."""
+    rows = read_runs(spark, f"{table}/features", FEATURES)
+    return (rows.groupBy("day", "zip").agg(F.max_by(F.struct(*requests.FEATURES), "run").alias("latest"))
+            .select("day", "zip", "latest.*"))
 
 
 def catch_up(spark: SparkSession, raw: DataFrame, table_root: str, runs: int) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citygrid.functions.dates import day_from_us_date
 from citygrid.functions.text import fill_label, null_if_missing
@@ -96,41 +97,27 @@ def daily_city(raw: DataFrame) -> DataFrame:
     return _features(clean(raw), ["day"])
 
 
-# Mergeable state of the day x zip features: the distinct values of each counted column per group
-# (distinct counts cannot be added, distinct values can be merged) and the additive borough counts.
-STATE_KEYS = ["day", "zip"]
+# What a set of rows adds to the day x zip features. Distinct counts cannot be added, so each group
+# keeps the distinct values of each counted column; borough counts stand without a value.
+STATE = T.StructType([T.StructField("day", T.DateType()), T.StructField("zip", T.StringType()), T.StructField("feature", T.StringType()),
+                      T.StructField("value", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def distinct_values(cleaned: DataFrame) -> DataFrame:
-    """``(day, zip, feature, value)``: each group's distinct values of the seven counted columns."""
-    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(c).alias("value"))
-                                  for name, c in DISTINCT_FEATURES.items()]))
-    return (cleaned.select(*STATE_KEYS, stacked.alias("_fv"))
-            .select(*STATE_KEYS, "_fv.feature", "_fv.value").dropDuplicates())
+def partial_features(cleaned: DataFrame) -> DataFrame:
+    """``day, zip, feature, value, n``: each group's distinct values and borough counts."""
+    boroughs = [F.when(F.col("borough") == value, F.lit(name)) for name, value in BOROUGH_FEATURES.items()]
+    stacked = F.array(F.struct(F.coalesce(*boroughs).alias("feature"), F.lit(None).cast("string").alias("value")),
+                      *[F.struct(F.lit(name).alias("feature"), F.col(c).alias("value")) for name, c in DISTINCT_FEATURES.items()])
+    return (cleaned.select("day", "zip", F.inline(stacked)).filter("feature is not null")
+            .groupBy("day", "zip", "feature", "value").agg(F.count("*").alias("n")))
 
 
-def borough_counts(cleaned: DataFrame) -> DataFrame:
-    """``(day, zip, cont_unspecified, ...)``: the additive borough counts per group."""
-    return cleaned.groupBy(*STATE_KEYS).agg(*category_counts("borough", BOROUGH_FEATURES))
-
-
-def merge_state(values: DataFrame, counts: DataFrame, new_values: DataFrame,
-                new_counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Union distinct values and add borough counts; NULL day or zip are groups of their own."""
-    merged_values = values.unionByName(new_values).dropDuplicates()
-    merged_counts = (counts.unionByName(new_counts).groupBy(*STATE_KEYS)
-                     .agg(*[F.sum(b).cast("long").alias(b) for b in BOROUGH_FEATURES]))
-    return merged_values, merged_counts
-
-
-def features_from_state(values: DataFrame, counts: DataFrame) -> DataFrame:
-    """The day x zip features of the groups in ``counts``, from their distinct values."""
-    names = list(DISTINCT_FEATURES)
-    distinct = values.groupBy(*STATE_KEYS).pivot("feature", names).agg(F.count(F.lit(1)))
-    joined = counts.join(distinct, [counts[k].eqNullSafe(distinct[k]) for k in STATE_KEYS], "left")
-    return joined.select(*[counts[k] for k in STATE_KEYS],
-                         *[F.coalesce(distinct[n], F.lit(0)).cast("long").alias(n) for n in names],
-                         *[counts[b] for b in BOROUGH_FEATURES])
+def features_from_partials(partials: DataFrame) -> DataFrame:
+    """The day x zip features of all rows behind the partials."""
+    merged = partials.groupBy("day", "zip", "feature", "value").agg(F.sum("n").alias("n"))
+    return merged.groupBy("day", "zip").agg(
+        *[F.count_if(F.col("feature") == name).alias(name) for name in DISTINCT_FEATURES],
+        *[F.coalesce(F.sum(F.when(F.col("feature") == name, F.col("n"))), F.lit(0)).alias(name) for name in BOROUGH_FEATURES])
 
 
 def daily_zip_job(raw: DataFrame) -> DataFrame:

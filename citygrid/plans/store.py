@@ -14,9 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from citygrid.operators.committed import path_exists
 from citygrid.plans import bike, collisions, crime, property, requests, taxi, weather
 from citygrid.session import fresh_subdir
+from citygrid.sources.runs import path_exists
 from citygrid.sources.tables import read_raw
 
 # Feed -> (raw table, feature job, time grain, place grain, key columns).

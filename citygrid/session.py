@@ -41,7 +41,7 @@ def apply_time_zone(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    State tables, committed versions and lineage cuts live here, never on an executor's local
+    State tables and lineage cuts live here, never on an executor's local
     disk, so that a lost executor or a restarted job finds them again.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)

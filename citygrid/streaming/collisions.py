@@ -1,43 +1,38 @@
 """Collision day x zip totals kept current from a stream of published versions.
 
-Each micro-batch is merged into a table holding the latest version of each collision, in buckets
-of the collision's id, so its cost follows the collisions it names. Each collision counts only in
-its latest version: the totals are sums over that table, and a later version takes the earlier
-one's contribution with it, even from another day or zip. A collision whose latest landing time
-carries two or more distinct versions counts nowhere and stands in a side table until a later
-version settles it. Merging a batch twice changes nothing, so a batch that is replayed after a
-failure is counted once.
+Each micro-batch adds its distinct versions to a folder. Each collision counts only in its latest
+version: the totals are worked out from all versions when they are read, so a later version takes
+the earlier one's contribution with it, even from another day or zip. A collision whose latest
+landing time carries two or more distinct versions counts nowhere and stands in a side table until a
+later version settles it. A batch that is replayed after a failure is counted once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from citygrid.operators.committed import CommittedTable
+from citygrid.operators.versions import add_versions, read_versions
 from citygrid.plans import collisions
 from citygrid.sources.schemas import COLLISIONS
 from citygrid.streaming.common import run_available
 
-CONFLICTS = T.StructType([T.StructField("collision_id", T.LongType()),
-                          T.StructField("ingested_at", T.TimestampNTZType()),
-                          T.StructField("tied", T.LongType())])
 
+def _latest(spark: SparkSession, state: str) -> tuple[DataFrame, DataFrame]:
+    like = collisions.clean(spark.createDataFrame([], COLLISIONS))
+    return collisions.upsert(read_versions(spark, state, like))
 
-def totals_table(spark: SparkSession, state_root: str) -> DataFrame:
+
+def totals_table(spark: SparkSession, state: str) -> DataFrame:
     """Current day x zip totals in the batch job's columns."""
-    cleaned = collisions.clean(spark.createDataFrame([], COLLISIONS))
-    latest = CommittedTable(spark, state_root).read_buckets("latest", cleaned.schema)
-    return collisions.totals(latest, ["day", "zip"])
+    return collisions.totals(_latest(spark, state)[0], ["day", "zip"])
 
 
-def conflicts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    return CommittedTable(spark, state_root).read_buckets("conflicts", CONFLICTS)
+def conflicts_table(spark: SparkSession, state: str) -> DataFrame:
+    return _latest(spark, state)[1]
 
 
-def run(spark: SparkSession, source_dir: str, state_root: str, checkpoint_dir: str,
-        files_per_batch: int = 1) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, state: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process the versions landed in ``source_dir`` and return the current totals."""
     run_available(spark, source_dir, COLLISIONS, checkpoint_dir,
-                  lambda batch, _: collisions.merge_into(spark, state_root, batch), files_per_batch)
-    return totals_table(spark, state_root)
+                  lambda batch, _: add_versions(collisions.clean(batch), state), files_per_batch)
+    return totals_table(spark, state)

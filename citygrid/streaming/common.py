@@ -1,10 +1,8 @@
-"""Running a micro-batch job over a landing folder with exactly-once state updates.
+"""Running a micro-batch job over a landing folder.
 
 Structured Streaming's file source tracks which landed files each micro-batch read, in the
-stream's checkpoint folder; ``foreachBatch`` hands each micro-batch to a merge function that
-updates a :class:`~citygrid.operators.committed.CommittedTable`. The merge records the batch id it
-applied in the same commit as the state, and skips a batch id it has already applied, so a batch
-replayed after a failure or restart is counted once.
+stream's checkpoint folder, and gives a batch that is replayed after a failure the same number and
+files. ``foreachBatch`` hands each micro-batch to a function that writes it under that number.
 """
 
 from __future__ import annotations
@@ -14,13 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from citygrid.operators.committed import CommittedTable
-
-
-def already_applied(table: CommittedTable, batch_id: int) -> bool:
-    _, meta = table.latest()
-    return meta.get("batch_id", -1) >= batch_id
-
 
 def run_available(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint_dir: str,
                   merge: Callable[[DataFrame, int], None], files_per_batch: int = 1) -> None:

@@ -1,111 +1,52 @@
 """Service-request day x zip features kept current from a stream, with allowed lateness.
 
-A row is late when it lands (``ingested_at``) more than the allowed lateness L after the end of its
+A row is late when it lands (``ingested_at``) more than the allowed lateness after the end of its
 day (the day's midnight plus 24 hours); rows with an unknown day are never late. Late rows go to a
-quarantine with their lateness; all other rows count, repeats included.
-
-Distinct counts cannot be added, so the state keeps, per open (day, zip), the distinct values of
-each counted column plus the additive borough counts. Rows land in ``ingested_at`` order, so once
-the greatest landing time seen passes a day's end plus L, no row of that day can still count: its
-groups are final. They are written out once and dropped from the state, which therefore holds only
-the days still inside the lateness window (the streaming form of a watermark), however long the
-stream runs.
+quarantine with their lateness; all other rows count, repeats included. Each micro-batch writes the
+distinct values and borough counts of its rows, which add up to the features when they are read.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citygrid.operators.committed import CommittedTable
 from citygrid.plans import requests
+from citygrid.sources.runs import read_runs, write_run
 from citygrid.sources.schemas import SERVICE_REQUESTS
-from citygrid.streaming.common import already_applied, run_available
-
-KEYS = ["day", "zip"]
-_BOROUGHS = list(requests.BOROUGH_FEATURES)
-
-VALUES = T.StructType([T.StructField("day", T.DateType()), T.StructField("zip", T.StringType()),
-                       T.StructField("feature", T.StringType()), T.StructField("value", T.StringType())])
-COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("zip", T.StringType())]
-                      + [T.StructField(b, T.LongType()) for b in _BOROUGHS])
-FEATURES = T.StructType([T.StructField("day", T.DateType()), T.StructField("zip", T.StringType())]
-                        + [T.StructField(f, T.LongType()) for f in requests.FEATURES])
+from citygrid.streaming.common import run_available
 
 
-def _day_end(day: F.Column) -> F.Column:
+def _day_end(day: Column) -> Column:
     return F.date_add(day, 1).cast("timestamp_ntz")
 
 
-def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int,
-                lateness: timedelta) -> None:
-    table = CommittedTable(spark, state_root)
-    if already_applied(table, batch_id):
-        return
-    _, meta = table.latest()
-    batch = batch.persist()
+def add_batch(state: str, batch: DataFrame, number: int, lateness: timedelta) -> None:
+    """Write what one micro-batch adds to the features, and its late rows."""
     rows = requests.clean(batch)
-    rows = rows.withColumn("_late_by", F.timestamp_diff("SECOND", _day_end(F.col("day")), F.col("ingested_at")))
     allowed = F.expr(f"make_dt_interval(0, 0, 0, {lateness.total_seconds():.6f})")
     is_late = F.coalesce(F.col("ingested_at") > _day_end(F.col("day")) + allowed, F.lit(False))
-    quarantine_path = f"{state_root}/quarantine/batch={batch_id}"
-    (rows.filter(is_late)
-     .select(*[c for c in rows.columns if c != "_late_by"],
-             F.col("_late_by").cast("long").alias("late_by_seconds"))
-     .write.mode("overwrite").parquet(quarantine_path))
-    on_time = rows.filter(~is_late)
-    values, counts = requests.merge_state(
-        table.read("values", VALUES), table.read("counts", COUNTS),
-        requests.distinct_values(on_time), requests.borough_counts(on_time))
-
-    seen = batch.agg(F.max("ingested_at")).collect()[0][0]
-    previous = meta.get("watermark")
-    watermark = max(filter(None, [seen, _parse_ts(previous)]), default=None)
-    parts = {"values": values, "counts": counts}
-    final_batches = list(meta.get("final_batches", []))
-    quarantine_batches = list(meta.get("quarantine_batches", [])) + [quarantine_path]
-    if watermark is not None:
-        horizon = F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz") - allowed
-        closed = F.col("day").isNotNull() & (_day_end(F.col("day")) < horizon)
-        final_path = f"{state_root}/final/batch={batch_id}"
-        values, counts = values.persist(), counts.persist()
-        requests.features_from_state(values.filter(closed), counts.filter(closed)).write.mode("overwrite").parquet(final_path)
-        final_batches.append(final_path)
-        parts = {"values": values.filter(~closed), "counts": counts.filter(~closed)}
-    table.commit(parts, {"batch_id": batch_id, "watermark": watermark,
-                         "final_batches": final_batches, "quarantine_batches": quarantine_batches})
-    values.unpersist()
-    counts.unpersist()
-    batch.unpersist()
-
-
-def _parse_ts(text):
-    return datetime.fromisoformat(text) if text else None
+    late_by = F.timestamp_diff("SECOND", _day_end(F.col("day")), F.col("ingested_at")).cast("long")
+    write_run(rows.filter(is_late).withColumn("late_by_seconds", late_by), f"{state}/late", number)
+    write_run(requests.partial_features(rows.filter(~is_late)), f"{state}/features", number)
 
 
-def features_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """Final groups plus the current counts of groups still open."""
-    table = CommittedTable(spark, state_root)
-    _, meta = table.latest()
-    open_groups = requests.features_from_state(table.read("values", VALUES), table.read("counts", COUNTS))
-    finals = meta.get("final_batches", [])
-    if finals:
-        open_groups = open_groups.unionByName(spark.read.schema(FEATURES).parquet(*finals))
-    return open_groups.select("day", "zip", *requests.FEATURES)
+def features_table(spark: SparkSession, state: str) -> DataFrame:
+    """The current features, in the batch job's columns."""
+    return requests.features_from_partials(read_runs(spark, f"{state}/features", requests.STATE)).select("day", "zip", *requests.FEATURES)
 
 
-def quarantine_table(spark: SparkSession, state_root: str) -> DataFrame | None:
-    _, meta = CommittedTable(spark, state_root).latest()
-    paths = meta.get("quarantine_batches", [])
-    return spark.read.parquet(*paths) if paths else None
+def quarantine_table(spark: SparkSession, state: str) -> DataFrame:
+    """All late rows so far, with ``late_by_seconds``."""
+    clean = requests.clean(spark.createDataFrame([], SERVICE_REQUESTS)).schema
+    return read_runs(spark, f"{state}/late", T.StructType([*clean.fields, T.StructField("late_by_seconds", T.LongType())])).drop("run")
 
 
-def run(spark: SparkSession, source_dir: str, state_root: str, checkpoint_dir: str,
+def run(spark: SparkSession, source_dir: str, state: str, checkpoint_dir: str,
         lateness: timedelta = timedelta(hours=72), files_per_batch: int = 1) -> DataFrame:
     run_available(spark, source_dir, SERVICE_REQUESTS, checkpoint_dir,
-                  lambda df, batch_id: merge_batch(spark, state_root, df, batch_id, lateness),
-                  files_per_batch)
-    return features_table(spark, state_root)
+                  lambda batch, number: add_batch(state, batch, number, lateness), files_per_batch)
+    return features_table(spark, state)

@@ -1,14 +1,13 @@
 """Taxi hourly features kept current from export lines that land as a stream.
 
-State (committed together after each micro-batch):
+Each micro-batch writes what it adds:
 
-* ``headers``: the first line of every file seen so far. Lines of a file arrive in line order, so
-  a file's header is known before or together with its other lines, even across micro-batches.
+* ``headers``: the first line of every file that it sees first. Lines of a file arrive in line
+  order, so a file's header is known before or together with its other lines.
 * ``hourly``: per pickup (day, hour), the sum and the count of non-NULL values of each measure.
-  Sums and counts add, so a micro-batch's partial aggregate is merged by one union and group
-  (an upsert on (day, hour)); no line is ever dropped for lateness.
 
-The hourly table is the state's sums with means as sum / count, equal to the batch job's result.
+Sums and counts add up over the batches when the table is read, whatever order lines arrive in, and
+means are sum / count, equal to the batch job's result.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citygrid.operators.committed import CommittedTable
 from citygrid.plans import taxi
 from citygrid.sources.schemas import TAXI_LINES
-from citygrid.streaming.common import already_applied, run_available
+from citygrid.sources.runs import read_runs, write_run
+from citygrid.streaming.common import run_available
 
 HEADERS = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("header", T.StringType())])
 _MEASURES = ["trip_time", "passengers", "distance", "fare", "tip"]
@@ -33,44 +32,32 @@ _OUT = {"trip_time": ("sum_trip_time", "mean_trip_time"), "passengers": ("sum_pa
         "tip": ("sum_tip", "mean_tip")}
 
 
-def merge_batch(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int) -> None:
-    table = CommittedTable(spark, state_root)
-    if already_applied(table, batch_id):
-        return
-    batch = batch.persist()
-    known = table.read("headers", HEADERS)
-    # The micro-batch's own first lines, joined as plain plans: adaptive execution measures and
-    # broadcasts the small sides, and nothing is left cached from one batch to the next.
+def add_batch(spark: SparkSession, state: str, batch: DataFrame, number: int) -> None:
+    """Write what one micro-batch adds to the state."""
+    known = read_runs(spark, f"{state}/headers", HEADERS).filter(F.col("run") < number).drop("run")
     firsts = batch.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
-    batch_headers = (batch.join(firsts, ["source_file", "line_no"], "left_semi")
-                     .select("source_file", F.col("line").alias("header")).dropDuplicates())
-    first_seen = batch_headers.join(known, "source_file", "left_anti")
-    all_headers = known.unionByName(first_seen)
-    trips = taxi.trips_from_data(taxi.data_lines(batch, all_headers))
-    partial = trips.groupBy("day", "hour").agg(
-        *[F.sum(m).alias(f"s_{m}") for m in _MEASURES],
-        *[F.count(m).alias(f"n_{m}") for m in _MEASURES])
-    hourly = table.read("hourly", HOURLY_STATE).unionByName(partial).groupBy("day", "hour").agg(
-        *[F.sum(f"s_{m}").alias(f"s_{m}") for m in _MEASURES],
-        *[F.sum(f"n_{m}").cast("long").alias(f"n_{m}") for m in _MEASURES])
-    table.commit({"headers": all_headers, "hourly": hourly}, {"batch_id": batch_id})
-    batch.unpersist()
+    first_lines = (batch.join(firsts, ["source_file", "line_no"], "left_semi")
+                   .select("source_file", F.col("line").alias("header")).dropDuplicates())
+    write_run(first_lines.join(known, "source_file", "left_anti"), f"{state}/headers", number)
+    headers = read_runs(spark, f"{state}/headers", HEADERS).filter(F.col("run") <= number).drop("run")
+    trips = taxi.trips_from_data(taxi.data_lines(batch, headers))
+    write_run(trips.groupBy("day", "hour").agg(*[F.sum(m).alias(f"s_{m}") for m in _MEASURES],
+                                               *[F.count(m).alias(f"n_{m}") for m in _MEASURES]), f"{state}/hourly", number)
 
 
-def hourly_table(spark: SparkSession, state_root: str) -> DataFrame:
+def hourly_table(spark: SparkSession, state: str) -> DataFrame:
     """The current hourly features, in the batch job's columns."""
-    state = CommittedTable(spark, state_root).read("hourly", HOURLY_STATE)
-    cols = []
+    features = []
     for m, (sum_name, mean_name) in _OUT.items():
-        s, n = F.col(f"s_{m}"), F.col(f"n_{m}")
-        cols += [F.when(n > 0, s).alias(sum_name), F.when(n > 0, s / n).alias(mean_name)]
-    return state.select("day", "hour", *cols)
+        total, n = F.sum(f"s_{m}"), F.sum(f"n_{m}")
+        features += [total.alias(sum_name), F.when(n > 0, total / n).alias(mean_name)]
+    return read_runs(spark, f"{state}/hourly", HOURLY_STATE).groupBy("day", "hour").agg(*features)
 
 
 def run(spark: SparkSession, source_dir: str, state_root: str, checkpoint_dir: str,
         files_per_batch: int = 1) -> DataFrame:
     """Process the lines landed in ``source_dir`` and return the current hourly table."""
     run_available(spark, source_dir, TAXI_LINES, checkpoint_dir,
-                  lambda df, batch_id: merge_batch(spark, state_root, df, batch_id),
+                  lambda df, batch_id: add_batch(spark, state_root, df, batch_id),
                   files_per_batch)
     return hourly_table(spark, state_root)

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from citygrid.jobs import run_feed_job
-from citygrid.operators.committed import CommittedTable
 from citygrid.operators.sql import sql_over
 from citygrid.plans import collisions, incremental, property, requests, store, taxi, weather
 from citygrid.sources.sinks import write_features
@@ -117,19 +116,13 @@ def test_collisions_stream_restart_and_replay(spark, odd, scratch_dir):
     assert _rows(collisions_stream.conflicts_table(spark, state)) == _rows(conflicts)
 
 
-def test_merge_rewrites_touched_buckets_only_and_refuses_a_second_writer(spark, odd, scratch_dir):
-    raw = read_raw(spark, odd, "collisions")
-    root = os.path.join(scratch_dir, "latest")
-    collisions.merge_into(spark, root, raw)
-    first, late = CommittedTable(spark, root), CommittedTable(spark, root)
-    before = first.latest()[1]["_buckets"]["latest"]
-    late.latest()
-    one = raw.select(F.min("collision_id")).first()[0]
-    collisions.merge_into(spark, root, raw.filter(F.col("collision_id") == one))
-    after = CommittedTable(spark, root).latest()[1]["_buckets"]["latest"]
-    assert len(before) > 1 and sum(before[b] != after.get(b) for b in before) == 1
-    with pytest.raises(RuntimeError, match="another writer"):
-        late.commit({}, {})
+def test_replayed_batches_count_once(spark, odd, scratch_dir):
+    lines, rows = read_raw(spark, odd, "taxi_lines"), read_raw(spark, odd, "service_requests")
+    for _ in range(2):
+        taxi_stream.add_batch(spark, f"{scratch_dir}/taxi", lines, 0)
+        requests_stream.add_batch(f"{scratch_dir}/requests", rows, 0, dt.timedelta(days=5000))
+    assert _rows(taxi_stream.hourly_table(spark, f"{scratch_dir}/taxi")) == _rows(taxi.run_hourly(spark, odd))
+    assert _rows(requests_stream.features_table(spark, f"{scratch_dir}/requests")) == _rows(requests.daily_zip(rows))
 
 
 def test_requests_stream_quarantines_late_rows(spark, scratch_dir):
