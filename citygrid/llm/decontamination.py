@@ -68,11 +68,13 @@ def _windows(words: Column) -> Column:
 def _both_windows(words: str, plain_words: str) -> Column:
     """The windows of the template, then those of the plain text, which find copies in any case.
 
-    A plain window that the template has in the same place is null, since it would match the same.
+    A plain window that the template has in the same place is null, since it would match the same,
+    and a text without placeholders has no plain windows at all.
     """
     sides = F.struct(_windows(F.col(words)).alias("template"), _windows(F.col(plain_words)).alias("plain"))
-    return once(sides, lambda side: F.concat(side["template"], F.transform(
+    both = once(sides, lambda side: F.concat(side["template"], F.transform(
         side["plain"], lambda window, i: F.nullif(window, F.get(side["template"], i)))))
+    return F.when(F.col(words) != F.col(plain_words), both).otherwise(_windows(F.col(words)))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
