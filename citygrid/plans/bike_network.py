@@ -13,7 +13,7 @@ from citygrid.sources.tables import read_raw
 
 MISSING_STATION = ("nan", "\\N")
 DAMPING = 0.85
-TOLERANCE = 1e-8
+TOLERANCE = 1e-7
 # Steps between two checks, each of which stores the centralities.
 STEPS = 8
 
@@ -64,18 +64,19 @@ def station_rank(raw: DataFrame, damping: float = DAMPING) -> DataFrame:
     along = links.join(started.withColumnRenamed("station_id", "a"), "a").select("a", "b", (F.col("trips") / F.col("trips_started")).alias("share"))
     idle = stations.filter("trips_started = 0").select(name.alias("a"), pool.alias("b"), F.lit(1 / damping).alias("share"))
     shares = materialize(along.union(idle).union(stations.select(pool, name, F.lit(1 / count))))
-    ranked = stations.select(name, F.lit((1 - damping) / count).alias("base")).union(stations.select(pool, F.lit(0.0)).limit(1))
-    ranked = ranked.withColumn("centrality", F.col("base") / (1 - damping))
-    moved = 1.0
-    while moved * damping / (1 - damping) > TOLERANCE * (1 - damping) / count:
+    equal = stations.select(name, F.lit((1 - damping) / count).alias("part"))
+    ranked = equal.select(name, (F.col("part") / (1 - damping)).alias("centrality"))
+    error, shrinks = 1.0, damping**STEPS
+    while error > TOLERANCE * (1 - damping) / count:
+        before = ranked.withColumnRenamed("centrality", "was")
         for _ in range(STEPS):
-            passed = (shares.join(ranked.select(name.alias("a"), "centrality"), "a")
-                      .groupBy(F.col("b").alias("station_id")).agg((damping * F.sum(F.col("share") * F.col("centrality"))).alias("passed")))
-            ranked = (ranked.select("station_id", "base", F.col("centrality").alias("was")).join(passed, "station_id", "left")
-                      .select("station_id", "base", "was", (F.col("base") + F.coalesce("passed", F.lit(0.0))).alias("centrality")))
+            parts = (shares.join(ranked.withColumnRenamed("station_id", "a"), "a")
+                     .select(F.col("b").alias("station_id"), (damping * F.col("share") * F.col("centrality")).alias("part")))
+            ranked = parts.union(equal).groupBy("station_id").agg(F.sum("part").alias("centrality"))
         ranked = materialize(ranked)
-        moved = ranked.agg(F.sum(F.abs(F.col("centrality") - F.col("was")))).first()[0] or 0.0
-    return stations.join(ranked.select("station_id", "centrality"), "station_id")
+        moved = ranked.join(before, "station_id").agg(F.sum(F.abs(F.col("centrality") - F.col("was")))).first()[0] or 0.0
+        error = moved * shrinks / (1 - shrinks)
+    return stations.join(ranked, "station_id")
 
 
 def run_relocations(spark: SparkSession, location: str) -> DataFrame:
