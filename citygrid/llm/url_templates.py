@@ -17,7 +17,6 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-DEPTH = 5
 # A segment stays literal when it has this many pages and this share of its branch's.
 MIN_PAGES = 10
 MIN_SHARE = 0.02
@@ -45,43 +44,62 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
     return found
 
 
+def _frequent(paths: DataFrame, branch: list[str], flag: str) -> DataFrame:
+    """The segments that hold enough pages of their branch, marked by a true column ``flag``."""
+    counts = paths.groupBy(*branch, "segment").agg(F.sum("pages").alias("n"))
+    totals = counts.groupBy(*branch).agg(F.sum("n").alias("total"))
+    enough = (F.col("n") >= MIN_PAGES) & (F.col("n") >= MIN_SHARE * F.col("total"))
+    return counts.join(totals, branch).filter(enough).select(*branch, "segment", F.lit(True).alias(flag))
+
+
 def grow_templates(paths: DataFrame) -> DataFrame:
     """Add ``template`` to ``host, path, pages``: the path with variable segments as ``*``.
 
-    The tree of each host grows from the root. Among the values that follow one branch, those with
-    enough pages of their own stay literal, and all others share one wildcard branch. Segments
-    beyond ``DEPTH`` are summed up as ``**``. At most ``1 / MIN_SHARE`` literals follow a branch.
+    The tree of each host grows from the root, one level of all hosts at a time. Among the values
+    that follow a branch, those with enough pages stay literal, on this host or over all hosts with
+    the same branch, and all others share one wildcard branch. It grows to the last level that
+    ``MIN_PAGES`` pages reach, since no deeper value can stay literal; later rounds read only the
+    paths that go on.
     """
-    grown = paths.withColumn("segments", F.split("path", "/")).withColumn("template", F.lit(""))
-    for level in range(1, DEPTH + 1):
-        grown = grown.withColumn("segment", F.get("segments", F.lit(level)))
-        values = grown.filter("segment is not null").groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
-        totals = values.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        literals = (values.filter(F.col("n") >= MIN_PAGES).join(totals, ["host", "template"])
-                    .filter(F.col("n") >= MIN_SHARE * F.col("total"))
-                    .select("host", "template", "segment", F.lit(True).alias("literal")))
-        step = F.when(F.col("segment").isNull(), "").otherwise(
-            F.concat(F.lit("/"), F.when(F.col("literal") | (F.col("segment") == ""), F.col("segment")).otherwise("*")))
-        grown = materialize(grown.join(literals, ["host", "template", "segment"], "left")
-                            .withColumn("template", F.concat("template", step)).drop("segment", "literal"))
-    deeper = F.when(F.size("segments") > DEPTH + 1, "/**").otherwise("")
-    return grown.withColumn("template", F.concat("template", deeper)).drop("segments")
+    growing = materialize(paths.withColumn("segments", F.split("path", "/")).withColumn("template", F.lit("")))
+    lengths = growing.groupBy(F.size("segments").alias("length")).agg(F.sum("pages").alias("pages")).collect()
+    done, level = [], 1
+    while sum(r["pages"] for r in lengths if r["length"] > level) >= MIN_PAGES:
+        done.append(growing.filter(F.size("segments") <= level))
+        growing = growing.filter(F.size("segments") > level).withColumn("segment", F.get("segments", F.lit(level)))
+        literal = F.col("own") | F.col("shared") | (F.col("segment") == "")
+        growing = materialize(
+            growing.join(_frequent(growing, ["host", "template"], "own"), ["host", "template", "segment"], "left")
+            .join(_frequent(growing, ["template"], "shared"), ["template", "segment"], "left")
+            .withColumn("template", F.concat("template", F.lit("/"), F.when(literal, F.col("segment")).otherwise("*")))
+            .drop("segment", "own", "shared"))
+        level += 1
+    rest = F.transform(F.slice("segments", level + 1, F.size("segments")),
+                       lambda segment: F.when(segment == "", "/").otherwise("/*"))
+    grown = growing.withColumn("template", F.concat("template", F.array_join(rest, "")))
+    for part in done:
+        grown = grown.unionByName(part)
+    return grown.drop("segments")
 
 
 def judge_templates(templates: DataFrame) -> DataFrame:
-    """``host, template, blocked_share, rejected`` from ``host, template, allowed, blocked``.
+    """``host, template, evidence, blocked_share, rejected`` from ``host, template, allowed, blocked``.
 
-    Shares are smoothed towards the host's and those towards the share over all hosts. Templates
-    that differ in their last literal segment only are siblings: in order of their shares, those
-    that do not differ significantly from the one before are merged and judged together.
+    ``evidence`` counts the labelled pages of the template on all hosts; without any it is never
+    rejected. The share of blocked pages on a host is smoothed towards the template's share on all
+    hosts, and that towards the share of all templates. A host's labelled templates that differ in
+    their last literal segment only are siblings: in order of their shares, those that do not
+    differ significantly from the one before are merged and judged together.
     """
     labelled = F.col("allowed") + F.col("blocked")
     overall = templates.agg((F.sum("blocked") / F.nullif(F.sum(labelled), F.lit(0))).alias("p")).first()["p"] or 0.0
-    hosts = templates.groupBy("host").agg(
+    everywhere = templates.groupBy("template").agg(
+        F.sum(labelled).alias("evidence"),
         ((F.sum("blocked") + PRIOR_PAGES * overall) / (F.sum(labelled) + PRIOR_PAGES)).alias("prior"))
-    smoothed = ((F.col("blocked") + PRIOR_PAGES * F.col("prior")) / (labelled + PRIOR_PAGES))
-    shaped = (templates.join(hosts, "host").withColumn("share", smoothed).withColumn("n", labelled + PRIOR_PAGES)
-              .withColumn("shape", F.regexp_replace("template", r"/[^/*]+((?:/\**)*)$", "/?$1")))
+    shaped = (templates.join(everywhere, "template").withColumn("n", labelled + PRIOR_PAGES)
+              .withColumn("bad", F.col("blocked") + PRIOR_PAGES * F.col("prior")).withColumn("share", F.col("bad") / F.col("n"))
+              .withColumn("shape", F.when(labelled > 0, F.regexp_replace("template", r"/[^/*]+((?:/\**)*)$", "/?$1"))
+                          .otherwise(F.concat(F.lit("alone"), "template"))))
     siblings = Window.partitionBy("host", "shape").orderBy("share", "template")
     before, weight = F.lag("share").over(siblings), F.lag("n").over(siblings)
     mean = (F.col("share") * F.col("n") + before * weight) / (F.col("n") + weight)
@@ -89,14 +107,13 @@ def judge_templates(templates: DataFrame) -> DataFrame:
     merged = (shaped.withColumn("new", F.coalesce((F.col("share") - before > DIFFERENT * error).cast("int"), F.lit(0)))
               .withColumn("branch", F.sum("new").over(siblings)))
     branch = Window.partitionBy("host", "shape", "branch")
-    share = ((F.sum("blocked").over(branch) + PRIOR_PAGES * F.col("prior"))
-             / (F.sum(labelled).over(branch) + PRIOR_PAGES))
-    return (merged.withColumn("blocked_share", share)
-            .select("host", "template", "blocked_share", (F.col("blocked_share") >= BLOCKED_SHARE).alias("rejected")))
+    return (merged.withColumn("blocked_share", F.sum("bad").over(branch) / F.sum("n").over(branch))
+            .select("host", "template", "evidence", "blocked_share",
+                    ((F.col("blocked_share") >= BLOCKED_SHARE) & (F.col("evidence") > 0)).alias("rejected")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """``page_id, host, path, rule, verdict, template, blocked_share`` for every page.
+    """``page_id, host, path, rule, verdict, template, evidence, blocked_share`` for every page.
 
     Where a rule fits, it decides. The pages that rules decide are the labelled sample: a page
     without a rule is blocked when the template of its path is rejected (see
@@ -118,7 +135,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     return (parsed.join(judged, ["host", "path"])
             .select("page_id", "host", "path", "rule",
                     F.coalesce("verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"),
-                    "template", "blocked_share"))
+                    "template", "evidence", "blocked_share"))
 
 
 def run_judge_urls(spark: SparkSession, folder: str) -> DataFrame:

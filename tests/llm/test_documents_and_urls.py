@@ -1,7 +1,9 @@
 """Fingerprints, benchmark leaks, training order and address templates."""
 
 import hashlib
+import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -128,5 +130,49 @@ def test_rules_decide_and_templates_fill_in(spark):
     assert (got[1].host, got[1].path, got[1].rule, got[1].verdict) == ("shop.example.org", "/es/1", "example.org/es/", "block")
     assert [got[i].rule for i in range(2, 11)] == ["example.org/en/1", "org/", "com/fr/", "com/de/", None, None, None, None, "org/"]
     assert (got[6].host, got[6].path, got[7].host) == ("", "", "")
-    assert got[300].template == "/x/*" and got[300].verdict in ("allow", "block")
+    assert (got[300].template, got[300].evidence, got[300].verdict) == ("/x/*", 0, "allow")
     assert url_templates.judge_urls(pages.limit(0)).count() == 0
+
+
+def plain_templates(paths):
+    """Templates of (host, path) pairs by a plain loop over all levels."""
+    grown = {pair: "" for pair in paths}
+    pages = Counter(paths)
+    for level in range(1, max(path.count("/") for _, path in paths) + 1):
+        open_paths = {pair: pair[1].split("/")[level] for pair in pages if pair[1].count("/") >= level}
+        counts = defaultdict(Counter)
+        for (host, path), segment in open_paths.items():
+            for branch in ((host, grown[host, path]), grown[host, path]):
+                counts[branch][segment] += pages[host, path]
+        stays = {(branch, segment) for branch, found in counts.items() for segment, n in found.items()
+                 if n >= url_templates.MIN_PAGES and n >= url_templates.MIN_SHARE * sum(found.values())}
+        for (host, path), segment in open_paths.items():
+            branch = grown[host, path]
+            literal = not segment or ((host, branch), segment) in stays or (branch, segment) in stays
+            grown[host, path] = f"{branch}/{segment if literal else '*'}"
+    return grown
+
+
+def test_templates_equal_a_plain_loop(spark):
+    pick = random.Random(2)
+    paths = [(pick.choice("aab"), "".join("/" + pick.choice(["x", "y", "", str(pick.randrange(500))]) for _ in range(pick.randrange(9))))
+             for _ in range(1500)] + [("c", "/deep" * 300), ("c", ""), ("c", "/" + "long" * 5000)]
+    pages = spark.createDataFrame(paths, "host string, path string").groupBy("host", "path").agg(F.count("*").alias("pages"))
+    got = {(r.host, r.path): r.template for r in url_templates.grow_templates(pages).collect()}
+    assert got == plain_templates(paths)
+
+
+def test_templates_are_judged_by_labelled_pages_of_their_own(spark):
+    deep = "/a/b/c/d/e"
+    urls = [f"http://one.com/{kind}{deep}/{kind}/{i}" for kind in ("de", "fr") for i in range(40)]
+    urls += [f"http://two.net/{kind}{deep}/{kind}/{i}" for kind in ("de", "fr", "en") for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {(r.host, r.template[:3], r.verdict, r.evidence) for r in url_templates.judge_urls(pages).collect()}
+    assert verdicts == {("one.com", "/de", "block", 40), ("one.com", "/fr", "allow", 40), ("two.net", "/de", "block", 40),
+                        ("two.net", "/fr", "allow", 40), ("two.net", "/en", "allow", 0)}
+
+
+def test_branches_that_differ_in_the_seventh_segment_differ_in_verdict(spark):
+    rows = [("h", f"/a/b/c/d/e/f/{kind}/*", 60 * (kind == "good"), 60 * (kind == "bad")) for kind in ("good", "bad")]
+    judged = url_templates.judge_templates(spark.createDataFrame(rows, "host string, template string, allowed long, blocked long"))
+    assert {r.template.split("/")[7]: r.rejected for r in judged.collect()} == {"good": False, "bad": True}
