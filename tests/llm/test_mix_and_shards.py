@@ -92,11 +92,12 @@ def test_capacities_must_add_up():
 def test_shards_are_even_and_slots_gapless(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"),
                                     F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("source"))
-    rows = resharding.reshard(docs, resharding.shard_of_source(F.col("source"))).collect()
+    rows = resharding.reshard_rows(docs, resharding.shard_of_source(F.col("source"))).collect()
     slots, sizes = defaultdict(list), Counter()
     for r in rows:
         slots[r.shard].append(r.slot)
-        sizes[r.shard] += r["size"]
+        sizes[r.shard] += len(r.text) + 1
+    assert len(rows) == 2000
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(sizes.values()) - min(sizes.values()) <= 2 * 91
 
@@ -109,7 +110,19 @@ def test_resharding_keeps_odd_rows_and_their_columns(odd_docs, no_docs, scratch_
     for shard in range(3):
         slots = sorted(r.slot for r in placed.filter(F.col("shard") == shard).collect())
         assert slots == list(range(len(slots)))
-    changed = resharding.write_affected(placed, f"{scratch_dir}/new")
-    written = odd_docs.sparkSession.read.parquet(f"{scratch_dir}/new")
-    assert written.count() == placed.filter(F.col("shard").isin(changed)).count()
-    assert resharding.reshard(no_docs, F.lit(0)).count() == 0 and mixing.mix(no_docs).count() == 0
+    written = resharding.rewrite_shards(odd_docs, resharding.shard_of_source(F.col("source")), f"{scratch_dir}/new", 3)
+    assert count(written) == count(odd_docs)
+    assert resharding.reshard_rows(no_docs, F.lit(0)).count() == 0 and mixing.mix(no_docs).count() == 0
+    assert resharding.rewrite_shards(no_docs, F.lit(0), f"{scratch_dir}/none").count() == 0
+
+
+def test_only_changed_shards_are_written(spark, scratch_dir):
+    # Shards 0 and 1 trade, shard 2 is as large as it should be.
+    docs = spark.createDataFrame([(i, "x" * 9, 2 if i < 20 else int(i > 50)) for i in range(60)], "doc_id long, text string, held int")
+    rows = resharding.rewrite_shards(docs, F.col("held"), f"{scratch_dir}/new", 3)
+    assert Counter(r.shard for r in rows.collect()) == {0: 20, 1: 20, 2: 20}
+    assert sum(r.old_shard != r.shard for r in rows.collect()) == 11
+    assert {r.doc_id for r in rows.collect() if r.shard == 2} == set(range(20))
+    assert {r.shard for r in spark.read.parquet(f"{scratch_dir}/new").select("shard").distinct().collect()} == {0, 1}
+    slots = sorted((r.shard, r.slot) for r in rows.collect())
+    assert slots == [(shard, slot) for shard in range(3) for slot in range(20)]
