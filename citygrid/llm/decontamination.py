@@ -115,8 +115,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         items = F.broadcast(items)
     windows = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                .withColumn("words", _words(template(F.col("text")))).withColumn("plain", _words(plain(F.col("text"))))
-               .withColumn("places", F.size("words") - WINDOW + 1)
-               .select("doc_id", "text", "places", F.posexplode(_both_windows("words", "plain")).alias("position", "window"))
+               .select("doc_id", "text", (F.size("words") - WINDOW + 1).alias("places"), _both_windows("words", "plain").alias("windows"))
+               # Exploding a plain column is compiled together with the join, so that no window copies its text.
+               # The outer form keeps Spark from testing the list's size first, which would compute it twice.
+               .select("doc_id", "text", "places", F.posexplode_outer("windows").alias("position", "window"))
                .withColumn("at", F.col("position") % F.col("places")))
     found = materialize(windows.join(items, "window").select(
         "doc_id", "item_id", "item_at", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"),
