@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,40 +25,119 @@ SMOOTHING = 0.5
 DISCOUNT = 0.6
 
 
-def lattice_log10(text: bytes, scores: dict[bytes, float], longest: int) -> float:
-    """log10 of the summed probability of all ways to cut ``text`` into scored pieces.
+class Lattice:
+    """Sums the probabilities of all ways to cut a word into scored pieces, for many words at once.
 
-    Forward recursion in log space: what reaches a position is the sum over the pieces that end
-    there. ``scores`` must hold every single byte, so that each position can be reached.
+    ``scores`` (log10 by piece) must hold every single byte, so that each position can be reached.
+    Pieces of more than ``longest`` bytes are left out. They are kept as a tree of their prefixes:
+    one row per prefix that can go on, one column per next byte and one for a word's end.
     """
-    forward = [0.0]
-    for end in range(1, len(text) + 1):
-        paths = [forward[start] + scores[text[start:end]]
-                 for start in range(max(0, end - longest), end) if text[start:end] in scores]
-        best = max(paths)
-        forward.append(best + math.log10(sum(10 ** (p - best) for p in paths)) if len(paths) > 1 else best)
-    return forward[-1]
+
+    END = 256
+
+    def __init__(self, scores: dict[bytes, float], longest: int) -> None:
+        pieces = [piece for piece in scores if len(piece) <= longest]
+        prefixes = {piece[:size] for piece in pieces for size in range(1, len(piece) + 1)}
+        inner = {b""} | {prefix[:-1] for prefix in prefixes}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(inner) + sorted(prefixes - inner))}
+        self.inner = len(inner)
+        self.parents = np.array([nodes[prefix[:-1]] for prefix in prefixes], np.int32)
+        self.bytes = np.array([prefix[-1] for prefix in prefixes], np.int32)
+        self.children = np.array([nodes[prefix] for prefix in prefixes], np.int32)
+        self.scores = np.full(len(nodes), -np.inf)
+        self.scores[[nodes[piece] for piece in pieces]] = [scores[piece] * math.log(10) for piece in pieces]
+
+    def tree(self) -> np.ndarray:
+        """The node after each node and byte, 0 for none. Large, so each task fills its own."""
+        tree = np.zeros((self.inner, self.END + 1), np.int32)
+        tree[self.parents, self.bytes] = self.children
+        return tree
+
+    def log10(self, words: pa.Array, tree: np.ndarray) -> np.ndarray:
+        """log10 of the summed probability of each word.
+
+        Forward recursion in log space: what reaches a position is the sum over the pieces that end
+        there. The words are laid out by position, longest word first: all first bytes, then all
+        second bytes, and so on, so that one step serves a position of all words.
+        """
+        if not len(words):
+            return np.zeros(0)
+        words = words.cast(pa.binary())
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
+        order = np.argsort(offsets[:-1] - offsets[1:], kind="stable")
+        first, size = offsets[:-1][order], np.diff(offsets)[order]
+        # How many words reach each position, their ends included, and where that position begins.
+        width = len(words) - np.searchsorted(size[::-1], np.arange(size[0] + 1))
+        begin = np.concatenate([[0], np.cumsum(width)])
+        position = np.repeat(np.arange(len(width)), width)
+        word = np.arange(begin[-1]) - begin[position]
+        text = np.full(begin[-1], self.END, np.int32)
+        inside = position < size[word]
+        text[inside] = np.frombuffer(words.buffers()[2] or b"", np.uint8)[(first[word] + position)[inside]]
+
+        # Every piece found anywhere: where it starts, where it ends and its score.
+        found = []
+        start = at = np.flatnonzero(inside)
+        node = np.zeros(len(at), np.int32)
+        while len(at):
+            node = tree[node, text[at]]
+            at = at + width[position[at]]
+            hit = self.scores[node] > -np.inf
+            found.append((start[hit], at[hit], self.scores[node[hit]]))
+            on = (node > 0) & (node < self.inner)
+            start, at, node = start[on], at[on], node[on]
+        starts, ends, scores = map(np.concatenate, zip(*found)) if found else [np.zeros(0, int)] * 3
+        by_end = np.argsort(ends, kind="stable")
+        starts, scores = starts[by_end], scores[by_end]
+        piece = np.concatenate([[0], np.cumsum(np.bincount(ends, minlength=begin[-1]))])
+
+        forward = np.zeros(begin[-1])
+        for a, b in zip(begin[1:-1], begin[2:]):
+            here = slice(piece[a], piece[b])
+            forward[a:b] = np.logaddexp.reduceat(forward[starts[here]] + scores[here], piece[a:b] - piece[a])
+        sums = np.empty(len(words))
+        sums[order] = forward[begin[size] + np.arange(len(words))] / math.log(10)
+        return sums
+
+
+def lattice_log10(text: bytes, scores: dict[bytes, float], longest: int) -> float:
+    """log10 of the summed probability of all ways to cut one text into pieces of ``scores``."""
+    lattice = Lattice(scores, longest)
+    return float(lattice.log10(pa.array([text], pa.binary()), lattice.tree())[0])
+
+
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct lower-cased words of some texts, and for each occurrence the number of its word
+    and of its text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, rows = split.flatten(), pc.list_parent_indices(split)
+    filled = pc.greater(pc.binary_length(words), 0)
+    coded = words.filter(filled).dictionary_encode()
+    return coded.dictionary.cast(pa.binary()), coded.indices.to_numpy(), rows.filter(filled).to_numpy()
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n``: every distinct word and how often documents that are not held out have it."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+        seen = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
+        parts = [seen]
         for batch in slices(batches, "text", 4 << 20):
-            for text, held_out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
-                words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-                seen.update(dict.fromkeys(words, 0) if held_out else words)
-            if len(seen) >= WORDS_AT_ONCE:
-                yield _counter_rows(seen)
-                seen = Counter()
-        yield _counter_rows(seen)
+            words, codes, rows = words_of(batch["text"])
+            learnt = ~pc.fill_null(batch["held_out"], False).to_numpy(zero_copy_only=False)
+            parts.append(pa.table({"word": words, "n": np.bincount(codes[learnt[rows]], minlength=len(words))}))
+            if sum(map(len, parts[1:])) >= WORDS_AT_ONCE:
+                parts = [_added_up(parts)]
+                if len(parts[0]) >= WORDS_AT_ONCE:
+                    yield from parts[0].to_batches()
+                    parts = [seen]
+        yield from _added_up(parts).to_batches()
 
     return (docs.select("text", "held_out").mapInArrow(counted, "word binary, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _counter_rows(seen: Counter[bytes]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
 
 def piece_scores(words: DataFrame, ranks: dict[bytes, int]) -> tuple[dict[bytes, float], float]:
@@ -106,26 +185,27 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     tokens, distinct = total["n"] + ends, total["v"] + (ends > 0)
     scores, word_end = piece_scores(counts, ranks)
-    longest = max(map(len, ranks))
+    # Lower-cased words hold no piece with a capital.
+    lattice = Lattice({piece: score for piece, score in scores.items() if piece == piece.lower()}, max(map(len, ranks)))
     room = math.log10(tokens + SMOOTHING * (distinct + 1))
     freed = math.log10(DISCOUNT * distinct / tokens) if tokens else 0.0
     end_score = math.log10((ends - DISCOUNT) / tokens) if ends else word_end
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marginal = []
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                pieces = freed + word_end + lattice_log10(b" " + word, scores, longest)
-                marginal.append(math.log10((n - DISCOUNT) / tokens + 10 ** pieces) if n else pieces)
-            yield pa.record_batch([batch["word"], batch["n"], pa.array(marginal, pa.float64())], ["word", "n", "lattice"])
+        tree = lattice.tree()
+        for batch in slices(batches, "word", 1 << 20):
+            n = batch["n"].to_numpy()
+            spaced = pc.binary_join_element_wise(pa.scalar(b" "), batch["word"], pa.scalar(b""))
+            marginal = freed + word_end + lattice.log10(spaced, tree)
+            known = n > 0
+            marginal[known] = np.log10((n[known] - DISCOUNT) / tokens + 10 ** marginal[known])
+            yield pa.record_batch([batch["word"], batch["n"], pa.array(marginal)], ["word", "n", "lattice"])
 
     words = materialize(counts.mapInArrow(summed, "word binary, n long, lattice double")
                         .withColumn("base", F.log10(F.col("n") + SMOOTHING) - room))
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    lookup = dict(zip(common["word"].to_pylist(), zip(common["n"].to_pylist(), common["base"].to_pylist(),
-                                                      common["lattice"].to_pylist())))
     end_base = math.log10(ends + SMOOTHING) - room
-    lines = docs.mapInArrow(_document_lines(lookup, ends, end_base, end_score), LINE_SCHEMA)
+    lines = docs.mapInArrow(_document_lines(common, ends, end_base, end_score), LINE_SCHEMA)
     table = words.select("word", F.col("n").alias("seen"), "base", "lattice")
     joined = lines.join(table, "word", "left")
 
@@ -143,35 +223,37 @@ LINE_SCHEMA = ("row long, word binary, times long, doc_id long, held_out boolean
                "base_score double, score double")
 
 
-def _document_lines(lookup: dict[bytes, tuple[int, float, float]], ends: int, end_base: float, end_score: float):
+def _document_lines(common: pa.Table, ends: int, end_base: float, end_score: float):
     """A task function: per document one line with the sums over its common words, and one line for
     each of its other words. The first kind carries its row number as key, led by a space, which
     no word has: these lines match nothing and spread evenly."""
+    names = [field.split()[0] for field in LINE_SCHEMA.split(", ")]
+
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
+        lookup = common["word"].combine_chunks()
+        # The last entry stands for all words that are not common.
+        known, base, score = (np.append(values, 0) for values in (
+            common["n"].to_numpy() > 0, common["base"].to_numpy(), common["lattice"].to_numpy()))
         for batch in slices(batches, "text", 4 << 20):
-            columns: list[list] = [[] for _ in range(9)]
-            for doc_id, text, held_out in zip(*(c.to_pylist() for c in batch.columns)):
-                words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-                rare: Counter[bytes] = Counter()
-                known, base, score = int(ends > 0), end_base, end_score
-                for word, times in Counter(words).items():
-                    if found := lookup.get(word):
-                        known += times * (found[0] > 0)
-                        base += times * found[1]
-                        score += times * found[2]
-                    else:
-                        rare[word] = times
-                count = len(rare)
-                for column, first, rest in zip(columns, (
-                        row, b" %d" % row, 0, doc_id, held_out, len(words) + 1, known, base, score),
-                        ([row] * count, rare.keys(), rare.values(), [None] * count, [None] * count, *[[0] * count] * 4)):
-                    column.append(first)
-                    column.extend(rest)
-                row += 1
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(),
-                pa.float64()))], [f.split()[0] for f in LINE_SCHEMA.split(", ")])
+            count = len(batch)
+            words, codes, rows = words_of(batch["text"])
+            place = pc.fill_null(pc.index_in(words, lookup), len(lookup)).to_numpy()[codes]
+            sums = [np.bincount(rows, values[place], count) for values in (known, base, score)]
+            numbers = np.arange(row, row + count)
+            yield pa.record_batch([
+                pa.array(numbers), pa.array([b" %d" % number for number in numbers], pa.binary()),
+                pa.array(np.zeros(count, np.int64)), batch["doc_id"], batch["held_out"],
+                pa.array(np.bincount(rows, minlength=count) + 1), pa.array(sums[0].astype(np.int64) + (ends > 0)),
+                pa.array(sums[1] + end_base), pa.array(sums[2] + end_score)], names)
+            rare = place == len(lookup)
+            pairs, times = np.unique(rows[rare].astype(np.int64) << 32 | codes[rare], return_counts=True)
+            none, zeros = pa.nulls(len(pairs)), np.zeros(len(pairs), np.int64)
+            yield pa.record_batch([
+                pa.array(row + (pairs >> 32)), words.take(pa.array(pairs & 0xFFFFFFFF)), pa.array(times),
+                none.cast(pa.int64()), none.cast(pa.bool_()), pa.array(zeros), pa.array(zeros),
+                pa.array(zeros.astype(float)), pa.array(zeros.astype(float))], names)
+            row += count
 
     return lines
 

@@ -2,10 +2,12 @@
 
 import math
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from citygrid.llm import language, lattice, quality
 from citygrid.llm.texts import is_fold
@@ -111,6 +113,30 @@ def test_lattice_sums_every_way_to_cut():
         assert lattice.lattice_log10(text, scores, 3) == pytest.approx(all_cuts(text, scores))
 
 
+def test_lattice_sums_many_words_together():
+    """Neither many words nor long ones beside long pieces take time for each word and piece length."""
+    pick = random.Random(3)
+    scores = {bytes([b]): -3.0 for b in range(256)} | {b"ab": -2.5, b"ba": -4.0, b"aba": -1.5, b"ab" * 64: -9.0}
+    words = [bytes(pick.choices(b"ab\0\xff", k=pick.choice(sizes))) for sizes in [range(12)] * 20_000 + [[2000]] * 300]
+    model = lattice.Lattice(scores, 128)
+    start = time.process_time()
+    got = model.log10(pa.array(words, pa.binary()), model.tree())
+    assert time.process_time() - start < 3
+    assert got[:50] == pytest.approx([all_cuts(word, scores) if word else 0 for word in words[:50]])
+    assert got[-1] == pytest.approx(lattice.lattice_log10(words[-1], scores, 128))
+
+
+def test_word_counts_add_up_over_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "WORDS_AT_ONCE", 4)
+    rows = [(f" Ab\tc{i % 5} É\x1fx  ab\n", i % 3 == 0) for i in range(40)] + [("held", True), (None, False), ("", False)]
+    docs = spark.createDataFrame(rows, "text string, held_out boolean")
+    want = Counter()
+    for text, held_out in rows:
+        for word in (text or "").encode().lower().split():
+            want[word] += not held_out
+    assert {bytes(r.word): r.n for r in lattice.word_counts(docs).collect()} == dict(want)
+
+
 @pytest.mark.parametrize("common", [lattice.COMMON_WORDS, 3])
 def test_document_scores_of_odd_rows(odd_docs, monkeypatch, common):
     monkeypatch.setattr(lattice, "COMMON_WORDS", common)
