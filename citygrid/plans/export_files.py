features_from_files: number each feed's lines once and find their headers once

Symptom: features_from_files read the text lines of every feed again, and shuffled them again to number them, for the headers, the features and the unusable lines.
Evidence: At 0.03 GB it read 12,469,486 rows in all, with 204 exchanges and 46 sorts in its plans, and took 1585 CPU seconds a GB; one of its slowest stages only shuffled 39 MB of taxi lines to number them.
Fix: The numbered lines of a feed are stored once as Parquet, and the header lines found in them once serve both the features and the unusable lines.
Effect: at 1 GB of input CPU 829 -> 709 s, shuffle 1.42 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.74 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2692 -> 1837 s, shuffle 8.47 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 24.69 -> 22.44 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 892 -> 672 s, shuffle 1.42 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.73 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.plans import taxi, wide_exports
-from citygrid.session import materialize
+from citygrid.session import fresh_subdir, materialize
 from citygrid.sources.sinks import write_features
 from citygrid.sources.tables import read_lines
 
@@ -18,23 +18,27 @@ FEEDS = ["taxi", *wide_exports.EXPORTS]
 
 def features_and_rejects(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """The feed's feature table, and the lines that cannot be used: ``source_file, line_no, line, reason``."""
+    headers = taxi.headers(lines)
     if feed == "taxi":
-        return taxi.hourly(lines), taxi.invalid_lines(lines)
+        return taxi.hourly(lines, headers), taxi.invalid_lines(lines, headers)
     lines = lines.withColumn("feed", F.lit(feed))
-    rows = wide_exports.landing_rows(wide_exports.split_lines(lines), feed)
+    rows = wide_exports.landing_rows(wide_exports.split_lines(lines, headers), feed)
     return (wide_exports.EXPORTS[feed].job(rows.drop("source_file", "line_no", "line")),
-            wide_exports.invalid_lines(lines, [feed]).drop("feed"))
+            wide_exports.invalid_lines(lines, [feed], headers).drop("feed"))
 
 
 def write_from_files(spark: SparkSession, feed: str, files: str, output: str, overwrite: bool = False) -> DataFrame:
     """Run one feed job on the text files under ``files`` and return its feature table.
 
     The table is written to ``output`` as CSV with a header row, and the unusable lines with their
-    file, number and reason to ``<output>_rejected`` as Parquet.
+    file, number and reason to ``<output>_rejected`` as Parquet. The numbered lines are stored once,
+    since headers, features and unusable lines each need them.
     """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; choose one of {FEEDS}")
-    features, rejects = features_and_rejects(read_lines(spark, files), feed)
+    numbered = fresh_subdir(spark, "numbered-lines")
+    read_lines(spark, files).write.parquet(numbered)
+    features, rejects = features_and_rejects(spark.read.parquet(numbered), feed)
     features = materialize(features)
     write_features(features, output, overwrite=overwrite)
     rejects.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{output.rstrip('/')}_rejected")

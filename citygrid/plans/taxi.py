@@ -69,9 +69,13 @@ def headers(lines: DataFrame) -> DataFrame:
     """``(source_file, header)``: the line with the smallest line number of each file.
 
     The smallest line number per file is a fixed-width hash aggregate (no sort of the lines); the
-    header texts are then picked out by a semi join against that one-row-per-file table.
+    header texts are then picked out by a semi join against that one-row-per-file table. The result
+    is stored, for callers that pass it to several plans over the same lines.
     """
-    return _headers(lines)[0]
+    hdr, small = _headers(lines)
+    # toDF gives the columns an identity of their own, so that a join with the lines can tell them apart.
+    hdr = materialize(hdr.toDF("source_file", "header"))
+    return F.broadcast(hdr) if small else hdr
 
 
 def data_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
@@ -80,8 +84,8 @@ def data_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataF
     The header table has one row per file. Files are counted once: when they are few enough the
     headers are broadcast and the lines never shuffle; otherwise the anti join hashes on
     (file, line text), which spreads even a file holding a large share of all lines. Headers
-    passed in (a stream's header state) are joined as they are, and adaptive execution broadcasts
-    them after measuring them.
+    passed in (those of :func:`headers`, or a stream's header state) are joined as they are;
+    adaptive execution broadcasts small ones after measuring them.
     """
     if file_headers is None:
         hdr, small = _headers(lines)
@@ -138,9 +142,9 @@ def trips_from_data(data: DataFrame) -> DataFrame:
     return _typed_trips(_parse(data))
 
 
-def trips(lines: DataFrame) -> DataFrame:
+def trips(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
     """Clean typed trips, one per valid data line."""
-    return trips_from_data(data_lines(lines))
+    return trips_from_data(data_lines(lines, file_headers))
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -148,9 +152,9 @@ def count_lines(lines: DataFrame) -> DataFrame:
     return _parse(data_lines(lines)).agg(F.count("*").alias("data_lines"), F.count("reason").alias("invalid"))
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
+def invalid_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
     """Quarantine: data lines that cannot become trips, with reason ``short`` or ``bad_time``."""
-    parsed = _parse(data_lines(lines))
+    parsed = _parse(data_lines(lines, file_headers))
     return parsed.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
 
 
@@ -159,9 +163,9 @@ def _measures() -> list[Column]:
     return [fns[fn](c).alias(name) for name, fn, c in MEASURES]
 
 
-def hourly(lines: DataFrame) -> DataFrame:
+def hourly(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
     """Totals and means per pickup (day, hour) over valid lines."""
-    return trips(lines).groupBy("day", "hour").agg(*_measures())
+    return trips(lines, file_headers).groupBy("day", "hour").agg(*_measures())
 
 
 def daily(lines: DataFrame) -> DataFrame:

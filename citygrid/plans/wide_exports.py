@@ -57,9 +57,9 @@ EXPORTS = {
 }
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, file_headers: DataFrame | None = None) -> DataFrame:
     """Data lines of the known feeds with their ``fields``; headers and empty lines are dropped."""
-    return (data_lines(lines).filter(F.col("feed").isin(list(EXPORTS)))
+    return (data_lines(lines, file_headers).filter(F.col("feed").isin(list(EXPORTS)))
             .withColumn("fields", csv_fields("line")))
 
 
@@ -82,10 +82,10 @@ def short_lines(split: DataFrame) -> DataFrame:
     return split.filter(_is_short()).select("source_file", "line_no", "feed", "line")
 
 
-def invalid_lines(lines: DataFrame, feeds: Iterable[str] = tuple(EXPORTS)) -> DataFrame:
+def invalid_lines(lines: DataFrame, feeds: Iterable[str] = tuple(EXPORTS), file_headers: DataFrame | None = None) -> DataFrame:
     """Faulty lines of the feeds with their ``reason``: ``short``, or ``bad_date`` when a date is not
     blank but gives no day."""
-    split = split_lines(lines)
+    split = split_lines(lines, file_headers)
     found = [short_lines(split).withColumn("reason", F.lit("short"))]
     for feed, export in ((name, EXPORTS[name]) for name in feeds):
         if export.date:

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 from citygrid.functions.csvline import csv_fields
-from citygrid.plans import export_files, property, requests, weather, wide_exports
+from citygrid.plans import export_files, property, requests, taxi, weather, wide_exports
 from citygrid.sources.tables import read_csv_export, read_lines, read_raw
 from citygrid.sources.schemas import WEATHER_READINGS
 from pyspark.sql import functions as F
@@ -81,6 +81,25 @@ def test_taxi_job_on_files_of_two_layouts(spark, scratch_dir):
     assert {tuple(r) for r in rejected} == {("new.csv", 5, "short"), ("old.csv", 5, "short")}
 
 
+@pytest.mark.parametrize("feed", ["taxi", "bike"])
+def test_lines_are_numbered_and_headers_found_once_per_feed(spark, scratch_dir, monkeypatch, feed):
+    os.makedirs(f"{scratch_dir}/in")
+    # Made-up lines: repeated ones, blanks, a repeated header, an empty file and one of a header alone.
+    for name, text in {"a.csv": "h\n\nx,1\nx,1\nh\n", "b.csv": "x,1\nh\n", "c.csv": "", "d.csv": "h\n"}.items():
+        with open(f"{scratch_dir}/in/{name}", "w") as out:
+            out.write(text)
+    plans, searches = [], []
+    job, search = export_files.features_and_rejects, taxi._headers
+    monkeypatch.setattr(export_files, "features_and_rejects", lambda lines, feed: plans.append(lines) or job(lines, feed))
+    monkeypatch.setattr(taxi, "_headers", lambda lines: searches.append(lines) or search(lines))
+    assert export_files.write_from_files(spark, feed, f"{scratch_dir}/in", f"{scratch_dir}/out").count() == 0
+    rejected = spark.read.parquet(f"{scratch_dir}/out_rejected").select("source_file", "line_no", "line", "reason")
+    assert Counter(map(tuple, rejected.collect())) == Counter(
+        [("a.csv", 3, "x,1", "short"), ("a.csv", 4, "x,1", "short"), ("b.csv", 2, "h", "short")])
+    assert len(searches) == 1
+    assert "Exchange" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_very_long_quoted_fields_split(spark):
     line = 'a,"' + 'x,""' * 50_000 + '",b'
     fields = spark.createDataFrame([(line,)], "line string").select(csv_fields("line").alias("f")).first().f
