bike_relocations: deal the trips out once and compare days without a join

Symptom: bike_relocations shuffled several times what it read: the trips were shuffled to drop repeats, to find each day's last trip and to join the two, and the table was scanned twice.
Evidence: At 0.01 GB of input it wrote and read 61 MB of shuffle in 5 exchanges, read 641,280 rows for 320,640 trips and took 1751 CPU seconds a GB, most of it in the two scans.
Fix: The trips are dealt out by bike and day once. Pairs within a day and each day's first and last trip both come from that exchange, repeated trips are skipped where they stand side by side, and only one row per bike and day is brought together to link days.
Effect: at 1 GB of input CPU 452 -> 242 s, shuffle 0.59 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 159 -> 84 MB; at 6 GB of input CPU 1610 -> 904 s, shuffle 3.07 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.48 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 419 -> 235 MB; with hot keys, at 1 GB of input CPU 393 -> 293 s, shuffle 0.59 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 159 -> 84 MB.

@@ -26,24 +26,29 @@ def relocations(raw: DataFrame) -> DataFrame:
     """Each time a bike's next trip starts at another station than its last one ended.
 
     Returns ``bike_id, from_station, parked_at, to_station, taken_at, minutes``. Repeated rows are one
-    trip. A bike's trips are compared day by day; the last trip of its previous day with trips is
-    carried over, so a bike with very many trips spreads over many tasks.
+    trip. A bike's trips are dealt out and compared day by day, so a bike with very many trips spreads
+    over many tasks. The first trip of a day is compared with the last one of the bike's previous day
+    with trips, for which only one row a day is brought together.
     """
     order = ["start", "stop", "start_station", "end_station"]
     trips = (raw.select("bike_id", wallclock_from_mixed("start_time").alias("start"), wallclock_from_mixed("stop_time").alias("stop"),
                         station("start_station_id").alias("start_station"), station("end_station_id").alias("end_station"))
-             .filter("start is not null and stop is not null").distinct()
-             .select("bike_id", F.to_date("start").alias("day"), F.struct(*order).alias("trip")))
-    days = trips.groupBy("bike_id", "day").agg(F.max("trip").alias("last"))
-    carried = days.select("bike_id", "day", F.lag("last").over(Window.partitionBy("bike_id").orderBy("day")).alias("carried"))
+             .filter("bike_id is not null and start is not null and stop is not null")
+             .withColumn("day", F.to_date("start")).repartition("bike_id", "day")
+             .select("bike_id", "day", F.struct(*order).alias("trip")))
+
+    def moves(pairs: DataFrame) -> DataFrame:
+        return pairs.select("bike_id", F.col("was.end_station").alias("from_station"), F.col("was.stop").alias("parked_at"),
+                            F.col("trip.start_station").alias("to_station"), F.col("trip.start").alias("taken_at"))
+
     within = Window.partitionBy("bike_id", "day").orderBy("trip")
-    pairs = (trips.join(carried, ["bike_id", "day"])
-             .select("bike_id", F.coalesce(F.lag("trip").over(within), "carried").alias("was"), "trip"))
-    seconds = F.timestamp_diff("SECOND", F.col("was.stop"), F.col("trip.start"))
-    return (pairs.filter("was.end_station <> trip.start_station")
-            .select("bike_id", F.col("was.end_station").alias("from_station"), F.col("was.stop").alias("parked_at"),
-                    F.col("trip.start_station").alias("to_station"), F.col("trip.start").alias("taken_at"),
-                    (seconds / 60).alias("minutes")))
+    same_day = moves(trips.withColumn("was", F.lag("trip").over(within)).filter("not was <=> trip"))
+    ends = moves(trips.groupBy("bike_id", "day").agg(F.min("trip").alias("trip"), F.max("trip").alias("was")))
+    by_day = Window.partitionBy("bike_id").orderBy("taken_at")
+    next_day = ends.withColumns({c: F.lag(c).over(by_day) for c in ("from_station", "parked_at")})
+    seconds = F.timestamp_diff("SECOND", F.col("parked_at"), F.col("taken_at"))
+    return (same_day.union(next_day).filter("from_station <> to_station")
+            .withColumn("minutes", seconds / 60))
 
 
 def station_rank(raw: DataFrame, damping: float = DAMPING) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -93,6 +94,34 @@ def test_relocations(spark):
     assert got == {("x", "B", "C", 30.5), ("x", "D", "E", parked), ("y", "A", "B", -4.0)}
 
 
+def plain_relocations(rows):
+    trips = {}
+    for bike, start, stop, a, b in set(rows):
+        if bike is not None and start and stop:
+            trips.setdefault(bike, []).append((start, stop, a or "", b or ""))
+    pairs = [(bike, p, q) for bike, all_trips in trips.items() for p, q in zip(sorted(all_trips), sorted(all_trips)[1:])]
+    return sorted((bike, p[3], p[1], q[2], q[0]) for bike, p, q in pairs if p[3] and q[2] and p[3] != q[2])
+
+
+def test_relocations_equal_a_plain_search(spark):
+    # Made-up trips at few times and stations, so that many are repeated, tie or lack a bike or station.
+    rng = np.random.default_rng(8)
+    pick = lambda values: [values[i] for i in rng.integers(0, len(values), 600)]
+    times = [f"2015-01-0{day} 0{hour}:00:00" for day in (1, 2, 5) for hour in range(4)]
+    rows = list(zip(pick(["x", "x", "x", "y", "", None]), pick([*times, None]), pick([*times, ""]), pick(["A", "B", None]), pick(["A", "B", None])))
+    got = bike_network.relocations(spark.createDataFrame(rows + rows[:200], TRIP)).collect()
+    assert sorted((r.bike_id, r.from_station, str(r.parked_at), r.to_station, str(r.taken_at)) for r in got) == plain_relocations(rows)
+
+
+def test_relocations_shuffle_each_trip_once(spark):
+    rows = [("x", "2015-01-05 08:00:00", "2015-01-05 08:30:00", "A", "B"), ("x", "2015-01-06 08:00:00", "2015-01-06 08:30:00", "A", "B")]
+    found = bike_network.relocations(spark.createDataFrame(rows, TRIP))
+    assert found.count() == len(found.collect()) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # One exchange deals out the trips, its second reader shares it, and one brings the days together.
+    assert len(re.findall(r"[-:] Exchange", plan)) == 2 and "ReusedExchange" in plan and "Join" not in plan
+
+
 def test_centrality_solves_its_equation(spark):
     rng = np.random.default_rng(6)
     trips = [("b", "", "", f"s{a}", f"s{b}") for a, b in zip(rng.integers(0, 9, 60), rng.integers(0, 12, 60))] + [("b", "", "", "nan", "s1")]
