op2_simhash_near_dedup: find near copies through 14 posting lists each instead of 35

Symptom: Finding near copies read more shuffled data than documents: every distinct fingerprint was written 35 times to count the posting lists and 35 times again to compare what meets in them.
Evidence: Over 0.51 GB of documents 332 MB of shuffle were written and 532 MB read; the two posting exchanges held 8.2 million rows each, and comparing them was the costliest step after hashing the texts.
Fix: Posting lists are keyed by a chosen few sets of four bytes instead of every set among the first seven. For any three differing bytes one of the 14 sets has none of them, so each near copy is still met; the tally of shared bytes and the check of bits stay.
Effect: at 0.6 GB of input CPU 356 -> 291 s, shuffle 0.51 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 2219 -> 1658 s, shuffle 4.42 -> 2.17 GB, spill 0.82 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 0.6 GB of input CPU 338 -> 308 s, shuffle 0.42 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import combinations, repeat
 from operator import and_
@@ -56,12 +56,24 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     return kept.mapInArrow(hashed, "doc_id long, fingerprint long")
 
 
-def _masks(units: list[int], kept: int) -> list[int]:
-    """Every choice of ``kept`` of the bit groups ``units``, as signed 64-bit masks."""
-    masks = [sum(chosen) for chosen in combinations(units, kept)]
+def _masks(choices: Iterable[Iterable[int]]) -> list[int]:
+    """Choices of bit groups as signed 64-bit masks."""
+    masks = [sum(chosen) for chosen in choices]
     return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
 
 
+def _choices_avoiding(units: list[int], kept: int, differing: int) -> list[set[int]]:
+    """A few choices of ``kept`` of the bit groups ``units``: whichever ``differing`` groups are
+    picked, one choice has none of them. Each step takes the choice that settles most open cases."""
+    choices = [set(chosen) for chosen in combinations(units, kept)]
+    cases = [set(picked) for picked in combinations(units, differing)]
+    found = []
+    while cases:
+        found.append(max(choices, key=lambda chosen: sum(map(chosen.isdisjoint, cases))))
+        cases = [picked for picked in cases if not found[-1].isdisjoint(picked)]
+    return found
+
+
 def _postings(prints: DataFrame, masks: list[int]) -> DataFrame:
     """One row per fingerprint and mask: the masked bits are the key of a posting list."""
     mask = F.explode(F.array(*map(F.lit, masks))).alias("mask")
@@ -72,7 +84,7 @@ def _postings(prints: DataFrame, masks: list[int]) -> DataFrame:
 def _shared_bytes(differing: Column) -> Column:
     """How many of the eight byte positions two fingerprints share, from their XOR."""
     return reduce(lambda a, b: a + b, [
-        (differing.bitwiseAND(F.lit(m)) == 0).cast("int") for m in _masks([0xFF << 8 * i for i in range(BYTES)], 1)])
+        (differing.bitwiseAND(F.lit(m)) == 0).cast("int") for m in _masks([0xFF << 8 * i] for i in range(BYTES))])
 
 
 def _pairs(postings: DataFrame, keys: list[str], max_bits: int) -> DataFrame:
@@ -90,10 +102,11 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs ``a, b`` of ``first_id`` whose ``fingerprint`` values differ in at most ``max_bits``.
 
     ``prints`` holds each fingerprint once. Two fingerprints within ``max_bits`` share at least
-    ``8 - max_bits`` of their eight positional bytes. Of any seven positions they then share one
-    fewer at the least, so posting lists are keyed by every such set of bytes: a pair must meet in
-    one. Pairs that meet have their shared bytes tallied, those below the guaranteed minimum are
-    dropped, and the rest are verified bit by bit.
+    ``8 - max_bits`` of their eight positional bytes. Posting lists are keyed by sets of one byte
+    fewer, chosen so that some set avoids the differing bytes wherever they are: a pair must meet in
+    one. For three bits, 14 of the 70 sets of four bytes are enough. Pairs that meet have their
+    shared bytes tallied, those below the guaranteed minimum are dropped, and the rest are verified
+    bit by bit.
 
     A list of more than ``LONG_POSTING`` fingerprints, such as a large family of near copies, is
     split again by sets of the half bytes still free, again exact by the same count. What then
@@ -101,14 +114,14 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 5:
         raise ValueError("max_bits must be from 0 to 5")
-    byte_masks = _masks([0xFF << 8 * i for i in range(BYTES - 1)], BYTES - 1 - max_bits)
+    byte_masks = _masks(_choices_avoiding([0xFF << 8 * i for i in range(BYTES)], BYTES - 1 - max_bits, max_bits))
     keys = ["mask", "part"]
     postings = _postings(prints, byte_masks)
     long_lists = materialize(postings.groupBy(*keys).count().filter(F.col("count") > LONG_POSTING)
                              .select(*keys))
     if long_lists.isEmpty():
         return _pairs(postings, keys, max_bits).distinct()
-    half_masks = _masks([0xF << 4 * i for i in range(2 * BYTES)], 2 * BYTES - max_bits)
+    half_masks = _masks(combinations([0xF << 4 * i for i in range(2 * BYTES)], 2 * BYTES - max_bits))
     crowded = (postings.join(long_lists, keys, "left_semi")
                .select("fingerprint", "first_id").distinct())
     short = postings.join(long_lists, keys, "left_anti")

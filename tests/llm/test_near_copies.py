@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pytest
 import xxhash
 from citygrid.llm import simhash
 from citygrid.llm.components import connected_components
@@ -51,8 +52,19 @@ def check_links(spark, prints, max_bits):
                      if (prints[i] ^ prints[j]).bit_count() <= max_bits}
 
 
-def test_links_are_those_of_all_pairs(spark):
-    check_links(spark, family_of_prints(120), 3)
+@pytest.mark.parametrize("max_bits", range(6))
+def test_links_are_those_of_all_pairs(spark, max_bits):
+    check_links(spark, family_of_prints(120), max_bits)
+
+
+def test_three_differing_bytes_anywhere_are_found_through_14_lists(spark, monkeypatch):
+    # One base fingerprint, and a copy for every set of three bytes with one bit changed in each.
+    base, lists = random.Random(5).getrandbits(64), []
+    prints = [base] + [base ^ sum(1 << 8 * byte + byte % 3 for byte in changed) for changed in combinations(range(8), 3)]
+    postings = simhash._postings
+    monkeypatch.setattr(simhash, "_postings", lambda prints, masks: lists.append(len(masks)) or postings(prints, masks))
+    check_links(spark, prints, 3)
+    assert lists == [14]
 
 
 def test_long_posting_lists_lose_no_link(spark, monkeypatch):
